@@ -75,21 +75,43 @@ def java_double_string(value: Column | str) -> Column:
 
 
 def _shortest_java_text(x: Column) -> Column:
-    """Shortest round-trip text for finite non-zero doubles, in Java's layout."""
+    """Shortest round-trip text for finite non-zero doubles, in Java's layout.
+
+    The first of 15, 16 or 17 significant digits that reads back to ``x`` is
+    the shortest form (Java keeps two digits where one would do, as in
+    ``4.9E-324``). Intermediate values are bound once through
+    ``transform`` over a one-element array, which keeps this rarely taken
+    branch small enough for whole-stage code generation of the caller.
+    """
     f15 = F.format_string("%.14e", x)
     f16 = F.format_string("%.15e", x)
     f17 = F.format_string("%.16e", x)
+    # Java's %e rounds an already rounded digit string, so the neighbour
+    # obtained by truncating the 17-digit form is tried as well.
+    t16 = F.regexp_replace(f17, "[0-9]e", "e")
+    t15 = F.regexp_replace(f17, "[0-9]{2}e", "e")
     f = (
         F.when(f15.cast("double") == x, f15)
+        .when(t15.cast("double") == x, t15)
         .when(f16.cast("double") == x, f16)
+        .when(t16.cast("double") == x, t16)
         .otherwise(f17)
     )
-    raw_digits = F.concat(
-        F.regexp_extract(f, r"^-?([0-9])\.", 1), F.regexp_extract(f, r"\.([0-9]*)e", 1)
+    sci_parts = F.struct(
+        x.alias("x"),
+        F.regexp_replace(
+            F.concat(F.regexp_extract(f, r"^-?([0-9])\.", 1), F.regexp_extract(f, r"\.([0-9]*)e", 1)),
+            "(?<=.)0+$",
+            "",
+        ).alias("d"),
+        F.regexp_extract(f, r"e([+-][0-9]+)$", 1).cast("int").alias("e"),
     )
-    digits = F.regexp_replace(raw_digits, "(?<=.)0+$", "")
+    return F.element_at(F.transform(F.array(sci_parts), lambda p: _render(p["x"], p["d"], p["e"])), 1)
+
+
+def _render(x: Column, digits: Column, e: Column) -> Column:
+    """Java's layout of ``digits`` (d1d2…dk) times 10^(``e`` - k + 1)."""
     k = F.length(digits)
-    e = F.regexp_extract(f, r"e([+-][0-9]+)$", 1).cast("int")
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
     plain_pos = F.concat(
         F.when(k > e + 1, F.substr(digits, F.lit(1), e + 1)).otherwise(F.rpad(digits, e + 1, F.lit("0"))),
@@ -105,9 +127,8 @@ def _shortest_java_text(x: Column) -> Column:
         e.cast("string"),
     )
     ax = F.abs(x)
-    body = (
-        F.when((ax >= F.lit(1e-3)) & (ax < F.lit(1e7)), F.when(e >= 0, plain_pos).otherwise(plain_neg))
-        .otherwise(sci)
+    body = F.when((ax >= F.lit(1e-3)) & (ax < F.lit(1e7)), F.when(e >= 0, plain_pos).otherwise(plain_neg)).otherwise(
+        sci
     )
     return F.concat(sign, body)
 

@@ -62,3 +62,14 @@ def events_as_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("value").alias("temperature"),
         F.concat(F.lit("Sensor_"), F.col("user_id").cast("string")).alias("sensor_id"),
     ).where(F.col("user_id").isNotNull() & F.col("temperature").isNotNull())
+
+
+def table_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A table's Parquet file(s) read as a stream, each file once, in arrival order of files."""
+    schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return r.parquet(tables_dir)
