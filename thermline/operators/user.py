@@ -15,26 +15,67 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pickle
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    FloatType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, add_range_bucket
 
 
+def _nan_safe(out_schema: StructType) -> tuple[StructType, Callable[[list[dict]], pd.DataFrame], Callable]:
+    """Keep NaN apart from null in Python output.
+
+    Arrow conversion of pandas output turns NaN into null, so every double
+    column travels with a companion flag, set from the Python values before
+    pandas sees them, that restores NaN on the JVM side. Returns the wire
+    schema, the rows-to-pandas encoder and the DataFrame decoder.
+    """
+    names = out_schema.fieldNames()
+    doubles = [f.name for f in out_schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    wire = StructType([*out_schema.fields, *[StructField(f"_nan_{c}", BooleanType()) for c in doubles]])
+    wire_names = wire.fieldNames()
+
+    def encode(rows: list[dict]) -> pd.DataFrame:
+        out = []
+        for r in rows:
+            row = [r.get(n) for n in names]
+            for c in doubles:
+                v = r.get(c)
+                row.append(isinstance(v, float) and v != v)
+            out.append(row)
+        return pd.DataFrame(out, columns=wire_names)
+
+    def decode(sdf: DataFrame) -> DataFrame:
+        for c in doubles:
+            sdf = sdf.withColumn(c, F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)))
+        return sdf.drop(*[f"_nan_{c}" for c in doubles])
+
+    return wire, encode, decode
+
+
 def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema: StructType | str) -> DataFrame:
     """Apply ``fn`` (one row dict in, one row dict out) to every row."""
     out_schema = _schema(df, schema)
     names = out_schema.fieldNames()
+    wire, encode, decode = _nan_safe(out_schema)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = [fn(r) for r in pdf.to_dict("records")]
-            yield pd.DataFrame(rows, columns=names)
+            yield encode([fn(r) for r in pdf.to_dict("records")])
 
-    return df.mapInPandas(run, out_schema)
+    return decode(df.mapInPandas(run, wire))
 
 
 def filter_rows(df: DataFrame, predicate: Callable[[dict], bool | None]) -> DataFrame:
@@ -52,13 +93,13 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: S
     """Apply ``fn`` (one row dict in, any number of row dicts out) to every row."""
     out_schema = _schema(df, schema)
     names = out_schema.fieldNames()
+    wire, encode, decode = _nan_safe(out_schema)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = [o for r in pdf.to_dict("records") for o in fn(r)]
-            yield pd.DataFrame(rows, columns=names)
+            yield encode([o for r in pdf.to_dict("records") for o in fn(r)])
 
-    return df.mapInPandas(run, out_schema)
+    return decode(df.mapInPandas(run, wire))
 
 
 def rich_map_partitions(
@@ -223,21 +264,75 @@ def process_keyed(
 
 
 class MeanAggregate:
-    """A mergeable mean: accumulator (sum, count)."""
+    """A mergeable mean with accumulator ``(sum, count)``.
+
+    The sum is an exact ``Decimal`` of each value's shortest decimal text, so
+    the result does not depend on how partial accumulators are split and
+    merged; null and NaN values are not added.
+    """
 
     def create(self):
-        return (0.0, 0)
+        return (Decimal(0), 0)
 
     def add(self, acc, value):
         if value is None or value != value:
             return acc
-        return (acc[0] + value, acc[1] + 1)
+        return (acc[0] + Decimal(repr(float(value))), acc[1] + 1)
 
     def merge(self, a, b):
         return (a[0] + b[0], a[1] + b[1])
 
     def result(self, acc):
-        return acc[0] / acc[1] if acc[1] else None
+        return float(acc[0]) / acc[1] if acc[1] else None
+
+
+def grouped_runs(
+    df: DataFrame,
+    keys: list[str],
+    fn: Callable[[tuple, pd.DataFrame], list[dict]],
+    encode: Callable[[list[dict]], pd.DataFrame],
+    schema: StructType,
+    order: list[str] | None = None,
+) -> DataFrame:
+    """Call ``fn(key, rows)`` once per distinct ``keys`` value, with all its rows.
+
+    Rows are hash-placed by key and sorted by (key, ``order``) inside each
+    partition; one Python worker per partition then walks the sorted Arrow
+    batches and cuts them into groups (slices, no per-group Arrow round
+    trip). ``fn`` returns output row dicts, which ``encode`` turns into one
+    pandas frame per input batch. Memory holds one group at a time.
+    """
+    placed = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *(order or []))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[pd.DataFrame] = []
+        pending_key = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out: list[dict] = []
+            cols = [pdf[k].to_numpy(dtype=object) for k in keys]
+            n = len(pdf)
+            start = 0
+            for i in range(1, n + 1):
+                if i < n and all(c[i] == c[i - 1] or (c[i] != c[i] and c[i - 1] != c[i - 1]) for c in cols):
+                    continue
+                key = tuple(c[start] for c in cols)
+                part = pdf.iloc[start:i]
+                if pending and key != pending_key:
+                    out.extend(fn(pending_key, pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0]))
+                    pending = []
+                pending.append(part)
+                pending_key = key
+                start = i
+            if out:
+                yield encode(out)
+        if pending:
+            last = fn(pending_key, pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0])
+            if last:
+                yield encode(last)
+
+    return placed.mapInPandas(run, schema)
 
 
 def window_aggregate(
@@ -247,18 +342,15 @@ def window_aggregate(
     keys=("sensor_id",),
     window_col: str = "window",
     result_type: str = "double",
-    acc_type: str = "struct<s:double,n:bigint>",
-    salt_col: str | None = None,
 ) -> DataFrame:
     """Apply a mergeable aggregate per (keys, window).
 
     Partial accumulators are built per input partition and (key, window) in
-    ``mapInPandas`` (map-side combine), shuffled, then merged and finished in
-    ``applyInPandas``. ``agg`` provides ``create``, ``add``, ``merge`` and
-    ``result``; accumulators must fit ``acc_type`` as a tuple.
+    ``mapInPandas`` (map-side combine) and shuffled as pickled bytes; the
+    partials of each (key, window) are then merged and finished in one pass
+    over sorted partitions. A hot key reaches the merge as at most one
+    partial per input partition and window.
     """
-    import json
-
     key_cols = [*keys, f"{window_col}_start", f"{window_col}_end"]
     flat = df.select(
         *keys,
@@ -266,31 +358,29 @@ def window_aggregate(
         F.col(f"{window_col}.end").alias(f"{window_col}_end"),
         F.col(value_col).alias("_v"),
     )
-    partial_schema = StructType([*flat.select(*key_cols).schema.fields, StructField("_acc", StringType())])
+    key_schema = flat.select(*key_cols).schema
+    partial_schema = StructType([*key_schema.fields, StructField("_acc", BinaryType())])
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for pdf in batches:
             for r in pdf.itertuples(index=False):
                 k = tuple(r[:-1])
-                v = r[-1]
-                v = None if v is None or (isinstance(v, float) and v != v) else v
-                accs[k] = agg.add(accs.get(k, agg.create()), v)
-        rows = [(*k, json.dumps(list(a))) for k, a in accs.items()]
+                accs[k] = agg.add(accs.get(k, agg.create()), r[-1])
+        rows = [(*k, pickle.dumps(a)) for k, a in accs.items()]
         yield pd.DataFrame(rows, columns=partial_schema.fieldNames())
 
     partials = flat.mapInPandas(partial, partial_schema)
-    out_schema = StructType([*flat.select(*key_cols).schema.fields, StructField("result", _type(result_type))])
+    out_schema = StructType([*key_schema.fields, StructField("result", _type(result_type))])
+    wire, encode, decode = _nan_safe(out_schema)
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
+    def final(key: tuple, pdf: pd.DataFrame) -> list[dict]:
         acc = agg.create()
         for a in pdf["_acc"]:
-            acc = agg.merge(acc, tuple(json.loads(a)))
-        row = {c: pdf[c].iloc[0] for c in key_cols}
-        row["result"] = agg.result(acc)
-        return pd.DataFrame([row], columns=out_schema.fieldNames())
+            acc = agg.merge(acc, pickle.loads(a))
+        return [{**dict(zip(key_cols, key)), "result": agg.result(acc)}]
 
-    return partials.groupBy(*key_cols).applyInPandas(final, out_schema)
+    return decode(grouped_runs(partials, key_cols, final, encode, wire))
 
 
 def window_apply(
@@ -308,17 +398,17 @@ def window_apply(
     """
     out_schema = _schema(df, schema)
     names = out_schema.fieldNames()
+    wire, encode, decode = _nan_safe(out_schema)
     flat = df.withColumn("_ws", F.col(f"{window_col}.start")).withColumn("_we", F.col(f"{window_col}.end")).drop(
         window_col
     )
+    keys = list(keys)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(pdf[k].iloc[0] for k in keys)
-        win = {"start": pdf["_ws"].iloc[0], "end": pdf["_we"].iloc[0]}
-        rows = list(fn(key, win, pdf.drop(columns=["_ws", "_we"])))
-        return pd.DataFrame(rows, columns=names)
+    def run(key: tuple, pdf: pd.DataFrame) -> list[dict]:
+        win = {"start": key[len(keys)], "end": key[len(keys) + 1]}
+        return list(fn(key[: len(keys)], win, pdf.drop(columns=["_ws", "_we"])))
 
-    return flat.groupBy(*keys, "_ws", "_we").applyInPandas(run, out_schema)
+    return decode(grouped_runs(flat, [*keys, "_ws", "_we"], run, encode, wire))
 
 
 def sink_partitions(

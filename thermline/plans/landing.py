@@ -87,3 +87,28 @@ def random_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LANDING_LINES_SQL = "SELECT path, line_no, value FROM landing_lines"
+
+
+USER_MAP_PARSE_SQL = r"""
+WITH f AS (
+  SELECT path, line_no, value, string_split(regexp_replace(value, ',+$', ''), ',') AS parts FROM landing_lines
+), g AS (
+  SELECT path, line_no, value, len(parts) AS n, parts[1] AS f0, parts[2] AS f1, parts[3] AS f2,
+         regexp_replace(parts[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t2
+  FROM f
+), p AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(f1, '[+-]?[0-9]+') THEN TRY_CAST(f1 AS BIGINT) END AS ts0,
+         CASE WHEN n = 2 OR f2 = '' THEN 0.0
+              WHEN regexp_full_match(t2, '[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)')
+              THEN CAST(regexp_replace(regexp_replace(t2, '[fFdD]$', ''), '^\+', '') AS DOUBLE) END AS temp0
+  FROM g
+), e AS (
+  SELECT *, CASE WHEN value = '' THEN 'empty line' WHEN n < 2 THEN 'missing fields'
+                 WHEN ts0 IS NULL THEN 'bad timestamp' WHEN temp0 IS NULL THEN 'bad temperature' END AS error
+  FROM p
+)
+SELECT path, line_no, CASE WHEN error IS NULL THEN f0 END AS sensor_id, CASE WHEN error IS NULL THEN ts0 END AS ts,
+       CASE WHEN error IS NULL THEN temp0 END AS temperature, error
+FROM e
+"""

@@ -205,3 +205,6 @@ SELECT seq, sensor_id, ts,
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_temperature
 FROM sensor_readings WHERE {_USABLE}
 """
+
+
+READINGS_SQL = "SELECT seq, sensor_id, ts, temperature, arrival_time FROM sensor_readings"

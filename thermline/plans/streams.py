@@ -311,3 +311,28 @@ WHERE temperature > 30.0 AND NOT isnan(temperature)"""
 FORMAT_READING_TEXT_SQL = f"SELECT seq, {_RECORD_TEXT} AS value FROM sensor_readings"
 
 LANDING_FILE_ECHO_SQL = "SELECT path, line_no, value AS line FROM landing_lines"
+
+KAFKA_EVENT_WINDOW_MIN_BY_SQL = (
+    "WITH "
+    + MESSAGES_PARSED_SQL_CTE
+    + """, u AS (SELECT * FROM ok WHERE NOT isnan(temperature)),
+w AS (
+  SELECT *, (ts * 1000 // 5000) * 5000 AS ws,
+         max(ts * 1000) OVER (ORDER BY "timestamp", "partition", "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm
+  FROM u
+), k AS (SELECT * FROM w WHERE wm IS NULL OR ws + 4999 > wm)
+SELECT sensor_id, ws AS window_start_ms, ws + 5000 AS window_end_ms,
+       arg_min("partition", (temperature, "timestamp", "partition", "offset")) AS "partition",
+       arg_min("offset", (temperature, "timestamp", "partition", "offset")) AS "offset",
+       arg_min(ts, (temperature, "timestamp", "partition", "offset")) AS ts,
+       min(temperature) AS temperature
+FROM k GROUP BY sensor_id, ws"""
+)
+
+LABELLED_TEXT_SINK_SQL = (
+    "SELECT seq, 'data> SensorReading{id=''' || sensor_id || ''', timestamp=' || CAST(ts AS VARCHAR) || "
+    + "', temperature=' || "
+    + java_double_sql("temperature")
+    + " || '}' AS line FROM sensor_readings"
+)

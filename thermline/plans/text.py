@@ -100,3 +100,6 @@ RUNNING_WORD_COUNT_SQL = (
     + """SELECT path, line_no, pos, word,
        row_number() OVER (PARTITION BY word ORDER BY path, line_no, pos) AS count FROM tokens"""
 )
+
+
+USER_FLAT_MAP_TOKENS_SQL = "WITH " + TOKENS_SQL_CTE + "SELECT path, line_no, pos, word, 1 AS n FROM tokens"

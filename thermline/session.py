@@ -25,3 +25,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/thermline/{job}/{uuid.uuid4().hex}"
+
+
+def local_path(path: str) -> str:
+    """A POSIX path for libraries that cannot use Hadoop file systems.
+
+    Accepts plain paths and ``file:`` URLs (a mounted shared folder); other
+    schemes are refused rather than silently written to a local disk.
+    """
+    if path.startswith("file://"):
+        return path[len("file://") :]
+    if path.startswith("file:"):
+        return path[len("file:") :]
+    if "://" in path:
+        raise ValueError(f"{path} is not a mounted folder")
+    return path
