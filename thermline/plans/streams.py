@@ -336,3 +336,47 @@ LABELLED_TEXT_SINK_SQL = (
     + java_double_sql("temperature")
     + " || '}' AS line FROM sensor_readings"
 )
+
+
+def generated_walk_stream(spark: SparkSession, tables_dir: str, rounds: int = 5, seed: int = 42) -> DataFrame:
+    """Random-walk readings for every sensor of the latest-temperature table,
+    driven by a reproducible round clock (``rounds`` rounds, one second apart)."""
+    from thermline.sources import generated
+
+    work = new_work_dir(spark, "generated_walk_stream")
+    sensors = sensor_temp(spark, tables_dir).select("id")
+    clock = generated.round_clock(spark, live=False, rounds=rounds, start_ms=1_772_409_600_000)
+    run_to_end(generated.walk_writer(clock, sensors, f"{work}/readings", f"{work}/state", seed), f"{work}/_ckpt")
+    return read_batches(spark, f"{work}/readings", generated.READING).select(*generated.READING.fieldNames())
+
+
+def live_processing_window_mean(spark: SparkSession, tables_dir: str, size_s: int = 15) -> DataFrame:
+    """Mean temperature per sensor per window of the wall-clock time at which the
+    stream processes each reading; every micro-batch updates its windows and the
+    latest value per window is returned."""
+    work = new_work_dir(spark, "live_processing_window_mean")
+    r = table_stream(spark, tables_dir, "sensor_readings").select("sensor_id", "temperature")
+    r = r.where(F.col("temperature").isNotNull() & ~F.isnan("temperature")).withColumn(
+        "processed_at", F.current_timestamp()
+    )
+    agg = r.groupBy("sensor_id", F.window("processed_at", f"{size_s} seconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(F.col("temperature").cast("decimal(38,1)")).alias("_sum"),
+    )
+    out = agg.select(
+        "sensor_id",
+        F.unix_millis("w.start").alias("window_start_ms"),
+        F.unix_millis("w.end").alias("window_end_ms"),
+        "row_count",
+        (F.col("_sum").cast("double") / F.col("row_count")).alias("mean_temperature"),
+    )
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{work}/updates")
+
+    run_to_end(out.writeStream.outputMode("update").foreachBatch(keep), f"{work}/_ckpt")
+    updates = spark.read.parquet(f"{work}/updates")
+    latest = updates.groupBy("sensor_id", "window_start_ms").agg(
+        F.max_by(F.struct("window_end_ms", "row_count", "mean_temperature"), "batch_id").alias("v")
+    )
+    return latest.select("sensor_id", "window_start_ms", "v.window_end_ms", "v.row_count", "v.mean_temperature")
