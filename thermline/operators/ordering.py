@@ -32,6 +32,11 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1 << 16
 
 
+# Quantiles gathered in the sizing pass; up to this many buckets need no
+# second pass over the data.
+GRID = 256
+
+
 def add_range_bucket(
     df: DataFrame,
     order_col: str | Column,
@@ -39,11 +44,25 @@ def add_range_bucket(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
+    """:func:`bucketize` without the bucket count."""
+    return bucketize(df, order_col, bucket_col, rows_per_bucket, max_buckets)[0]
+
+
+def bucketize(
+    df: DataFrame,
+    order_col: str | Column,
+    bucket_col: str = "_bucket",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
+) -> tuple[DataFrame, int]:
     """Add ``bucket_col``: a non-decreasing int function of ``order_col``.
 
     Equal values of ``order_col`` always share a bucket, so the bucket order is
     consistent with any composite order that starts with ``order_col``.
-    ``order_col`` must be numeric or a timestamp.
+    ``order_col`` must be numeric or a timestamp. One aggregate job yields the
+    row count and a grid of quantiles; a second quantile job runs only when
+    more than :data:`GRID` buckets are needed. Returns the frame and the
+    number of buckets (1 means the scan can run as a single window per key).
     """
     from pyspark.ml.feature import Bucketizer
 
@@ -52,21 +71,50 @@ def add_range_bucket(
     order = F.col(order_col) if isinstance(order_col, str) else order_col
     key = "_bucket_key"
     dtype = df.select(order.alias(key)).schema[key].dataType.simpleString()
+    if dtype in ("string", "binary", "boolean") or dtype.startswith(("struct", "array", "map")):
+        n = df.count()
+        if math.ceil(n / rows_per_bucket) > 1:
+            raise ValueError(f"cannot cut a {dtype} order into ranges; lead the order with a numeric column")
+        return df.withColumn(bucket_col, F.lit(0)), 1
     as_double = F.unix_micros(order) if dtype.startswith("timestamp") else order
     keyed = df.withColumn(key, as_double.cast("double"))
-    n = keyed.count()
+    grid = [i / GRID for i in range(1, GRID)]
+    stats = keyed.agg(
+        F.count(F.col(key)).alias("n"),
+        F.percentile_approx(key, grid, 4 * GRID * 8).alias("q"),
+    ).collect()[0]
+    n = stats["n"]
     k = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
     if k <= 1:
-        return keyed.drop(key).withColumn(bucket_col, F.lit(0))
-    probs = [i / k for i in range(1, k)]
-    bounds = keyed.approxQuantile(key, probs, 1.0 / (4 * k))
+        return keyed.drop(key).withColumn(bucket_col, F.lit(0)), 1
+    if k <= GRID:
+        step = GRID / k
+        bounds = [stats["q"][round(i * step) - 1] for i in range(1, k)]
+    else:
+        bounds = keyed.approxQuantile(key, [i / k for i in range(1, k)], 1.0 / (4 * k))
     inner = sorted({b for b in bounds if b is not None and not math.isnan(b)})
     splits = [float("-inf")] + inner + [float("inf")]
     if len(splits) < 3:
-        return keyed.drop(key).withColumn(bucket_col, F.lit(0))
+        return keyed.drop(key).withColumn(bucket_col, F.lit(0)), 1
     bucketizer = Bucketizer(splits=splits, inputCol=key, outputCol=bucket_col, handleInvalid="keep")
     out = bucketizer.transform(keyed)
-    return out.withColumn(bucket_col, F.col(bucket_col).cast("int")).drop(key)
+    return out.withColumn(bucket_col, F.col(bucket_col).cast("int")).drop(key), len(splits) - 1
+
+
+def cluster_by_bucket(df: DataFrame, keys: list[str], bucket_col: str = "_bucket") -> DataFrame:
+    """Shuffle once on (keys, bucket).
+
+    The per-bucket summary, the join with the carried state and the final
+    window all require this clustering, so both branches of the scan share
+    one exchange (Spark reuses it) and the input is computed once.
+    """
+    return df.repartition(*[F.col(k) for k in keys], F.col(bucket_col))
+
+
+def order_key(order: list[str]) -> Column:
+    """The ordering argument for ``max_by``/``min_by``: the column itself for a
+    single-column order (hash-aggregatable), a struct otherwise."""
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
 def carried(summary: DataFrame, keys: list[str], bucket_col: str, aggs: dict[str, Column]) -> DataFrame:
@@ -93,4 +141,9 @@ def join_carried(
     which adaptive execution may still turn into a broadcast after measuring.
     """
     right = F.broadcast(carry) if broadcast_ok else carry
-    return df.join(right, on=[*keys, bucket_col], how="left")
+    on = [*keys, bucket_col]
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
+    # Null-safe keys: no filter is inferred onto the carry side, so both
+    # branches keep the same input plan and share its exchange.
+    cond = [df[c].eqNullSafe(renamed[f"_r_{c}"]) for c in on]
+    return df.join(renamed, on=cond, how="left").drop(*[f"_r_{c}" for c in on])

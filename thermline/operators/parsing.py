@@ -35,6 +35,18 @@ def _fields(value: Column) -> tuple[Column, Column, Column, Column, Column]:
     return parts, n, f0, f1, f2
 
 
+def _split_once(lines: DataFrame, keep: list[str], value_col: str) -> DataFrame:
+    """Project the comma fields once (``_n``, ``_f0``, ``_f1``, ``_f2``) so the
+    parse expressions below refer to them instead of re-splitting the line."""
+    _, n, f0, f1, f2 = _fields(F.col(value_col))
+    return lines.select(*keep, F.col(value_col), n.alias("_n"), f0.alias("_f0"), f1.alias("_f1"), f2.alias("_f2"))
+
+
+def parse_fields(default_zero: bool = False) -> dict[str, Column]:
+    """Parse expressions over the columns made by :func:`_split_once`."""
+    return _parse(F.col("_n"), F.col("_f0"), F.col("_f1"), F.col("_f2"), default_zero)
+
+
 def parse_columns(value: Column, default_zero: bool = False) -> dict[str, Column]:
     """Expressions ``ok``, ``sensor_id``, ``ts``, ``temperature`` for one line.
 
@@ -42,6 +54,10 @@ def parse_columns(value: Column, default_zero: bool = False) -> dict[str, Column
     lenient parser variant does; a third field of spaces or text is still bad.
     """
     _, n, f0, f1, f2 = _fields(value)
+    return _parse(n, f0, f1, f2, default_zero)
+
+
+def _parse(n: Column, f0: Column, f1: Column, f2: Column, default_zero: bool) -> dict[str, Column]:
     ts = parse_java_long(f1)
     head_ok = (n >= 2) & ts.isNotNull()
     temp_ok = (n >= 3) & is_java_double(f2)
@@ -78,19 +94,19 @@ def parse_sensor_lines(
         raise ValueError(f"mode must be one of {MODES}")
     keep = list(keep) if keep is not None else [c for c in lines.columns if c != value_col]
     v = F.col(value_col)
-    cols = parse_columns(v, default_zero=default_zero)
-    out = lines.where(v.isNotNull() & (v != F.lit(""))).select(
-        *keep, *[expr.alias(name) for name, expr in cols.items()]
-    )
+    fields = _split_once(lines.where(v.isNotNull() & (v != F.lit(""))), keep, value_col)
+    cols = parse_fields(default_zero=default_zero)
+    out = fields.select(*keep, F.col(value_col), *[expr.alias(name) for name, expr in cols.items()])
+    if mode != "fail":
+        out = out.drop(value_col)
     if mode == "drop":
         return out.where("ok").drop("ok")
     if mode == "fail":
-        return out.withColumn(
-            "ok",
-            F.when(F.col("ok"), F.col("ok")).otherwise(
-                F.raise_error(F.lit("unparsable sensor line")).cast("boolean")
-            ),
-        ).drop("ok")
+        # A filter, not a projection: a dropped check column would be pruned.
+        check = F.when(F.col("ok"), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("unparsable sensor line: "), F.col(value_col))).cast("boolean")
+        )
+        return out.where(check).drop("ok", value_col)
     return out
 
 
@@ -98,8 +114,8 @@ def quarantine(lines: DataFrame, value_col: str = "value", keep: list[str] | Non
     """The non-empty lines that do not parse, unchanged, with ``keep`` columns."""
     keep = list(keep) if keep is not None else [c for c in lines.columns if c != value_col]
     v = F.col(value_col)
-    ok = parse_columns(v)["ok"]
-    return lines.where(v.isNotNull() & (v != F.lit("")) & ~ok).select(*keep, v.alias(value_col))
+    fields = _split_once(lines.where(v.isNotNull() & (v != F.lit(""))), keep, value_col)
+    return fields.where(~parse_fields()["ok"]).select(*keep, v.alias(value_col))
 
 
 def parse_or_error(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:

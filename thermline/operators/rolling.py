@@ -7,23 +7,30 @@ highest temperature, and the jump alert that compares each reading with the
 previous one of its sensor.
 
 Arrival order is a column (``seq`` by default). Batch frames are scanned with
-the range-bucket method of :mod:`thermline.operators.ordering`, so a sensor
-holding a third of all rows is spread over many tasks. Streaming frames are
-handled by :mod:`thermline.streaming.keyed` with keyed state.
+the range-bucket method of :mod:`thermline.operators.ordering`: when the
+input fits one bucket the scan is a single window per key; otherwise each
+(key, bucket) is summarised, the summaries are prefix-scanned per key, and
+the carried-in state is combined with a window inside each (key, bucket), so
+a sensor holding a third of all rows is spread over many tasks. Streaming
+frames are handled by :mod:`thermline.streaming.jobs` with versioned state.
 
 Ties follow the keyed-stream rule: the earliest arrival wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermline.operators.ordering import (
     DEFAULT_ROWS_PER_BUCKET,
-    add_range_bucket,
+    bucketize,
     carried,
+    cluster_by_bucket,
     join_carried,
+    order_key,
 )
 
 B = "_bucket"
@@ -35,13 +42,40 @@ def usable(readings: DataFrame, col: str = "temperature") -> DataFrame:
     return readings.where(t.isNotNull() & ~F.isnan(t))
 
 
-def _bucketed(df: DataFrame, order: list[str], rows_per_bucket: int) -> DataFrame:
-    return add_range_bucket(df, order[0], B, rows_per_bucket)
+def ordered_scan(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    summary: dict[str, Column],
+    carry: dict[str, Column],
+    rows_per_bucket: int,
+) -> tuple[DataFrame, bool]:
+    """Bucket ``df`` by ``order[0]`` and attach state carried from earlier buckets.
+
+    ``summary`` aggregates one (key, bucket); ``carry`` aggregates those
+    summaries over all earlier buckets of the key. Returns the frame with the
+    ``carry`` columns (null where nothing came before) and ``_bucket``, and
+    whether there was more than one bucket. With one bucket the carry columns
+    are null literals and no summary is computed.
+    """
+    b, k = bucketize(df, order[0], B, rows_per_bucket)
+    if k == 1:
+        out = b
+        for name in carry:
+            out = out.withColumn(name, F.lit(None))
+        return out, False
+    b = cluster_by_bucket(b, keys, B)
+    s = b.groupBy(*keys, B).agg(*[expr.alias(name) for name, expr in summary.items()])
+    c = carried(s, keys, B, carry)
+    return join_carried(b, c, keys, B, broadcast_ok=not keys), True
+
+
+def _local(keys: list[str], order: list[str]):
+    return Window.partitionBy(*keys, B).orderBy(*order)
 
 
-def _local_window(keys: list[str], order: list[str], frame_to: int = 0):
-    w = Window.partitionBy(*keys, B).orderBy(*order)
-    return w.rowsBetween(Window.unboundedPreceding, frame_to)
+def _running(keys: list[str], order: list[str], to: int = 0):
+    return _local(keys, order).rowsBetween(Window.unboundedPreceding, to)
 
 
 def keyed_running_count(
@@ -56,12 +90,11 @@ def keyed_running_count(
     With ``keys=()`` this is the global running count of all rows.
     """
     keys, order = list(keys), list(order)
-    b = _bucketed(readings, order, rows_per_bucket)
-    summary = b.groupBy(*keys, B).agg(F.count(F.lit(1)).alias("_n"))
-    carry = carried(summary, keys, B, {"_before": F.sum("_n")})
-    joined = join_carried(b, carry, keys, B, broadcast_ok=not keys)
-    local = F.row_number().over(Window.partitionBy(*keys, B).orderBy(*order))
-    return joined.select(*readings.columns, (F.coalesce(F.col("_before"), F.lit(0)) + local).alias(out_col))
+    j, _ = ordered_scan(
+        readings, keys, order, {"_n": F.count(F.lit(1))}, {"_before": F.sum("_n")}, rows_per_bucket
+    )
+    local = F.row_number().over(_local(keys, order))
+    return j.select(*readings.columns, (F.coalesce(F.col("_before"), F.lit(0)) + local).alias(out_col))
 
 
 def global_running_count(
@@ -82,32 +115,31 @@ def rolling_max(
     Rows with null or NaN temperature are dropped first and affect nothing.
     """
     keys, order = list(keys), list(order)
-    b = _bucketed(usable(readings), order, rows_per_bucket)
-    summary = b.groupBy(*keys, B).agg(
-        F.max("temperature").alias("_max"), F.min_by("ts", F.struct(*order)).alias("_first")
+    j, _ = ordered_scan(
+        usable(readings),
+        keys,
+        order,
+        {"_max": F.max("temperature"), "_first": F.min_by("ts", order_key(order))},
+        {"_cmax": F.max("_max"), "_cfirst": F.first("_first")},
+        rows_per_bucket,
     )
-    carry = carried(summary, keys, B, {"_cmax": F.max("_max"), "_cfirst": F.first("_first")})
-    joined = join_carried(b, carry, keys, B)
-    w = _local_window(keys, order)
-    return joined.select(
+    w = _running(keys, order)
+    return j.select(
         *readings.columns,
-        F.greatest(F.col("_cmax"), F.max("temperature").over(w)).alias("max_temperature"),
-        F.coalesce(F.col("_cfirst"), F.first("ts").over(w)).alias("first_ts"),
+        F.greatest(F.col("_cmax").cast("double"), F.max("temperature").over(w)).alias("max_temperature"),
+        F.coalesce(F.col("_cfirst").cast("long"), F.first("ts").over(w)).alias("first_ts"),
     )
 
 
 def _rolling_best(
-    readings: DataFrame, keys, order, rows_per_bucket: int, best: Column, pick: str
+    readings: DataFrame, keys, order, rows_per_bucket: int, best: Column, pick: Callable
 ) -> DataFrame:
     keys, order = list(keys), list(order)
-    b = _bucketed(usable(readings), order, rows_per_bucket).withColumn("_rec", best)
-    agg = F.max if pick == "max" else F.min
-    summary = b.groupBy(*keys, B).agg(agg("_rec").alias("_best"))
-    carry = carried(summary, keys, B, {"_cbest": agg("_best")})
-    joined = join_carried(b, carry, keys, B)
-    w = _local_window(keys, order)
-    combine = F.greatest if pick == "max" else F.least
-    return joined.withColumn("_best", combine(F.col("_cbest"), agg("_rec").over(w))).drop("_cbest", "_rec", B)
+    r = usable(readings).withColumn("_rec", best)
+    j, _ = ordered_scan(r, keys, order, {"_best": pick("_rec")}, {"_cbest": pick("_best")}, rows_per_bucket)
+    combine = F.greatest if pick is F.max else F.least
+    local = pick("_rec").over(_running(keys, order))
+    return j.withColumn("_best", combine(F.col("_cbest").cast(r.schema["_rec"].dataType), local))
 
 
 def rolling_max_by(
@@ -119,9 +151,12 @@ def rolling_max_by(
     without overflow).
     """
     best = F.struct(
-        F.col("temperature").alias("t"), F.bitwise_not("seq").alias("tie"), F.col("seq").alias("s"), F.col("ts").alias("ts")
+        F.col("temperature").alias("t"),
+        F.bitwise_not("seq").alias("tie"),
+        F.col("seq").alias("s"),
+        F.col("ts").alias("ts"),
     )
-    out = _rolling_best(readings, keys, order, rows_per_bucket, best, "max")
+    out = _rolling_best(readings, keys, order, rows_per_bucket, best, F.max)
     return out.select(
         *readings.columns,
         F.col("_best.s").alias("max_seq"),
@@ -135,7 +170,7 @@ def rolling_min_by(
 ) -> DataFrame:
     """Add ``min_seq``, ``min_ts``, ``min_temperature``: the coldest record so far (earliest wins ties)."""
     best = F.struct(F.col("temperature").alias("t"), F.col("seq").alias("s"), F.col("ts").alias("ts"))
-    out = _rolling_best(readings, keys, order, rows_per_bucket, best, "min")
+    out = _rolling_best(readings, keys, order, rows_per_bucket, best, F.min)
     return out.select(
         *readings.columns,
         F.col("_best.s").alias("min_seq"),
@@ -148,8 +183,12 @@ def rolling_latest_time_max(
     readings: DataFrame, keys=("sensor_id",), order=("seq",), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """The reduce ``(latest ts, highest temperature so far)``: ``ts`` stays the row's own."""
-    out = rolling_max(readings, keys, order, rows_per_bucket)
-    return out.drop("first_ts")
+    keys, order = list(keys), list(order)
+    j, _ = ordered_scan(
+        usable(readings), keys, order, {"_max": F.max("temperature")}, {"_cmax": F.max("_max")}, rows_per_bucket
+    )
+    local = F.max("temperature").over(_running(keys, order))
+    return j.select(*readings.columns, F.greatest(F.col("_cmax").cast("double"), local).alias("max_temperature"))
 
 
 def previous_value(
@@ -162,14 +201,17 @@ def previous_value(
 ) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the key's previous row (null for its first)."""
     keys, order = list(keys), list(order)
-    b = _bucketed(readings, order, rows_per_bucket)
-    summary = b.groupBy(*keys, B).agg(F.max_by(value_col, F.struct(*order)).alias("_last"))
-    w_b = Window.partitionBy(*keys).orderBy(B) if keys else Window.orderBy(B)
-    carry = summary.select(*keys, B, F.lag("_last").over(w_b).alias("_carry"))
-    joined = join_carried(b, carry, keys, B, broadcast_ok=not keys)
-    w = Window.partitionBy(*keys, B).orderBy(*order)
-    prev = F.coalesce(F.lag(value_col).over(w), F.col("_carry"))
-    return joined.withColumn(out_col, prev).drop("_carry", B)
+    vtype = readings.schema[value_col].dataType
+    j, _ = ordered_scan(
+        readings,
+        keys,
+        order,
+        {"_last": F.max_by(value_col, order_key(order)), "_lo": F.max(order_key(order))},
+        {"_carry": F.max_by("_last", "_lo")},
+        rows_per_bucket,
+    )
+    prev = F.coalesce(F.lag(value_col).over(_local(keys, order)), F.col("_carry").cast(vtype))
+    return j.select(*readings.columns, prev.alias(out_col))
 
 
 def jump_exceeds(previous: Column, current: Column, threshold: float) -> Column:

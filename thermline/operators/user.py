@@ -17,6 +17,7 @@ from typing import Any
 import pickle
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -167,6 +168,7 @@ def reduce_by_key(
     keys, order = list(keys), list(order)
     cols = df.columns
     b = add_range_bucket(df, order[0], "_b", rows_per_bucket)
+    group = [*keys, "_b"]
 
     def fold_rows(rows: list[dict], start: dict | None) -> list[dict]:
         acc, out = start, []
@@ -175,36 +177,40 @@ def reduce_by_key(
             out.append(acc)
         return out
 
-    def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf.sort_values(order, kind="stable")[cols].to_dict("records")
-        last = fold_rows(rows, None)[-1]
-        return pd.DataFrame([{**last, "_b": pdf["_b"].iloc[0]}], columns=[*cols, "_b"])
+    # 1. one folded record per (key, bucket)
+    summary_schema = StructType([*b.schema.fields])
+    s_wire, s_encode, s_decode = _nan_safe(summary_schema)
 
-    summary = b.groupBy(*keys, "_b").applyInPandas(fold_bucket, b.schema)
+    def fold_bucket(key: tuple, pdf: pd.DataFrame) -> list[dict]:
+        last = fold_rows(pdf[cols].to_dict("records"), None)[-1]
+        return [{**last, "_b": key[-1]}]
 
-    # The carried record travels pickled, so 64-bit ids and nulls survive
-    # the trip through pandas exactly.
-    carry_schema = StructType([*b.select(*keys, "_b").schema.fields, StructField("_carry", BinaryType())])
+    summary = s_decode(grouped_runs(b, group, fold_bucket, s_encode, s_wire, order))
 
-    def carry_in(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_b")
+    # 2. the record carried into each bucket: fold of all earlier buckets.
+    # It travels pickled, so 64-bit ids and nulls survive pandas exactly.
+    carry_schema = StructType([*b.select(*group).schema.fields, StructField("_carry", BinaryType())])
+
+    def carry_in(key: tuple, pdf: pd.DataFrame) -> list[dict]:
         acc, out = None, []
         for r in pdf.to_dict("records"):
             out.append({**{k: r[k] for k in keys}, "_b": r["_b"], "_carry": pickle.dumps(acc)})
             rec = {c: r[c] for c in cols}
             acc = rec if acc is None else fn(acc, rec)
-        return pd.DataFrame(out, columns=carry_schema.fieldNames())
+        return out
+
+    carry = grouped_runs(summary, keys, carry_in, lambda rows: pd.DataFrame(rows, columns=carry_schema.fieldNames()), carry_schema, ["_b"])
+    joined = b.join(carry, on=group, how="left")
 
-    carry = summary.groupBy(*keys).applyInPandas(carry_in, carry_schema)
-    joined = b.join(carry, on=[*keys, "_b"], how="left")
+    # 3. every bucket replays its rows from the carried record
+    wire, encode, decode = _nan_safe(df.schema)
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
+    def replay(key: tuple, pdf: pd.DataFrame) -> list[dict]:
         raw = pdf["_carry"].iloc[0]
         start = pickle.loads(raw) if raw is not None else None
-        return pd.DataFrame(fold_rows(pdf[cols].to_dict("records"), start), columns=cols)
+        return fold_rows(pdf[cols].to_dict("records"), start)
 
-    return joined.groupBy(*keys, "_b").applyInPandas(replay, df.schema)
+    return decode(grouped_runs(joined, group, replay, encode, wire, order))
 
 
 class KeyedValue:
@@ -313,18 +319,19 @@ def grouped_runs(
             out: list[dict] = []
             cols = [pdf[k].to_numpy(dtype=object) for k in keys]
             n = len(pdf)
-            start = 0
-            for i in range(1, n + 1):
-                if i < n and all(c[i] == c[i - 1] or (c[i] != c[i] and c[i - 1] != c[i - 1]) for c in cols):
-                    continue
+            change = np.zeros(n, dtype=bool)
+            change[0] = True
+            for c in cols:
+                change[1:] |= c[1:] != c[:-1]
+            bounds = [*np.flatnonzero(change).tolist(), n]
+            for start, stop in zip(bounds[:-1], bounds[1:]):
                 key = tuple(c[start] for c in cols)
-                part = pdf.iloc[start:i]
+                part = pdf.iloc[start:stop]
                 if pending and key != pending_key:
                     out.extend(fn(pending_key, pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0]))
                     pending = []
                 pending.append(part)
                 pending_key = key
-                start = i
             if out:
                 yield encode(out)
         if pending:

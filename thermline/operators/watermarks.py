@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, add_range_bucket, carried, join_carried
-from thermline.operators.rolling import usable
+from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET
+from thermline.operators.rolling import ordered_scan, usable
 from thermline.operators.windows import session_mean
 
 B = "_bucket"
@@ -39,17 +39,15 @@ def prior_max(
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value`` among rows strictly earlier in ``order``.
 
-    Null for the first row. The bucket table has one row per bucket (at most
+    Null for the first row. The carried table has one row per bucket (at most
     :data:`~thermline.operators.ordering.MAX_BUCKETS`), so it is broadcast.
     """
     order = list(order)
     v = F.col(value) if isinstance(value, str) else value
-    b = add_range_bucket(df.withColumn("_v", v), order[0], B, rows_per_bucket)
-    summary = b.groupBy(B).agg(F.max("_v").alias("_mx"))
-    carry = carried(summary, [], B, {"_cmx": F.max("_mx")})
-    j = join_carried(b, carry, [], B, broadcast_ok=True)
+    j, _ = ordered_scan(df.withColumn("_v", v), [], order, {"_mx": F.max("_v")}, {"_cmx": F.max("_mx")}, rows_per_bucket)
     w = Window.partitionBy(B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return j.withColumn(out_col, F.greatest(F.col("_cmx"), F.max("_v").over(w))).drop("_v", "_cmx", B)
+    vtype = df.select(v.alias("_t")).schema["_t"].dataType
+    return j.withColumn(out_col, F.greatest(F.col("_cmx").cast(vtype), F.max("_v").over(w))).drop("_v", "_cmx", B)
 
 
 def bounded_watermark(

@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, add_range_bucket, join_carried
-from thermline.operators.rolling import keyed_running_count, usable
+from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, join_carried
+from thermline.operators.rolling import keyed_running_count, ordered_scan, usable
 
 B = "_bucket"
 
@@ -114,20 +114,20 @@ def session_ids(
     per-(key, bucket) summaries.
     """
     keys = list(keys)
-    b = add_range_bucket(readings, ts_col, B, rows_per_bucket)
-    w_b = Window.partitionBy(*keys).orderBy(B).rowsBetween(Window.unboundedPreceding, -1)
-    s1 = b.groupBy(*keys, B).agg(F.max(ts_col).alias("_mx"))
-    c1 = s1.select(*keys, B, F.max("_mx").over(w_b).alias("_prev_ts"))
-    wl = Window.partitionBy(*keys, B).orderBy(ts_col, *tie)
-    j = join_carried(b, c1, keys, B)
-    prev = F.coalesce(F.lag(ts_col).over(wl), F.col("_prev_ts"))
+    order = [ts_col, *tie]
+    j, multi = ordered_scan(readings, keys, order, {"_mx": F.max(ts_col)}, {"_prev_ts": F.max("_mx")}, rows_per_bucket)
+    wl = Window.partitionBy(*keys, B).orderBy(*order)
+    prev = F.coalesce(F.lag(ts_col).over(wl), F.col("_prev_ts").cast("long"))
     marked = j.withColumn(
         "_start", F.when(prev.isNull() | (F.col(ts_col) - prev > F.lit(gap_s)), F.col(ts_col))
     ).drop("_prev_ts")
+    local = F.last("_start", ignorenulls=True).over(wl.rowsBetween(Window.unboundedPreceding, 0))
+    if not multi:
+        return marked.withColumn("session_start", local).drop("_start", B)
+    w_b = Window.partitionBy(*keys).orderBy(B).rowsBetween(Window.unboundedPreceding, -1)
     s2 = marked.groupBy(*keys, B).agg(F.max("_start").alias("_ls"))
     c2 = s2.select(*keys, B, F.max("_ls").over(w_b).alias("_open"))
     j2 = join_carried(marked, c2, keys, B)
-    local = F.last("_start", ignorenulls=True).over(wl.rowsBetween(Window.unboundedPreceding, 0))
     return j2.withColumn("session_start", F.coalesce(local, F.col("_open"))).drop("_start", "_open", B)
 
 

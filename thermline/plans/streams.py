@@ -154,7 +154,13 @@ def _running_word_count(spark: SparkSession, tables_dir: str, job: str, files_pe
     lines = table_stream(spark, tables_dir, "text_lines", files_per_trigger)
     tokens = text.tokenize(lines)
     w = jobs.running_count_writer(
-        tokens, f"{work}/counts", f"{work}/state", ["word"], ["path", "line_no", "pos"], fmt="json"
+        tokens,
+        f"{work}/counts",
+        f"{work}/state",
+        ["word"],
+        ["path", "line_no", "pos"],
+        fmt="json",
+        scan=lambda batch: text.running_word_count(batch, out_col="_local"),
     )
     run_to_end(w, f"{work}/_ckpt")
     out = spark.read.schema(TOKEN_COUNT).option("basePath", f"{work}/counts").json(f"{work}/counts")
