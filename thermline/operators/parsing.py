@@ -36,15 +36,43 @@ def _fields(value: Column) -> tuple[Column, Column, Column, Column, Column]:
 
 
 def _split_once(lines: DataFrame, keep: list[str], value_col: str) -> DataFrame:
-    """Project the comma fields once (``_n``, ``_f0``, ``_f1``, ``_f2``) so the
-    parse expressions below refer to them instead of re-splitting the line."""
+    """Project the comma fields once, then the typed fields once.
+
+    Two projections (fields ``_n``, ``_f0``, ``_f1``, ``_f2``; then ``_ts`` and
+    ``_t``) keep each regular expression evaluated once per line and keep the
+    generated code small; the parse expressions below only test nulls.
+    """
     _, n, f0, f1, f2 = _fields(F.col(value_col))
-    return lines.select(*keep, F.col(value_col), n.alias("_n"), f0.alias("_f0"), f1.alias("_f1"), f2.alias("_f2"))
+    fields = lines.select(*keep, F.col(value_col), n.alias("_n"), f0.alias("_f0"), f1.alias("_f1"), f2.alias("_f2"))
+    return fields.select(
+        *keep,
+        F.col(value_col),
+        "_n",
+        "_f0",
+        "_f2",
+        parse_java_long(F.col("_f1")).alias("_ts"),
+        parse_java_double(F.col("_f2")).alias("_t"),
+    )
 
 
 def parse_fields(default_zero: bool = False) -> dict[str, Column]:
     """Parse expressions over the columns made by :func:`_split_once`."""
-    return _parse(F.col("_n"), F.col("_f0"), F.col("_f1"), F.col("_f2"), default_zero)
+    n, ts, t, f2 = F.col("_n"), F.col("_ts"), F.col("_t"), F.col("_f2")
+    head_ok = (n >= 2) & ts.isNotNull()
+    temperature = t
+    if default_zero:
+        missing = (n == 2) | ((n >= 3) & (f2 == F.lit("")))
+        ok = head_ok & (((n >= 3) & t.isNotNull()) | missing)
+        temperature = F.when(missing, F.lit(0.0)).otherwise(t)
+    else:
+        ok = head_ok & (n >= 3) & t.isNotNull()
+    ok = F.coalesce(ok, F.lit(False))
+    return {
+        "ok": ok,
+        "sensor_id": F.when(ok, F.col("_f0")),
+        "ts": F.when(ok, ts),
+        "temperature": F.when(ok, temperature).cast("double"),
+    }
 
 
 def parse_columns(value: Column, default_zero: bool = False) -> dict[str, Column]:

@@ -166,31 +166,29 @@ def refiring_window_means(
         summ, to_mean = t, (lambda s, n: s / n)
     else:
         summ, to_mean = t.cast(f"decimal(38,{decimal_scale})"), (lambda s, n: s.cast("double") / n)
+    w_on = Window.partitionBy(*win, "_on").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = (
-        kept.withColumn("_has_on", F.max(on.cast("int")).over(w_all))
+        kept.withColumn("_on", on)
+        .withColumn("_has_on", F.max(on.cast("int")).over(w_all))
         .withColumn("_late_rank", F.sum(late.cast("int")).over(w_run))
         .withColumn("_run_n", F.count(F.lit(1)).over(w_run))
         .withColumn("_run_s", F.sum(summ).over(w_run))
+        .withColumn("_on_n", F.count(F.lit(1)).over(w_on))
+        .withColumn("_on_s", F.sum(summ).over(w_on))
+        .withColumn("_on_last", F.row_number().over(Window.partitionBy(*win, "_on").orderBy(*[F.col(o).desc() for o in order])))
     )
-    on_fire = (
-        marked.where(on)
-        .groupBy(*win)
-        .agg(F.count(F.lit(1)).alias("row_count"), to_mean(F.sum(summ), F.count(F.lit(1))).alias("mean_temperature"))
-        .withColumn("firing", F.lit(1))
-    )
-    late_fire = marked.where(late).select(
-        *win,
-        (F.col("_has_on") + F.col("_late_rank")).cast("int").alias("firing"),
-        F.col("_run_n").alias("row_count"),
-        to_mean(F.col("_run_s"), F.col("_run_n")).alias("mean_temperature"),
-    )
-    firings = on_fire.unionByName(late_fire).select(
+    # One pass over the kept readings: the last on-time reading of a window
+    # carries the on-time firing, each late reading carries its own firing.
+    fire = marked.where((on & (F.col("_on_last") == 1)) | late)
+    firings = fire.select(
         *keys,
         "window_start_ms",
         (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
-        F.col("firing").cast("int"),
-        "row_count",
-        "mean_temperature",
+        F.when(on, F.lit(1)).otherwise(F.col("_has_on") + F.col("_late_rank")).cast("int").alias("firing"),
+        F.when(on, F.col("_on_n")).otherwise(F.col("_run_n")).alias("row_count"),
+        F.when(on, to_mean(F.col("_on_s"), F.col("_on_n"))).otherwise(to_mean(F.col("_run_s"), F.col("_run_n"))).alias(
+            "mean_temperature"
+        ),
     )
     return firings, too_late
 

@@ -168,13 +168,13 @@ def count_window_mean(
     numbered = keyed_running_count(usable(readings), keys, order, "_k", rows_per_bucket)
     chunk = max(rows_per_bucket, size)
     c = F.floor((F.col("_k") - 1) / F.lit(chunk))
-    base = numbered.withColumn("_chunk", c).withColumn("_ctx", F.lit(False))
-    ctx = (
-        numbered.where(((F.col("_k") - 1) % F.lit(chunk)) >= F.lit(chunk - (size - 1)))
-        .withColumn("_chunk", c + 1)
-        .withColumn("_ctx", F.lit(True))
+    in_tail = ((F.col("_k") - 1) % F.lit(chunk)) >= F.lit(chunk - (size - 1))
+    # One pass: every row stays in its chunk; the last size - 1 rows of a
+    # chunk are also emitted, as context, into the next one.
+    copies = F.when(in_tail & F.lit(size > 1), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    allrows = numbered.withColumn("_copy", F.explode(copies)).withColumn("_chunk", c + F.col("_copy")).withColumn(
+        "_ctx", F.col("_copy") == 1
     )
-    allrows = base.unionByName(ctx) if size > 1 else base
     w = Window.partitionBy(*keys, "_chunk").orderBy("_k").rowsBetween(-(size - 1), 0)
     if decimal_scale is None:
         mean = F.avg("temperature").over(w)

@@ -93,7 +93,6 @@ def walk_writer(
         spark = batch.sparkSession
         ticks = [(r["value"], int(r["timestamp"].timestamp() * 1000)) for r in batch.select("value", "timestamp").collect()]
         if not ticks:
-            state.write(state.before(spark, batch_id), batch_id)
             return
         prev = state.before(spark, batch_id)
         rows = walk_rows(sensors, ticks, seed).join(prev, on="sensor_id", how="left")

@@ -6,8 +6,9 @@ any restart use ``foreachBatch`` with two rules:
 * every output of batch ``b`` goes to ``<out>/batch=b`` and is overwritten
   when Spark replays ``b`` after a restart, so each batch is written once;
 * per-key state (counts, last values, table contents) is a Parquet table
-  versioned by batch id in the checkpoint folder. Batch ``b`` reads version
-  ``b - 1`` and writes version ``b``; a replay rewrites the same version.
+  versioned by batch id in the checkpoint folder. Batch ``b`` reads the
+  newest version before ``b`` and writes version ``b``; a replay rewrites the
+  same version, and a batch without input writes nothing.
 
 Inside a batch the work is an ordinary batch plan (bucketed ordered scans,
 grouped aggregates), so a hot key in a large micro-batch is still spread
@@ -52,11 +53,11 @@ class VersionedState:
         self.schema = schema
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """State as of the end of batch ``batch_id - 1`` (empty before the first)."""
-        if batch_id > 0:
-            p = batch_dir(self.root, batch_id - 1)
-            if path_exists(spark, p):
-                return spark.read.schema(self.schema).parquet(p)
+        """State as of the newest version written before batch ``batch_id``
+        (empty before the first). Batches without input write no version."""
+        earlier = [b for b in batch_ids(spark, self.root) if b < batch_id]
+        if earlier:
+            return spark.read.schema(self.schema).parquet(batch_dir(self.root, earlier[-1]))
         return spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
@@ -92,3 +93,15 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
         if st.isDirectory() and name.startswith("batch="):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
+
+
+def skip_empty(fn):
+    """Wrap a ``foreachBatch`` function so that batches without rows do nothing
+    (no output folder, no state version)."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        fn(batch, batch_id)
+
+    return run
