@@ -138,6 +138,30 @@ def parse_sensor_lines(
     return out
 
 
+def flag_lines(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Every non-empty line with ``keep``, the raw value, ``ok`` and the typed fields.
+
+    Parse once with this (and persist it) when both the good readings and the
+    quarantined lines are needed: :func:`good_rows` and :func:`bad_rows` are
+    then plain filters.
+    """
+    keep = list(keep) if keep is not None else [c for c in lines.columns if c != value_col]
+    v = F.col(value_col)
+    fields = _split_once(lines.where(v.isNotNull() & (v != F.lit(""))), keep, value_col)
+    cols = parse_fields()
+    return fields.select(*keep, F.col(value_col), *[expr.alias(name) for name, expr in cols.items()])
+
+
+def good_rows(flagged: DataFrame, value_col: str = "value") -> DataFrame:
+    """Parsed readings from :func:`flag_lines`."""
+    return flagged.where("ok").drop("ok", value_col)
+
+
+def bad_rows(flagged: DataFrame, keep: list[str], value_col: str = "value") -> DataFrame:
+    """Quarantined lines, unchanged, from :func:`flag_lines`."""
+    return flagged.where(~F.col("ok")).select(*keep, value_col)
+
+
 def quarantine(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """The non-empty lines that do not parse, unchanged, with ``keep`` columns."""
     keep = list(keep) if keep is not None else [c for c in lines.columns if c != value_col]

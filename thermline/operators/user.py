@@ -299,6 +299,7 @@ def grouped_runs(
     encode: Callable[[list[dict]], pd.DataFrame],
     schema: StructType,
     order: list[str] | None = None,
+    hide: list[str] | None = None,
 ) -> DataFrame:
     """Call ``fn(key, rows)`` once per distinct ``keys`` value, with all its rows.
 
@@ -306,7 +307,8 @@ def grouped_runs(
     partition; one Python worker per partition then walks the sorted Arrow
     batches and cuts them into groups (slices, no per-group Arrow round
     trip). ``fn`` returns output row dicts, which ``encode`` turns into one
-    pandas frame per input batch. Memory holds one group at a time.
+    pandas frame per input batch; columns in ``hide`` are left out of the
+    rows handed to ``fn``. Memory holds one group at a time.
     """
     placed = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *(order or []))
 
@@ -318,6 +320,8 @@ def grouped_runs(
                 continue
             out: list[dict] = []
             cols = [pdf[k].to_numpy(dtype=object) for k in keys]
+            if hide:
+                pdf = pdf.drop(columns=hide)
             n = len(pdf)
             change = np.zeros(n, dtype=bool)
             change[0] = True
@@ -413,9 +417,9 @@ def window_apply(
 
     def run(key: tuple, pdf: pd.DataFrame) -> list[dict]:
         win = {"start": key[len(keys)], "end": key[len(keys) + 1]}
-        return list(fn(key[: len(keys)], win, pdf.drop(columns=["_ws", "_we"])))
+        return list(fn(key[: len(keys)], win, pdf))
 
-    return decode(grouped_runs(flat, [*keys, "_ws", "_we"], run, encode, wire))
+    return decode(grouped_runs(flat, [*keys, "_ws", "_we"], run, encode, wire, hide=["_ws", "_we"]))
 
 
 def sink_partitions(
