@@ -47,7 +47,8 @@ PAIRS = {
     "event_time_min_by_window": (windows.event_time_min_by_window, windows.EVENT_TIME_MIN_BY_WINDOW_SQL),
     "allowed_lateness_refire": (windows.allowed_lateness_refire, windows.ALLOWED_LATENESS_REFIRE_SQL),
     "late_window_mean_side_output": (windows.late_window_mean_side_output, windows.LATE_WINDOW_MEAN_SIDE_OUTPUT_SQL),
-    "stream_session_mean_watermark": (windows.stream_session_mean_watermark_batch, windows.STREAM_SESSION_MEAN_WATERMARK_SQL),
+    "stream_session_mean_watermark": (streams.stream_session_mean_watermark, windows.STREAM_SESSION_MEAN_WATERMARK_SQL),
+    "stream_session_mean_watermark_batch": (windows.stream_session_mean_watermark_batch, windows.STREAM_SESSION_MEAN_WATERMARK_SQL),
     "landing_readings_ingest": (streams.landing_readings_ingest, landing.LANDING_READINGS_SQL),
     "kafka_readings_ingest": (streams.kafka_readings_ingest, streams.KAFKA_READINGS_INGEST_SQL),
     "kafka_stream_jump_alerts": (streams.kafka_stream_jump_alerts, streams.KAFKA_STREAM_JUMP_ALERTS_SQL),
@@ -60,7 +61,8 @@ PAIRS = {
     "landing_file_echo": (streams.landing_file_echo, streams.LANDING_FILE_ECHO_SQL),
     "user_keyed_state_jump": (streams.user_keyed_state_jump, readings.TEMPERATURE_JUMP_ALERT_SQL),
     "message_time_watermark": (messages.message_time_watermark, messages.MESSAGE_TIME_WATERMARK_SQL),
-    "kafka_event_window_min_by": (messages.kafka_event_window_min_by, streams.KAFKA_EVENT_WINDOW_MIN_BY_SQL),
+    "kafka_event_window_min_by": (streams.kafka_event_window_min_by, streams.KAFKA_EVENT_WINDOW_MIN_BY_SQL),
+    "kafka_event_window_min_by_replay": (messages.kafka_event_window_min_by_replay, streams.KAFKA_EVENT_WINDOW_MIN_BY_SQL),
     "user_map_parse": (user.user_map_parse, landing.USER_MAP_PARSE_SQL),
     "user_filter_contains": (user.user_filter_contains, landing.SENSOR_SUBSTRING_FILTER_SQL),
     "user_flat_map_tokens": (user.user_flat_map_tokens, text.USER_FLAT_MAP_TOKENS_SQL),

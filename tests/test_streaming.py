@@ -133,3 +133,54 @@ def test_word_count_stream_across_files(spark, scratch):
     got = sorted(map(tuple, read_batches(spark, f"{scratch}/out", out_schema).select(*out_schema.fieldNames()).collect()))
     exp = sorted(map(tuple, text.running_word_count(text.tokenize(spark.createDataFrame(lines, schema))).collect()))
     assert got == exp
+
+
+def out_of_order_readings(n=240, seed=12):
+    """Made-up readings whose event times jump back and forth (late arrivals)."""
+    rnd = random.Random(seed)
+    rows, clock = [], 1000
+    for i in range(n):
+        clock += rnd.choice([0, 1, 1, 2, 3])
+        ts = clock - (rnd.choice([0, 0, 0, 1, 3, 7, 90]) if rnd.random() < 0.3 else 0)
+        t = float("nan") if rnd.random() < 0.02 else round(rnd.uniform(10, 30), 1)
+        rows.append((i + 1, rnd.choice(["hot", "hot", "b", "c"]), ts, t))
+    return rows
+
+
+@pytest.mark.parametrize("chunks", [1, 4])
+def test_event_window_stream_equals_replay(spark, scratch, chunks):
+    from thermline.operators import watermarks
+    from thermline.streaming import windows as sw
+
+    rows = out_of_order_readings()
+    land_in_chunks(spark, rows, READINGS, f"{scratch}/in", chunks)
+    w = sw.event_window_min_by_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/out", f"{scratch}/state")
+    run_to_end(w, f"{scratch}/ckpt")
+    schema = StructType(
+        [StructField("sensor_id", StringType()), StructField("window_start_ms", LongType()), StructField("window_end_ms", LongType()),
+         StructField("seq", LongType()), StructField("ts", LongType()), StructField("temperature", DoubleType())]
+    )
+    got = sorted(map(tuple, sw.event_window_results(spark, f"{scratch}/out", f"{scratch}/state", schema, ["sensor_id"], 5000, ["seq", "ts", "temperature"]).collect()))
+    exp = sorted(map(tuple, watermarks.event_time_min_by(spark.createDataFrame(rows, READINGS)).collect()))
+    assert got == exp
+    if chunks > 1:
+        emitted = read_batches(spark, f"{scratch}/out", schema).count()
+        assert 0 < emitted <= len(exp)
+
+
+@pytest.mark.parametrize("chunks", [1, 4])
+def test_session_stream_equals_replay(spark, scratch, chunks):
+    from thermline.operators import watermarks
+    from thermline.streaming import windows as sw
+
+    rows = [(s, k, ts if k != "c" else ts * 3, t) for s, k, ts, t in out_of_order_readings(300, 5)]
+    land_in_chunks(spark, rows, READINGS, f"{scratch}/in", chunks)
+    w = sw.session_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/out", f"{scratch}/state", gap_s=4)
+    run_to_end(w, f"{scratch}/ckpt")
+    schema = StructType(
+        [StructField("sensor_id", StringType()), StructField("session_start_ms", LongType()), StructField("session_end_ms", LongType()),
+         StructField("row_count", LongType()), StructField("mean_temperature", DoubleType())]
+    )
+    got = sorted(map(tuple, sw.session_results(spark, f"{scratch}/out", f"{scratch}/state", schema, ["sensor_id"], 4).collect()))
+    exp = sorted(map(tuple, watermarks.watermarked_session_mean(spark.createDataFrame(rows, READINGS), 4, 2000, decimal_scale=1).collect()))
+    assert got == exp

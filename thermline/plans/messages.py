@@ -36,8 +36,9 @@ FROM m
 """
 
 
-def kafka_event_window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coldest reading per sensor and 5 s event-time window from the readings topic, 2 s bound."""
+def kafka_event_window_min_by_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coldest reading per sensor and 5 s event-time window from the readings topic, 2 s bound,
+    computed in one batch pass over the archive (the replay the stream job must equal)."""
     recs = messages.archive_batch(spark, table_path(tables_dir, "sensor_messages"))
     parsed = messages.parsed_messages(recs)
     return watermarks.event_time_min_by(

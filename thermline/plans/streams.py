@@ -386,3 +386,56 @@ def live_processing_window_mean(spark: SparkSession, tables_dir: str, size_s: in
         F.max_by(F.struct("window_end_ms", "row_count", "mean_temperature"), "batch_id").alias("v")
     )
     return latest.select("sensor_id", "window_start_ms", "v.window_end_ms", "v.row_count", "v.mean_temperature")
+
+
+EVENT_WINDOW = StructType(
+    [
+        StructField("sensor_id", StringType()),
+        StructField("window_start_ms", LongType()),
+        StructField("window_end_ms", LongType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("ts", LongType()),
+        StructField("temperature", DoubleType()),
+    ]
+)
+
+
+def kafka_event_window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coldest reading per sensor and 5 s event-time window from the readings topic
+    under a 2 s watermark, emitted as windows close; open windows fire at the end."""
+    from thermline.streaming import windows as stream_windows
+
+    work = new_work_dir(spark, "kafka_event_window_min_by")
+    parsed = messages.parsed_messages(_messages(spark, tables_dir))
+    record = ["partition", "offset", "ts", "temperature"]
+    w = stream_windows.event_window_min_by_writer(
+        parsed, f"{work}/windows", f"{work}/state", 5000, 2000, ["sensor_id"], MESSAGE_ORDER, record
+    )
+    run_to_end(w, f"{work}/_ckpt")
+    return stream_windows.event_window_results(
+        spark, f"{work}/windows", f"{work}/state", EVENT_WINDOW, ["sensor_id"], 5000, record
+    )
+
+
+SESSION = StructType(
+    [
+        StructField("sensor_id", StringType()),
+        StructField("session_start_ms", LongType()),
+        StructField("session_end_ms", LongType()),
+        StructField("row_count", LongType()),
+        StructField("mean_temperature", DoubleType()),
+    ]
+)
+
+
+def stream_session_mean_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-sensor session means on a stream of readings under a 2 s watermark,
+    emitted as sessions close; open sessions are emitted at the end."""
+    from thermline.streaming import windows as stream_windows
+
+    work = new_work_dir(spark, "stream_session_mean_watermark")
+    r = table_stream(spark, tables_dir, "sensor_readings").select("seq", "sensor_id", "ts", "temperature")
+    w = stream_windows.session_writer(r, f"{work}/sessions", f"{work}/state", 60, 2000, ["sensor_id"], ["seq"], 1)
+    run_to_end(w, f"{work}/_ckpt")
+    return stream_windows.session_results(spark, f"{work}/sessions", f"{work}/state", SESSION, ["sensor_id"], 60)
