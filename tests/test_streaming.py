@@ -76,7 +76,8 @@ def test_jump_alert_stream_survives_restart(spark, scratch):
 
     run()
     time.sleep(1.1)
-    spark.createDataFrame(rows[third:], READINGS).coalesce(2).write.mode("append").parquet(f"{scratch}/in")
+    # Files arrive in order, one at a time; the stream's order is their arrival order.
+    land_in_chunks(spark, rows[third:], READINGS, f"{scratch}/in", 2)
     run()  # restart from the checkpoint with new files landed
     got = sorted(map(tuple, read_batches(spark, f"{scratch}/out", out_schema).select(*out_schema.fieldNames()).collect()))
     exp = sorted(map(tuple, rolling.temperature_jump_alert(spark.createDataFrame(rows, READINGS), 10.0).collect()))
