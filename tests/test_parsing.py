@@ -89,3 +89,17 @@ def test_parse_or_error_covers_every_line(lines):
     assert len(out) == len(LINES)
     assert out[14][1] == "empty line" and out[6] == ("Sensor_4", None)
     assert out[8][1] == "bad timestamp" and out[10][1] == "bad temperature"
+
+
+def test_label_selection_matches_labels(spark):
+    from thermline.operators import routing
+
+    df = spark.createDataFrame(
+        [(1, 30.0), (2, 30.1), (3, float("nan")), (4, None), (5, -1.0), (6, float("inf"))], "seq bigint, temperature double"
+    )
+    labelled = routing.threshold_labels(df)
+    for wanted in (["High"], ["Low"], ["High", "Low"], []):
+        via_labels = sorted(r.seq for r in routing.select_by_labels(labelled, wanted).collect())
+        direct = sorted(r.seq for r in routing.select_high_readings(df, wanted).collect())
+        assert via_labels == direct
+    assert sorted(r.seq for r in routing.select_high_readings(df).collect()) == [2, 6]

@@ -50,10 +50,28 @@ def select_by_labels(
     return labelled.where(F.coalesce(F.arrays_overlap(F.col(label_col), wanted_col), F.lit(False)))
 
 
+def label_predicate(wanted, threshold: float = 30.0, col: str = "temperature") -> Column:
+    """The threshold rule's labels as a predicate on the temperature itself.
+
+    Equivalent to labelling and selecting, but a plain comparison that the
+    Parquet reader can use to skip data (``temperature > threshold``).
+    """
+    t = F.col(col)
+    high = (t > F.lit(threshold)) & ~F.isnan(t)
+    low = t.isNull() | ~(t > F.lit(threshold)) | F.isnan(t)
+    wanted = set(wanted)
+    if wanted >= {HIGH, LOW}:
+        return F.lit(True)
+    if HIGH in wanted:
+        return high
+    if LOW in wanted:
+        return low
+    return F.lit(False)
+
+
 def select_high_readings(readings: DataFrame, wanted=(HIGH,), threshold: float = 30.0) -> DataFrame:
-    """Readings labelled with any of ``wanted``; the output keeps the input columns."""
-    cols = readings.columns
-    return select_by_labels(threshold_labels(readings, threshold, "_labels"), wanted, "_labels").select(*cols)
+    """Readings whose threshold label is any of ``wanted``; the input columns unchanged."""
+    return readings.where(label_predicate(wanted, threshold))
 
 
 def split_connect(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
@@ -62,11 +80,10 @@ def split_connect(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
     High rows keep their temperature with a warning status; low rows carry a
     null temperature and a normal status. Each input row appears once.
     """
-    labelled = threshold_labels(readings, threshold, "_labels")
-    high = select_by_labels(labelled, [HIGH], "_labels").select(
+    high = readings.where(label_predicate([HIGH], threshold)).select(
         "seq", "sensor_id", "temperature", F.lit(WARNING_STATUS).alias("status")
     )
-    low = select_by_labels(labelled, [LOW], "_labels").select(
+    low = readings.where(label_predicate([LOW], threshold)).select(
         "seq", "sensor_id", F.lit(NORMAL_STATUS).alias("status")
     )
     return high.unionByName(low, allowMissingColumns=True).select(
