@@ -23,6 +23,9 @@ PAIRS = {
     "assign_event_time": (readings.assign_event_time, readings.ASSIGN_EVENT_TIME_SQL),
     "keyed_running_count": (readings.keyed_running_count, readings.KEYED_RUNNING_COUNT_SQL),
     "global_running_count": (readings.global_running_count, readings.GLOBAL_RUNNING_COUNT_SQL),
+    "global_running_count_stream": (streams.global_running_count_stream, readings.GLOBAL_RUNNING_COUNT_SQL),
+    "keyed_running_count_stream": (streams.keyed_running_count_stream, readings.KEYED_RUNNING_COUNT_SQL),
+    "temperature_jump_alert_stream": (streams.temperature_jump_alert_stream, readings.TEMPERATURE_JUMP_ALERT_SQL),
     "rolling_max_temperature": (readings.rolling_max_temperature, readings.ROLLING_MAX_TEMPERATURE_SQL),
     "rolling_max_by_temperature": (readings.rolling_max_by_temperature, readings.ROLLING_MAX_BY_TEMPERATURE_SQL),
     "rolling_min_by_temperature": (readings.rolling_min_by_temperature, readings.ROLLING_MIN_BY_TEMPERATURE_SQL),

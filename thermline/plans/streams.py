@@ -439,3 +439,35 @@ def stream_session_mean_watermark(spark: SparkSession, tables_dir: str) -> DataF
     w = stream_windows.session_writer(r, f"{work}/sessions", f"{work}/state", 60, 2000, ["sensor_id"], ["seq"], 1)
     run_to_end(w, f"{work}/_ckpt")
     return stream_windows.session_results(spark, f"{work}/sessions", f"{work}/state", SESSION, ["sensor_id"], 60)
+
+
+def temperature_jump_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jump alerts over the readings table replayed as a stream; the last temperature
+    per sensor is carried in checkpointed state, so a restart continues exactly."""
+    work = new_work_dir(spark, "temperature_jump_alert")
+    r = table_stream(spark, tables_dir, "sensor_readings").select("seq", "sensor_id", "temperature")
+    w = jobs.jump_alert_writer(r, f"{work}/alerts", f"{work}/state", ["sensor_id"], ["seq"], ["seq", "sensor_id"], 10.0)
+    run_to_end(w, f"{work}/_ckpt")
+    return read_batches(spark, f"{work}/alerts", ALERT).select(*ALERT.fieldNames())
+
+
+KEYED_COUNT = StructType(
+    [StructField("seq", LongType()), StructField("sensor_id", StringType()), StructField("count", LongType())]
+)
+GLOBAL_COUNT = StructType([StructField("seq", LongType()), StructField("count", LongType())])
+
+
+def keyed_running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count per sensor over the readings replayed as a stream, counts carried in state."""
+    work = new_work_dir(spark, "keyed_running_count")
+    r = table_stream(spark, tables_dir, "sensor_readings").select("seq", "sensor_id")
+    run_to_end(jobs.running_count_writer(r, f"{work}/out", f"{work}/state", ["sensor_id"], ["seq"]), f"{work}/_ckpt")
+    return read_batches(spark, f"{work}/out", KEYED_COUNT).select(*KEYED_COUNT.fieldNames())
+
+
+def global_running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of all readings replayed as a stream, the total carried in state."""
+    work = new_work_dir(spark, "global_running_count")
+    r = table_stream(spark, tables_dir, "sensor_readings").select("seq")
+    run_to_end(jobs.running_count_writer(r, f"{work}/out", f"{work}/state", [], ["seq"]), f"{work}/_ckpt")
+    return read_batches(spark, f"{work}/out", GLOBAL_COUNT).select(*GLOBAL_COUNT.fieldNames())
