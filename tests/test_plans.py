@@ -76,6 +76,8 @@ PAIRS = {
     "labelled_text_sink": (user.labelled_text_sink, streams.LABELLED_TEXT_SINK_SQL),
     "repartition_by_sensor": (user.repartition_by_sensor, readings.READINGS_SQL),
     "repartition_to_n_files": (user.repartition_to_n_files, readings.READINGS_SQL),
+    "redelivered_readings": (readings.redelivered_readings, readings.REDELIVERED_READINGS_SQL),
+    "sensor_hourly_summary": (readings.sensor_hourly_summary, readings.SENSOR_HOURLY_SUMMARY_SQL),
 }
 
 

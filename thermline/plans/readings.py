@@ -208,3 +208,50 @@ FROM sensor_readings WHERE {_USABLE}
 
 
 READINGS_SQL = "SELECT seq, sensor_id, ts, temperature, arrival_time FROM sensor_readings"
+
+
+def redelivered_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that repeat an earlier one (same sensor, time and temperature), with the
+    earliest copy's seq and the arrival delay."""
+    from thermline.operators import quality
+
+    return quality.redelivered(sensor_readings(spark, tables_dir))
+
+
+REDELIVERED_READINGS_SQL = """
+WITH f AS (
+  SELECT seq, sensor_id, ts, temperature, arrival_time,
+         min(seq) OVER (PARTITION BY sensor_id, ts, temperature) AS first_seq,
+         arg_min(arrival_time, seq) OVER (PARTITION BY sensor_id, ts, temperature) AS first_arrival
+  FROM sensor_readings
+)
+SELECT seq, sensor_id, ts, temperature, arrival_time, first_seq,
+       (epoch_us(arrival_time) - epoch_us(first_arrival)) // 1000 AS delay_ms
+FROM f WHERE seq <> first_seq
+"""
+
+
+def sensor_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and event-time hour: reading, valid, fault and missing counts and
+    min, max and exact mean of valid temperatures."""
+    from thermline.operators import quality
+
+    return quality.hourly_summary(sensor_readings(spark, tables_dir, ["sensor_id", "ts", "temperature"]))
+
+
+SENSOR_HOURLY_SUMMARY_SQL = """
+WITH r AS (
+  SELECT sensor_id, (ts // 3600) * 3600 * 1000 AS hour_start_ms, temperature,
+         temperature IS NULL OR isnan(temperature) AS missing,
+         temperature IN (-127.0, 85.0) AS fault
+  FROM sensor_readings
+), v AS (
+  SELECT *, CASE WHEN NOT missing AND NOT coalesce(fault, false) THEN temperature END AS vt FROM r
+)
+SELECT sensor_id, hour_start_ms, count(*) AS readings, count(vt) AS valid,
+       sum(CASE WHEN coalesce(fault, false) AND NOT missing THEN 1 ELSE 0 END) AS faults,
+       sum(CASE WHEN missing THEN 1 ELSE 0 END) AS missing,
+       min(vt) AS min_temperature, max(vt) AS max_temperature,
+       CAST(sum(CAST(vt AS DECIMAL(18,1))) AS DOUBLE) / count(vt) AS mean_temperature
+FROM v GROUP BY sensor_id, hour_start_ms
+"""
