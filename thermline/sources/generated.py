@@ -48,13 +48,15 @@ def round_clock(spark: SparkSession, live: bool = True, rounds: int = 5, start_m
     """
     if live:
         return spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    return (
+    clock = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", rounds)
         .option("startTimestamp", start_ms)
         .option("advanceMillisPerBatch", rounds * 1000)
         .load()
     )
+    # The source stamps a whole batch with one time; rounds are one second apart.
+    return clock.withColumn("timestamp", F.timestamp_millis(F.lit(start_ms) + F.col("value") * 1000))
 
 
 READING = StructType(
@@ -91,7 +93,8 @@ def walk_writer(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ticks = [(r["value"], int(r["timestamp"].timestamp() * 1000)) for r in batch.select("value", "timestamp").collect()]
+        # The clock ticks of one micro-batch: a handful of (round, epoch ms) pairs.
+        ticks = [(r["value"], r["ms"]) for r in batch.select("value", F.unix_millis("timestamp").alias("ms")).collect()]
         if not ticks:
             return
         prev = state.before(spark, batch_id)
