@@ -7,7 +7,6 @@ import random
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 
 from thermline.functions import (
     is_java_double,

@@ -8,7 +8,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from thermline.operators import rolling
 

@@ -7,7 +7,6 @@ import random
 import time
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from thermline.operators import parsing, rolling, text

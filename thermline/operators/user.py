@@ -27,7 +27,6 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     FloatType,
-    StringType,
     StructField,
     StructType,
 )

@@ -4,7 +4,6 @@ aggregates, running counts and the temperature-jump alert."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermline.operators import rolling, routing
 from thermline.sources.tables import events_as_readings, sensor_readings
