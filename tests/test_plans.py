@@ -50,6 +50,7 @@ PAIRS = {
     "event_time_min_by_window": (windows.event_time_min_by_window, windows.EVENT_TIME_MIN_BY_WINDOW_SQL),
     "allowed_lateness_refire": (windows.allowed_lateness_refire, windows.ALLOWED_LATENESS_REFIRE_SQL),
     "late_window_mean_side_output": (windows.late_window_mean_side_output, windows.LATE_WINDOW_MEAN_SIDE_OUTPUT_SQL),
+    "late_window_mean_side_output_stream": (streams.late_window_mean_side_output, windows.LATE_WINDOW_MEAN_SIDE_OUTPUT_SQL),
     "stream_session_mean_watermark": (streams.stream_session_mean_watermark, windows.STREAM_SESSION_MEAN_WATERMARK_SQL),
     "stream_session_mean_watermark_batch": (windows.stream_session_mean_watermark_batch, windows.STREAM_SESSION_MEAN_WATERMARK_SQL),
     "landing_readings_ingest": (streams.landing_readings_ingest, landing.LANDING_READINGS_SQL),

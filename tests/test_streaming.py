@@ -7,7 +7,7 @@ import random
 import time
 
 import pytest
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from thermline.operators import parsing, rolling, text
 from thermline.streaming import jobs
@@ -184,3 +184,25 @@ def test_session_stream_equals_replay(spark, scratch, chunks):
     got = sorted(map(tuple, sw.session_results(spark, f"{scratch}/out", f"{scratch}/state", schema, ["sensor_id"], 4).collect()))
     exp = sorted(map(tuple, watermarks.watermarked_session_mean(spark.createDataFrame(rows, READINGS), 4, 2000, decimal_scale=1).collect()))
     assert got == exp
+
+
+@pytest.mark.parametrize("chunks", [1, 4])
+def test_refiring_window_stream_equals_replay(spark, scratch, chunks):
+    from thermline.operators import watermarks
+    from thermline.streaming import windows as sw
+
+    rows = out_of_order_readings(300, 21)
+    land_in_chunks(spark, rows, READINGS, f"{scratch}/in", chunks)
+    w = sw.refiring_window_writer(
+        stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/out", f"{scratch}/side", f"{scratch}/state", 2000, 2000, 6000
+    )
+    run_to_end(w, f"{scratch}/ckpt")
+    schema = StructType(
+        [StructField("sensor_id", StringType()), StructField("window_start_ms", LongType()), StructField("window_end_ms", LongType()),
+         StructField("firing", IntegerType()), StructField("row_count", LongType()), StructField("mean_temperature", DoubleType())]
+    )
+    got = sorted(map(tuple, sw.refiring_results(spark, f"{scratch}/out", f"{scratch}/state", schema, ["sensor_id"], 2000).collect()))
+    firings, too_late = watermarks.refiring_window_means(spark.createDataFrame(rows, READINGS), 2000, 2000, 6000, decimal_scale=1)
+    assert got == sorted(map(tuple, firings.collect()))
+    side = sorted(r.seq for r in read_batches(spark, f"{scratch}/side", READINGS).collect())
+    assert side == sorted(r.seq for r in too_late.collect()) and side

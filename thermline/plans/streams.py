@@ -471,3 +471,30 @@ def global_running_count_stream(spark: SparkSession, tables_dir: str) -> DataFra
     r = table_stream(spark, tables_dir, "sensor_readings").select("seq")
     run_to_end(jobs.running_count_writer(r, f"{work}/out", f"{work}/state", [], ["seq"]), f"{work}/_ckpt")
     return read_batches(spark, f"{work}/out", GLOBAL_COUNT).select(*GLOBAL_COUNT.fieldNames())
+
+
+FIRING = StructType(
+    [
+        StructField("sensor_id", StringType()),
+        StructField("window_start_ms", LongType()),
+        StructField("window_end_ms", LongType()),
+        StructField("firing", IntegerType()),
+        StructField("row_count", LongType()),
+        StructField("mean_temperature", DoubleType()),
+    ]
+)
+
+
+def late_window_mean_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-second event-time window means on the readings stream under a 2 s watermark,
+    re-fired for readings up to one minute late; later readings go unchanged to a
+    side output next to the firings."""
+    from thermline.streaming import windows as stream_windows
+
+    work = new_work_dir(spark, "late_window_mean_side_output")
+    r = table_stream(spark, tables_dir, "sensor_readings")
+    w = stream_windows.refiring_window_writer(
+        r, f"{work}/firings", f"{work}/too_late", f"{work}/state", 2000, 2000, 60000, ["sensor_id"], ["seq"], 1
+    )
+    run_to_end(w, f"{work}/_ckpt")
+    return stream_windows.refiring_results(spark, f"{work}/firings", f"{work}/state", FIRING, ["sensor_id"], 2000)

@@ -239,3 +239,156 @@ def session_results(spark: SparkSession, out_dir: str, state_dir: str, schema: S
         return emitted
     rest = spark.read.parquet(f"{state_dir}/open/batch={ids[-1]}")
     return emitted.unionByName(_session_rows(rest, list(keys), gap_s))
+
+
+def refiring_window_writer(
+    readings: DataFrame,
+    out_dir: str,
+    side_dir: str,
+    state_dir: str,
+    size_ms: int = 5000,
+    bound_ms: int = 2000,
+    lateness_ms: int = 60000,
+    keys=("sensor_id",),
+    order=("seq",),
+    decimal_scale: int = 1,
+) -> DataStreamWriter:
+    """Window means that fire on time and again for each allowed late reading.
+
+    Per key and event-time window (``ts`` seconds): firing 1 covers the on-time
+    readings and is emitted once the watermark passes the window; every late
+    reading (window already passed, but by less than ``lateness_ms``) emits a
+    firing at once, covering all kept readings of the window up to it.
+    Readings later than that go, unchanged, to ``side_dir``. A window's state
+    is kept until the watermark passes its end plus the lateness.
+    """
+    keys, order = list(keys), list(order)
+    cols = readings.columns
+    sum_type = DecimalType(38, decimal_scale)
+    key_fields = [readings.schema[k] for k in keys]
+    win_schema = StructType(
+        [
+            *key_fields,
+            StructField("window_start_ms", LongType()),
+            StructField("n", LongType()),
+            StructField("s", sum_type),
+            StructField("on_n", LongType()),
+            StructField("on_s", sum_type),
+            StructField("late_count", LongType()),
+            StructField("on_fired", LongType()),
+        ]
+    )
+    maxes = VersionedState(f"{state_dir}/max", MAX_SCHEMA)
+    wins = VersionedState(f"{state_dir}/windows", win_schema)
+    last_ms = F.col("window_start_ms") + F.lit(size_ms - 1)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        u = usable(batch).persist()
+        try:
+            cmax = maxes.before(spark, batch_id)
+            t_ms = F.col("ts") * 1000
+            wm = _with_watermark(u, cmax, t_ms, order, bound_ms).withColumn("window_start_ms", window_start_ms(t_ms, size_ms))
+            status = (
+                F.when(F.col("_wm").isNull(), F.lit(0))
+                .when(last_ms + F.lit(lateness_ms) <= F.col("_wm"), F.lit(2))
+                .when(last_ms <= F.col("_wm"), F.lit(1))
+                .otherwise(F.lit(0))
+            )
+            c = wm.withColumn("_status", status).persist()
+            write_batch(c.where(F.col("_status") == 2).select(*cols), side_dir, batch_id)
+            kept = c.where(F.col("_status") < 2).withColumn("_v", F.col("temperature").cast(sum_type))
+            prev = wins.before(spark, batch_id)
+            win = [*keys, "window_start_ms"]
+            w_all = Window.partitionBy(*win)
+            w_run = Window.partitionBy(*win).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+            on = F.col("_status") == 0
+            late = F.col("_status") == 1
+            ranked = (
+                kept.withColumn("_b_on", F.max(on.cast("long")).over(w_all))
+                .withColumn("_late_run", F.sum(late.cast("long")).over(w_run))
+                .withColumn("_n_run", F.count(F.lit(1)).over(w_run))
+                .withColumn("_s_run", F.sum("_v").over(w_run))
+            )
+            p = prev.select(*[F.col(k).alias(f"_p_{k}") for k in win], *[F.col(x).alias(f"_p_{x}") for x in win_schema.fieldNames()[len(win):]])
+            joined = ranked.join(p, on=[ranked[k].eqNullSafe(p[f"_p_{k}"]) for k in win], how="left")
+            n0, s0 = F.coalesce(F.col("_p_n"), F.lit(0)), F.coalesce(F.col("_p_s"), F.lit(0).cast(sum_type))
+            has_on = ((F.coalesce(F.col("_p_on_n"), F.lit(0)) > 0) | (F.col("_b_on") > 0)).cast("int")
+            late_fire = joined.where(late).select(
+                *keys,
+                "window_start_ms",
+                (has_on + F.coalesce(F.col("_p_late_count"), F.lit(0)) + F.col("_late_run")).cast("int").alias("firing"),
+                (n0 + F.col("_n_run")).alias("row_count"),
+                ((s0 + F.col("_s_run")).cast(sum_type).cast("double") / (n0 + F.col("_n_run"))).alias("mean_temperature"),
+            )
+            batch_win = kept.groupBy(*win).agg(
+                F.count(F.lit(1)).alias("n"),
+                F.sum("_v").cast(sum_type).alias("s"),
+                F.sum(on.cast("long")).alias("on_n"),
+                F.sum(F.when(on, F.col("_v"))).cast(sum_type).alias("on_s"),
+                F.sum(late.cast("long")).alias("late_count"),
+                F.lit(0).cast("long").alias("on_fired"),
+            )
+            merged = prev.unionByName(batch_win).groupBy(*win).agg(
+                F.sum("n").alias("n"),
+                F.sum("s").cast(sum_type).alias("s"),
+                F.sum("on_n").alias("on_n"),
+                F.coalesce(F.sum("on_s"), F.lit(0).cast(sum_type)).cast(sum_type).alias("on_s"),
+                F.sum("late_count").alias("late_count"),
+                F.max("on_fired").alias("on_fired"),
+            )
+            new_max = _new_max(u, cmax, t_ms).persist()
+            wm_now = new_max.select((F.col("_max_ms") - F.lit(bound_ms)).alias("_wm_now")).withColumn("_one", F.lit(1))
+            flagged = (
+                merged.withColumn("_one", F.lit(1)).join(F.broadcast(wm_now), "_one").drop("_one")
+                .withColumn("_due", (F.col("on_n") > 0) & (F.col("on_fired") == 0) & F.coalesce(last_ms <= F.col("_wm_now"), F.lit(False)))
+                .persist()
+            )
+            on_fire = flagged.where("_due").select(
+                *keys,
+                "window_start_ms",
+                F.lit(1).alias("firing"),
+                F.col("on_n").alias("row_count"),
+                (F.col("on_s").cast("double") / F.col("on_n")).alias("mean_temperature"),
+            )
+            write_batch(_firing_rows(late_fire.unionByName(on_fire), keys, size_ms), out_dir, batch_id)
+            done = F.coalesce(last_ms + F.lit(lateness_ms) <= F.col("_wm_now"), F.lit(False))
+            keep_state = flagged.withColumn("on_fired", F.when(F.col("_due"), F.lit(1).cast("long")).otherwise(F.col("on_fired")))
+            keep_state = keep_state.where(~(done & ((F.col("on_fired") == 1) | (F.col("on_n") == 0))))
+            wins.write(keep_state.select(*win_schema.fieldNames()), batch_id)
+            maxes.write(new_max, batch_id)
+            flagged.unpersist()
+            new_max.unpersist()
+            c.unpersist()
+        finally:
+            u.unpersist()
+
+    return readings.writeStream.foreachBatch(skip_empty(run))
+
+
+def _firing_rows(df: DataFrame, keys: list[str], size_ms: int) -> DataFrame:
+    return df.select(
+        *keys,
+        "window_start_ms",
+        (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+        F.col("firing").cast("int"),
+        "row_count",
+        "mean_temperature",
+    )
+
+
+def refiring_results(spark: SparkSession, out_dir: str, state_dir: str, schema: StructType, keys, size_ms: int) -> DataFrame:
+    """Emitted firings plus, for a bounded input that has ended, the on-time firings still pending."""
+    emitted = read_batches(spark, out_dir, schema).select(*schema.fieldNames())
+    ids = batch_ids(spark, f"{state_dir}/windows")
+    if not ids:
+        return emitted
+    rest = spark.read.parquet(f"{state_dir}/windows/batch={ids[-1]}").where((F.col("on_n") > 0) & (F.col("on_fired") == 0))
+    pending = rest.select(
+        *keys,
+        "window_start_ms",
+        F.lit(1).alias("firing"),
+        F.col("on_n").alias("row_count"),
+        (F.col("on_s").cast("double") / F.col("on_n")).alias("mean_temperature"),
+    )
+    return emitted.unionByName(_firing_rows(pending, list(keys), size_ms))
