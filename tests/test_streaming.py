@@ -206,3 +206,24 @@ def test_refiring_window_stream_equals_replay(spark, scratch, chunks):
     assert got == sorted(map(tuple, firings.collect()))
     side = sorted(r.seq for r in read_batches(spark, f"{scratch}/side", READINGS).collect())
     assert side == sorted(r.seq for r in too_late.collect()) and side
+
+
+@pytest.mark.parametrize("chunks", [1, 5])
+def test_count_windows_stream_equal_batch(spark, scratch, chunks):
+    from thermline.operators import windows
+    from thermline.streaming import windows as sw
+
+    rows = made_up_readings(260, 17)
+    land_in_chunks(spark, rows, READINGS, f"{scratch}/in", chunks)
+    run_to_end(sw.count_window_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/slide", f"{scratch}/s1", 10, 2), f"{scratch}/c1")
+    run_to_end(
+        sw.count_window_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/tumble", f"{scratch}/s2", 10, tumbling=True),
+        f"{scratch}/c2",
+    )
+    df = spark.createDataFrame(rows, READINGS)
+    slide_schema = windows.count_window_mean(df, 10, 2, decimal_scale=1).schema
+    got = sorted(map(tuple, read_batches(spark, f"{scratch}/slide", slide_schema).select(*slide_schema.fieldNames()).collect()))
+    assert got == sorted(map(tuple, windows.count_window_mean(df, 10, 2, decimal_scale=1).collect()))
+    tumble_schema = windows.count_window_tumbling_mean(df, 10, decimal_scale=1).schema
+    got = sorted(map(tuple, read_batches(spark, f"{scratch}/tumble", tumble_schema).select(*tumble_schema.fieldNames()).collect()))
+    assert got == sorted(map(tuple, windows.count_window_tumbling_mean(df, 10, decimal_scale=1).collect()))

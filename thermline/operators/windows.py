@@ -165,15 +165,35 @@ def count_window_mean(
     sliding frame is complete without a task ever holding a whole key.
     """
     keys = list(keys)
-    numbered = keyed_running_count(usable(readings), keys, order, "_k", rows_per_bucket)
+    numbered = keyed_running_count(usable(readings), keys, order, "_k", rows_per_bucket).withColumn("_ctx", F.lit(False))
+    return sliding_count_means(numbered, size, slide, keys, order, decimal_scale, rows_per_bucket)
+
+
+def sliding_count_means(
+    numbered: DataFrame,
+    size: int,
+    slide: int,
+    keys: list[str],
+    order: list[str],
+    decimal_scale: int | None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Count-window means over rows numbered per key (``_k``, from 1).
+
+    Rows flagged ``_ctx`` only serve as earlier readings of a window (for
+    example those carried over from a previous micro-batch) and are not
+    emitted themselves.
+    """
     chunk = max(rows_per_bucket, size)
     c = F.floor((F.col("_k") - 1) / F.lit(chunk))
     in_tail = ((F.col("_k") - 1) % F.lit(chunk)) >= F.lit(chunk - (size - 1))
     # One pass: every row stays in its chunk; the last size - 1 rows of a
     # chunk are also emitted, as context, into the next one.
     copies = F.when(in_tail & F.lit(size > 1), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    allrows = numbered.withColumn("_copy", F.explode(copies)).withColumn("_chunk", c + F.col("_copy")).withColumn(
-        "_ctx", F.col("_copy") == 1
+    allrows = (
+        numbered.withColumn("_copy", F.explode(copies))
+        .withColumn("_chunk", c + F.col("_copy"))
+        .withColumn("_ctx", F.col("_ctx") | (F.col("_copy") == 1))
     )
     w = Window.partitionBy(*keys, "_chunk").orderBy("_k").rowsBetween(-(size - 1), 0)
     if decimal_scale is None:

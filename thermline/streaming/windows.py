@@ -392,3 +392,70 @@ def refiring_results(spark: SparkSession, out_dir: str, state_dir: str, schema:
         (F.col("on_s").cast("double") / F.col("on_n")).alias("mean_temperature"),
     )
     return emitted.unionByName(_firing_rows(pending, list(keys), size_ms))
+
+
+def count_window_writer(
+    readings: DataFrame,
+    out_dir: str,
+    state_dir: str,
+    size: int = 10,
+    slide: int = 2,
+    keys=("sensor_id",),
+    order=("seq",),
+    decimal_scale: int = 1,
+    tumbling: bool = False,
+) -> DataStreamWriter:
+    """Count windows per key on a stream (null and NaN temperatures ignored).
+
+    Sliding (``tumbling=False``): on every ``slide``-th reading of a key, the
+    mean of its last ``size`` readings. Tumbling: the mean of each full block of
+    ``size`` consecutive readings. The state per key is its reading count and
+    its last ``size - 1`` readings, carried as context into the next batch.
+    """
+    from thermline.operators.rolling import keyed_running_count
+    from thermline.operators.windows import mean_of, sliding_count_means
+
+    keys, order = list(keys), list(order)
+    fields = {f.name: f for f in readings.schema.fields}
+    state_schema = StructType(
+        [*[fields[k] for k in keys], StructField("_k", LongType()), *[fields[o] for o in order], fields["temperature"]]
+    )
+    state = VersionedState(state_dir, state_schema)
+    keep = max(size - 1, 1)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = state.before(spark, batch_id)
+        base = prev.groupBy(*keys).agg(F.max("_k").alias("_base"))
+        local = keyed_running_count(usable(batch), keys, order, "_lk")
+        numbered = (
+            local.join(base, on=keys, how="left")
+            .withColumn("_k", F.coalesce(F.col("_base"), F.lit(0)) + F.col("_lk"))
+            .select(*state_schema.fieldNames())
+            .withColumn("_ctx", F.lit(False))
+        )
+        allrows = numbered.unionByName(prev.withColumn("_ctx", F.lit(True))).persist()
+        try:
+            if tumbling:
+                blocks = allrows.withColumn("block_no", F.floor((F.col("_k") - 1) / F.lit(size)).cast("long") + 1)
+                out = (
+                    blocks.groupBy(*keys, "block_no")
+                    .agg(
+                        F.min(order[0]).alias("first_seq"),
+                        F.max(order[0]).alias("last_seq"),
+                        F.count(F.lit(1)).alias("_n"),
+                        mean_of("temperature", decimal_scale).alias("mean_temperature"),
+                    )
+                    .where(F.col("_n") == F.lit(size))
+                    .select(*keys, "block_no", "first_seq", "last_seq", "mean_temperature")
+                )
+            else:
+                out = sliding_count_means(allrows, size, slide, keys, order, decimal_scale)
+            write_batch(out, out_dir, batch_id)
+            w = Window.partitionBy(*keys).orderBy(F.col("_k").desc())
+            tail = allrows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep)
+            state.write(tail.select(*state_schema.fieldNames()), batch_id)
+        finally:
+            allrows.unpersist()
+
+    return readings.writeStream.foreachBatch(skip_empty(run))
