@@ -155,3 +155,17 @@ def test_single_bucket_plan_has_one_window_and_pruned_scan(spark, data_dir):
     plan = rolling.temperature_jump_alert(r)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
     assert "ts:" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [6, 1_000_000])
+def test_distinct_rows_inside_the_scan(spark, rows_per_bucket):
+    rows = random_readings(300, seed=4)
+    # Made-up copies: every fifth reading delivered again as an identical row.
+    doubled = rows + rows[::5]
+    df = spark.createDataFrame(doubled, "seq bigint, sensor_id string, ts bigint, temperature double")
+    got = sorted(
+        (r.seq, r.previous_temperature, r.temperature)
+        for r in rolling.temperature_jump_alert(df, 10.0, rows_per_bucket=rows_per_bucket, distinct_rows=True).collect()
+    )
+    once = spark.createDataFrame(rows, "seq bigint, sensor_id string, ts bigint, temperature double")
+    assert got == sorted((r.seq, r.previous_temperature, r.temperature) for r in rolling.temperature_jump_alert(once, 10.0).collect())

@@ -49,6 +49,7 @@ def ordered_scan(
     summary: dict[str, Column],
     carry: dict[str, Column],
     rows_per_bucket: int,
+    distinct_rows: bool = False,
 ) -> tuple[DataFrame, bool]:
     """Bucket ``df`` by ``order[0]`` and attach state carried from earlier buckets.
 
@@ -57,14 +58,22 @@ def ordered_scan(
     ``carry`` columns (null where nothing came before) and ``_bucket``, and
     whether there was more than one bucket. With one bucket the carry columns
     are null literals and no summary is computed.
+
+    With ``distinct_rows`` rows identical in every column count once. Copies
+    share their key and bucket, so they are removed after the (key, bucket)
+    shuffle the scan needs anyway, without an exchange of their own.
     """
     b, k = bucketize(df, order[0], B, rows_per_bucket)
     if k == 1:
         out = b
+        if distinct_rows:
+            out = (out.repartition(*[F.col(c) for c in keys]) if keys else out).dropDuplicates()
         for name in carry:
             out = out.withColumn(name, F.lit(None))
         return out, False
     b = cluster_by_bucket(b, keys, B)
+    if distinct_rows:
+        b = b.dropDuplicates()
     s = b.groupBy(*keys, B).agg(*[expr.alias(name) for name, expr in summary.items()])
     c = carried(s, keys, B, carry)
     return join_carried(b, c, keys, B, broadcast_ok=not keys), True
@@ -198,8 +207,12 @@ def previous_value(
     value_col: str = "temperature",
     out_col: str = "previous_temperature",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    distinct_rows: bool = False,
 ) -> DataFrame:
-    """Add ``out_col``: ``value_col`` of the key's previous row (null for its first)."""
+    """Add ``out_col``: ``value_col`` of the key's previous row (null for its first).
+
+    With ``distinct_rows`` identical rows count once (see :func:`ordered_scan`).
+    """
     keys, order = list(keys), list(order)
     vtype = readings.schema[value_col].dataType
     j, _ = ordered_scan(
@@ -209,6 +222,7 @@ def previous_value(
         {"_last": F.max_by(value_col, order_key(order)), "_lo": F.max(order_key(order))},
         {"_carry": F.max_by("_last", "_lo")},
         rows_per_bucket,
+        distinct_rows,
     )
     prev = F.coalesce(F.lag(value_col).over(_local(keys, order)), F.col("_carry").cast(vtype))
     return j.select(*readings.columns, prev.alias(out_col))
@@ -227,6 +241,7 @@ def temperature_jump_alert(
     order=("seq",),
     out_cols=("seq", "sensor_id"),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Alert rows ``out_cols + (previous_temperature, temperature)``.
 
@@ -235,7 +250,7 @@ def temperature_jump_alert(
     entirely; NaN never alerts but becomes the next previous value.
     """
     r = readings.where(F.col("temperature").isNotNull())
-    prev = previous_value(r, keys, order, "temperature", "previous_temperature", rows_per_bucket)
+    prev = previous_value(r, keys, order, "temperature", "previous_temperature", rows_per_bucket, distinct_rows)
     return prev.where(jump_exceeds(F.col("previous_temperature"), F.col("temperature"), threshold)).select(
         *out_cols, "previous_temperature", "temperature"
     )

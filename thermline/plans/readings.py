@@ -33,13 +33,15 @@ WHERE previous_temperature IS NOT NULL
 
 def events_temperature_jump_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The jump alert over the shared ``events`` table read as readings."""
-    ev = events_as_readings(spark, tables_dir)
+    # Copies are removed inside the scan's own (sensor, bucket) shuffle.
+    ev = events_as_readings(spark, tables_dir, distinct=False)
     return rolling.temperature_jump_alert(
         ev,
         JUMP_THRESHOLD,
         keys=("sensor_id",),
         order=("event_id", "event_ts", "user_id", "temperature"),
         out_cols=("event_id", "sensor_id"),
+        distinct_rows=True,
     )
 
 

@@ -47,16 +47,21 @@ def sensor_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_temp", ["id", "temp"])
 
 
-def events_as_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def events_as_readings(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
     """The shared ``events`` table viewed as sensor readings.
 
-    ``sensor_id`` is ``Sensor_<user_id>``, ``temperature`` is ``value``.
-    Rows identical in every column count once. The order columns are
-    ``(event_id, ts, user_id, value)``.
+    ``sensor_id`` is ``Sensor_<user_id>``, ``temperature`` is ``value``. The
+    order columns are ``(event_id, ts, user_id, value)``. With ``distinct``
+    rows identical in every event column count once; pass ``False`` when a
+    later step removes the copies itself (keeping every event column).
     """
-    ev = read_table(spark, tables_dir, "events").dropDuplicates()
+    ev = read_table(spark, tables_dir, "events")
+    if distinct:
+        ev = ev.dropDuplicates()
     return ev.select(
         "event_id",
+        "event_type",
+        "props",
         F.col("ts").alias("event_ts"),
         "user_id",
         F.col("value").alias("temperature"),
