@@ -7,6 +7,7 @@ import random
 import time
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from thermline.operators import parsing, rolling, text
@@ -227,3 +228,21 @@ def test_count_windows_stream_equal_batch(spark, scratch, chunks):
     tumble_schema = windows.count_window_tumbling_mean(df, 10, decimal_scale=1).schema
     got = sorted(map(tuple, read_batches(spark, f"{scratch}/tumble", tumble_schema).select(*tumble_schema.fieldNames()).collect()))
     assert got == sorted(map(tuple, windows.count_window_tumbling_mean(df, 10, decimal_scale=1).collect()))
+
+
+@pytest.mark.parametrize("chunks", [1, 3])
+def test_window_aggregate_stream_equals_batch(spark, scratch, chunks):
+    from thermline.operators import user
+
+    rows = made_up_readings(240, 31)
+    land_in_chunks(spark, rows, READINGS, f"{scratch}/in", chunks)
+    stream = stream_of(spark, f"{scratch}/in", READINGS).withColumn(
+        "window", F.window(F.timestamp_seconds("ts"), "15 seconds")
+    )
+    w = jobs.window_aggregate_writer(stream, user.MeanAggregate(), "temperature", f"{scratch}/out", f"{scratch}/state")
+    run_to_end(w, f"{scratch}/ckpt")
+    key_cols = ["sensor_id", "window_start", "window_end"]
+    batch_df = spark.createDataFrame(rows, READINGS).withColumn("window", F.window(F.timestamp_seconds("ts"), "15 seconds"))
+    exp = user.window_aggregate(batch_df, user.MeanAggregate(), "temperature")
+    got = jobs.latest_window_results(spark, f"{scratch}/out", exp.schema, key_cols)
+    assert sorted(map(tuple, got.select(*exp.columns).collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)

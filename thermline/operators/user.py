@@ -345,22 +345,11 @@ def grouped_runs(
     return placed.mapInPandas(run, schema)
 
 
-def window_aggregate(
-    df: DataFrame,
-    agg: Any,
-    value_col: str,
-    keys=("sensor_id",),
-    window_col: str = "window",
-    result_type: str = "double",
+def partial_accumulators(
+    df: DataFrame, agg: Any, value_col: str, keys=("sensor_id",), window_col: str = "window"
 ) -> DataFrame:
-    """Apply a mergeable aggregate per (keys, window).
-
-    Partial accumulators are built per input partition and (key, window) in
-    ``mapInPandas`` (map-side combine) and shuffled as pickled bytes; the
-    partials of each (key, window) are then merged and finished in one pass
-    over sorted partitions. A hot key reaches the merge as at most one
-    partial per input partition and window.
-    """
+    """Pickled partial accumulators per input partition and (keys, window) (map-side combine)."""
+    keys = list(keys)
     key_cols = [*keys, f"{window_col}_start", f"{window_col}_end"]
     flat = df.select(
         *keys,
@@ -380,7 +369,29 @@ def window_aggregate(
         rows = [(*k, pickle.dumps(a)) for k, a in accs.items()]
         yield pd.DataFrame(rows, columns=partial_schema.fieldNames())
 
-    partials = flat.mapInPandas(partial, partial_schema)
+    return flat.mapInPandas(partial, partial_schema)
+
+
+def window_aggregate(
+    df: DataFrame,
+    agg: Any,
+    value_col: str,
+    keys=("sensor_id",),
+    window_col: str = "window",
+    result_type: str = "double",
+) -> DataFrame:
+    """Apply a mergeable aggregate per (keys, window).
+
+    Partial accumulators are built per input partition and (key, window) in
+    ``mapInPandas`` (map-side combine) and shuffled as pickled bytes; the
+    partials of each (key, window) are then merged and finished in one pass
+    over sorted partitions. A hot key reaches the merge as at most one
+    partial per input partition and window. On a stream use
+    :func:`thermline.streaming.jobs.window_aggregate_writer`.
+    """
+    key_cols = [*keys, f"{window_col}_start", f"{window_col}_end"]
+    partials = partial_accumulators(df, agg, value_col, keys, window_col)
+    key_schema = StructType(partials.schema.fields[: len(key_cols)])
     out_schema = StructType([*key_schema.fields, StructField("result", _type(result_type))])
     wire, encode, decode = _nan_safe(out_schema)
 

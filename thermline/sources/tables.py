@@ -78,3 +78,13 @@ def table_stream(
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(tables_dir)
+
+
+def readings_from_records(spark: SparkSession, records, schema: str = "sensor_id string, ts bigint, temperature double") -> DataFrame:
+    """A small in-program collection of readings as a table; ``seq`` is the position in the list."""
+    return spark.createDataFrame([(i + 1, *r) for i, r in enumerate(records)], f"seq bigint, {schema}")
+
+
+def values_frame(spark: SparkSession, values, type_name: str = "int") -> DataFrame:
+    """A handful of scalar values as a one-column table ``value``, in the given order (``seq``)."""
+    return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], f"seq bigint, value {type_name}")
