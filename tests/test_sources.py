@@ -81,3 +81,17 @@ def test_random_walk_is_reproducible_and_continues(spark, scratch):
     expected = generated.walk_rows(sensors, [(0, 0)], 7).select("sensor_id", (F.col("init") + F.col("step")).alias("t"))
     first = {r.sensor_id: r.t for r in expected.collect()}
     assert all(math.isclose(first[s], t) for s, rnd, _, t in rows if rnd == 0)
+
+
+def test_jdbc_upsert_stages_last_arrival_per_id(spark):
+    from thermline.sinks.jdbc import JdbcUpsert
+
+    sink = JdbcUpsert("jdbc:example://db", "sensor_temp", {"user": "u"})
+    assert sink.statement.startswith("MERGE INTO sensor_temp t USING sensor_temp_staging s ON t.id = s.id")
+    mysql = JdbcUpsert("jdbc:example://db", "sensor_temp", {}, dialect="mysql")
+    assert "ON DUPLICATE KEY UPDATE temp = VALUES(temp)" in mysql.statement
+    batch = spark.createDataFrame(
+        [(1, "a", 1.0), (3, "a", float("nan")), (2, "a", 2.0), (4, "b ", None), (5, "", 7.5)],
+        "seq bigint, sensor_id string, temperature double",
+    )
+    assert sorted(map(tuple, sink.latest(batch).collect())) == [("", 7.5), ("a", 2.0)]
