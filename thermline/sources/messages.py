@@ -80,28 +80,35 @@ def archive_batch(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def dedupe_records(records: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """One row per (topic, partition, offset). On a stream the state expires
-    ``watermark`` behind the latest append time."""
+def dedupe_records(records: DataFrame, watermark: str = "6 hours") -> DataFrame:
+    """One row per (topic, partition, offset).
+
+    On a stream the deduplication state expires ``watermark`` behind the
+    latest append time, which bounds it; records appended longer ago than that
+    (a partition lagging far behind the others) count as late and are
+    dropped by Spark, so the horizon should exceed the worst partition lag.
+    """
     if records.isStreaming:
         return records.withWatermark("timestamp", watermark).dropDuplicates(RECORD_ID)
     return records.dropDuplicates(RECORD_ID)
 
 
-def decoded(records: DataFrame, topic: str | None = READINGS_TOPIC) -> DataFrame:
+def decoded(records: DataFrame, topic: str | None = READINGS_TOPIC, dedupe_horizon: str = "6 hours") -> DataFrame:
     """Deduplicated records of ``topic`` with the value decoded as UTF-8 text."""
     r = records.where(F.col("topic") == F.lit(topic)) if topic else records
-    r = dedupe_records(r)
+    r = dedupe_records(r, dedupe_horizon)
     return r.select("topic", "partition", "offset", "timestamp", F.decode("value", "UTF-8").alias("value"))
 
 
-def parsed_messages(records: DataFrame, topic: str = READINGS_TOPIC, mode: str = "drop") -> DataFrame:
+def parsed_messages(
+    records: DataFrame, topic: str = READINGS_TOPIC, mode: str = "drop", dedupe_horizon: str = "6 hours"
+) -> DataFrame:
     """Readings parsed from message values: partition, offset, timestamp, sensor_id, ts, temperature.
 
     Null and empty values are skipped; ``mode`` is as in
     :func:`thermline.operators.parsing.parse_sensor_lines`.
     """
-    d = decoded(records, topic).drop("topic")
+    d = decoded(records, topic, dedupe_horizon).drop("topic")
     return parsing.parse_sensor_lines(d, "value", ["partition", "offset", "timestamp"], mode=mode)
 
 
