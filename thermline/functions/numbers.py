@@ -69,6 +69,8 @@ def java_double_string(value: Column | str) -> Column:
     return (
         F.when(x.isNull(), F.lit("null"))
         .when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))) | (x == F.lit(0.0)), jvm)
+        # Java's text always has a '.', so 16 characters hold at most 15 digits.
+        .when(F.length(jvm) <= 16, jvm)
         .when(significant <= 15, jvm)
         .otherwise(_shortest_java_text(x))
     )
