@@ -103,3 +103,26 @@ def test_sink_partitions_opens_and_closes_once_per_partition(spark, scratch):
     files = glob.glob(f"{scratch}/p*.txt")
     assert len(files) == 3
     assert sorted(int(x) for f in files for x in open(f).read().split()) == list(range(50))
+
+
+@pytest.mark.parametrize("chunks", [1, 3])
+def test_keyed_state_writer_across_batches(spark, scratch, chunks):
+    import time
+
+    from thermline.streaming.keyed import keyed_state_writer
+    from thermline.streaming.runtime import read_batches, run_to_end
+
+    df = readings(spark, 300, 12).withColumn(
+        "temperature", F.when(F.col("seq") % 13 == 0, F.lit(float("nan"))).otherwise(F.col("temperature"))
+    )
+    rows = sorted(map(tuple, df.collect()))
+    size = (len(rows) + chunks - 1) // chunks
+    for c in range(chunks):
+        spark.createDataFrame(rows[c * size : (c + 1) * size], df.schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        time.sleep(1.1)
+    schema = "seq bigint, sensor_id string, previous_temperature double, temperature double"
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    run_to_end(keyed_state_writer(stream, jump_alert_fn(10.0), schema, f"{scratch}/out", f"{scratch}/state"), f"{scratch}/ckpt")
+    out_schema = spark.createDataFrame([], schema).schema
+    got = sorted(map(tuple, read_batches(spark, f"{scratch}/out", out_schema).select(*out_schema.fieldNames()).collect()))
+    assert got == sorted(map(tuple, rolling.temperature_jump_alert(df, 10.0).collect()))

@@ -27,6 +27,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     FloatType,
+    StringType,
     StructField,
     StructType,
 )
@@ -268,6 +269,90 @@ def process_keyed(
     return placed.mapInPandas(run, out_schema)
 
 
+def process_keyed_carrying(
+    df: DataFrame,
+    fn: Callable[[dict, KeyedValue], Iterable[dict]],
+    schema: StructType | str,
+    state: DataFrame,
+    keys=("sensor_id",),
+    order=("seq",),
+    default: Any = None,
+) -> DataFrame:
+    """:func:`process_keyed` that starts from stored values and returns the new ones.
+
+    ``state`` holds ``keys`` and ``_value`` (the pickled value per key). The
+    stored value of a key is placed before the key's rows in the same sorted
+    partition, so the function streams through the partition with one key's
+    value in memory. The result has the output columns plus ``_kind``
+    (``"out"`` for output rows, ``"state"`` for a key's final value, whose
+    pickled form is in ``_value``; a cleared value gives no state row).
+    """
+    out_schema = _schema(df, schema)
+    names = out_schema.fieldNames()
+    keys, order = list(keys), list(order)
+    wire = StructType(
+        [
+            *out_schema.fields,
+            *[StructField(f"_nan_{f.name}", BooleanType()) for f in out_schema.fields if isinstance(f.dataType, (DoubleType, FloatType))],
+            StructField("_kind", StringType()),
+            *[StructField(f"_key_{i}", df.schema[k].dataType) for i, k in enumerate(keys)],
+            StructField("_value", BinaryType()),
+        ]
+    )
+    _, encode_rows, decode = _nan_safe(out_schema)
+    rows = df.withColumn("_state_first", F.lit(1)).withColumn("_value", F.lit(None).cast("binary"))
+    stored = state.select(*keys, "_value").withColumn("_state_first", F.lit(0))
+    for c in df.columns:
+        if c not in keys:
+            stored = stored.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
+    both = rows.unionByName(stored.select(*rows.columns))
+    placed = both.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, "_state_first", *order)
+    wire_names = wire.fieldNames()
+    in_cols = list(df.columns)
+
+    def frame(outs: list[dict], states: list[dict]) -> pd.DataFrame:
+        body = encode_rows(outs)
+        body["_kind"] = "out"
+        for i in range(len(keys)):
+            body[f"_key_{i}"] = None
+        body["_value"] = None
+        st = pd.DataFrame(states, columns=[*[f"_key_{i}" for i in range(len(keys))], "_value"])
+        for c in body.columns:
+            if c not in st.columns:
+                st[c] = None
+        st["_kind"] = "state"
+        return pd.concat([body, st[body.columns]], ignore_index=True)[wire_names]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_key = None
+        value = None
+        states: list[dict] = []
+
+        def close(k, v):
+            if k is not None and v is not None and v.exists:
+                states.append({**{f"_key_{i}": k[i] for i in range(len(keys))}, "_value": pickle.dumps(v.value())})
+
+        for pdf in batches:
+            outs: list[dict] = []
+            for r in pdf.to_dict("records"):
+                k = tuple(r[c] for c in keys)
+                if k != last_key:
+                    close(last_key, value)
+                    last_key, value = k, KeyedValue(default=default)
+                if r["_state_first"] == 0:
+                    value.update(pickle.loads(r["_value"]))
+                    continue
+                row = {c: r[c] for c in in_cols}
+                outs.extend({n: o.get(n) for n in names} for o in fn(row, value))
+            yield frame(outs, states)
+            states = []
+        close(last_key, value)
+        if states:
+            yield frame([], states)
+
+    return decode(placed.mapInPandas(run, wire))
+
+
 class MeanAggregate:
     """A mergeable mean with accumulator ``(sum, count)``.
 

@@ -14,7 +14,7 @@ from thermline.session import new_work_dir
 from thermline.sources import messages
 from thermline.sources.tables import sensor_temp, table_stream
 from thermline.streaming import jobs
-from thermline.streaming.keyed import jump_alert_fn, process_keyed_stream
+from thermline.streaming.keyed import jump_alert_fn, keyed_state_writer
 from thermline.streaming.runtime import VersionedState, read_batches, run_to_end
 
 LANDING_READING = StructType(
@@ -199,13 +199,15 @@ ALERT = StructType(
 
 
 def user_keyed_state_jump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The jump alert as a caller's keyed-state function on a stream of readings."""
+    """The jump alert as a caller's keyed-state function on a stream of readings:
+    each key's rows are delivered in seq order and its value is kept in
+    checkpointed state between micro-batches."""
     work = new_work_dir(spark, "user_keyed_state_jump")
     r = table_stream(spark, tables_dir, "sensor_readings").select("seq", "sensor_id", "temperature")
     r = r.where(F.col("temperature").isNotNull())
-    alerts = process_keyed_stream(r, jump_alert_fn(10.0), ALERT, ["sensor_id"], ["seq"])
-    run_to_end(alerts.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/_ckpt")
-    return spark.read.schema(ALERT).parquet(f"{work}/out")
+    w = keyed_state_writer(r, jump_alert_fn(10.0), ALERT, f"{work}/out", f"{work}/state", ["sensor_id"], ["seq"])
+    run_to_end(w, f"{work}/_ckpt")
+    return read_batches(spark, f"{work}/out", ALERT).select(*ALERT.fieldNames())
 
 
 def java_double_sql(x: str) -> str:

@@ -1,6 +1,9 @@
 """A caller's per-key function with one persistent value per key, on a stream.
 
-``process_keyed_stream`` runs ``fn(row, state)`` over each key's rows in
+:func:`keyed_state_writer` streams each micro-batch through sorted partitions
+with the stored values first, so memory holds one value per key, and keeps the
+values in versioned state. :func:`process_keyed_stream` is the same contract on
+Spark's own state store; it runs ``fn(row, state)`` over each key's rows in
 arrival order, with ``state`` the key's stored value (see
 :class:`thermline.operators.user.KeyedValue`). It is built on
 ``applyInPandasWithState``: Spark keeps the value in its checkpointed state
@@ -79,3 +82,48 @@ def jump_alert_fn(threshold: float = 10.0) -> Callable[[dict, KeyedValue], Itera
         return out
 
     return fn
+
+
+def keyed_state_writer(
+    rows: DataFrame,
+    fn: Callable[[dict, KeyedValue], Iterable[dict]],
+    schema: StructType | str,
+    out_dir: str,
+    state_dir: str,
+    keys=("sensor_id",),
+    order=("seq",),
+    default: Any = None,
+):
+    """A caller's keyed-state function on a stream, memory-bounded per key.
+
+    Each micro-batch is hash-placed by key and sorted by (key, order) with the
+    key's stored value first; one pass streams through it, so memory holds
+    one key's value, not its rows. Outputs and the new values are written per
+    batch id (values as a versioned table below ``state_dir``), so a replayed
+    batch rewrites the same result and a restart resumes from the values.
+    """
+    from pyspark.sql import functions as F
+
+    from thermline.operators.user import process_keyed_carrying
+    from thermline.streaming.runtime import VersionedState, skip_empty, write_batch
+
+    keys = list(keys)
+    out_schema = _schema(rows, schema)
+    state = VersionedState(state_dir, StructType([*[rows.schema[k] for k in keys], StructField("value", BinaryType())]))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = state.before(spark, batch_id).withColumnRenamed("value", "_value")
+        res = process_keyed_carrying(batch, fn, out_schema, prev, keys, order, default).persist()
+        try:
+            write_batch(res.where(F.col("_kind") == "out").select(*out_schema.fieldNames()), out_dir, batch_id)
+            new = res.where(F.col("_kind") == "state").select(
+                *[F.col(f"_key_{i}").alias(k) for i, k in enumerate(keys)], F.col("_value").alias("value")
+            )
+            touched = batch.select(*keys).distinct()
+            kept = prev.withColumnRenamed("_value", "value").join(touched, on=keys, how="left_anti")
+            state.write(kept.unionByName(new), batch_id)
+        finally:
+            res.unpersist()
+
+    return rows.writeStream.foreachBatch(skip_empty(run))
