@@ -169,3 +169,23 @@ def test_distinct_rows_inside_the_scan(spark, rows_per_bucket):
     )
     once = spark.createDataFrame(rows, "seq bigint, sensor_id string, ts bigint, temperature double")
     assert got == sorted((r.seq, r.previous_temperature, r.temperature) for r in rolling.temperature_jump_alert(once, 10.0).collect())
+
+
+@pytest.mark.parametrize("rows_per_bucket", [5, 1_000_000])
+def test_null_keys_are_a_key_like_any_other(spark, rows_per_bucket):
+    rnd = random.Random(8)
+    # Made-up readings where some sensor ids are missing altogether.
+    rows = [(i, rnd.choice([None, "a", "", None]), i, float(rnd.randint(0, 40))) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq bigint, sensor_id string, ts bigint, temperature double")
+    got = {r.seq: r["count"] for r in rolling.keyed_running_count(df, rows_per_bucket=rows_per_bucket).collect()}
+    seen = {}
+    for seq, sid, _, _ in rows:
+        seen[sid] = seen.get(sid, 0) + 1
+        assert got[seq] == seen[sid]
+    alerts = rolling.temperature_jump_alert(df, 10.0, rows_per_bucket=rows_per_bucket).collect()
+    last, expect = {}, []
+    for seq, sid, _, t in rows:
+        if sid in last and abs(t - last[sid]) > 10.0:
+            expect.append(seq)
+        last[sid] = t
+    assert sorted(r.seq for r in alerts) == expect

@@ -24,14 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermline.operators.ordering import (
-    DEFAULT_ROWS_PER_BUCKET,
-    bucketize,
-    carried,
-    cluster_by_bucket,
-    join_carried,
-    order_key,
-)
+from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, bucketize, carried, order_key
 
 B = "_bucket"
 
@@ -50,18 +43,22 @@ def ordered_scan(
     carry: dict[str, Column],
     rows_per_bucket: int,
     distinct_rows: bool = False,
-) -> tuple[DataFrame, bool]:
+) -> tuple[DataFrame, list[str], bool]:
     """Bucket ``df`` by ``order[0]`` and attach state carried from earlier buckets.
 
     ``summary`` aggregates one (key, bucket); ``carry`` aggregates those
     summaries over all earlier buckets of the key. Returns the frame with the
-    ``carry`` columns (null where nothing came before) and ``_bucket``, and
-    whether there was more than one bucket. With one bucket the carry columns
-    are null literals and no summary is computed.
-
-    With ``distinct_rows`` rows identical in every column count once. Copies
-    share their key and bucket, so they are removed after the (key, bucket)
-    shuffle the scan needs anyway, without an exchange of their own.
+    ``carry`` columns (null where nothing came before), the columns to
+    partition the finishing window by, and whether there was more than one
+    bucket. With one bucket the carry columns are
+    null literals, nothing is summarised and the window is per key.
+
+    Otherwise the summary comes from a pruned scan aggregated map-side, and
+    the rows are shuffled once, on (key, bucket): the equi-join with the carry
+    table and the finishing window share that partitioning. Null keys take a
+    non-null stand-in plus a null flag, so they join and group like values.
+    With ``distinct_rows`` rows identical in every column count once; copies
+    share key and bucket, so they are removed inside that same shuffle.
     """
     b, k = bucketize(df, order[0], B, rows_per_bucket)
     if k == 1:
@@ -70,21 +67,40 @@ def ordered_scan(
             out = (out.repartition(*[F.col(c) for c in keys]) if keys else out).dropDuplicates()
         for name in carry:
             out = out.withColumn(name, F.lit(None))
-        return out, False
-    b = cluster_by_bucket(b, keys, B)
+        return out, [*keys, B], False
+    stand_in = []
+    for i, key in enumerate(keys):
+        dtype = b.schema[key].dataType
+        b = b.withColumn(f"_kv{i}", F.coalesce(F.col(key), _zero(dtype))).withColumn(f"_kn{i}", F.col(key).isNull())
+        stand_in += [f"_kv{i}", f"_kn{i}"]
+    part = [*stand_in, B]
+    s = b.groupBy(*part).agg(*[expr.alias(name) for name, expr in summary.items()])
+    c = carried(s, stand_in, B, carry)
+    main = b
     if distinct_rows:
-        b = b.dropDuplicates()
-    s = b.groupBy(*keys, B).agg(*[expr.alias(name) for name, expr in summary.items()])
-    c = carried(s, keys, B, carry)
-    return join_carried(b, c, keys, B, broadcast_ok=not keys), True
+        main = b.repartition(*[F.col(c_) for c_ in part]).dropDuplicates()
+    right = F.broadcast(c) if not keys else c
+    return main.join(right, on=part, how="left"), part, True
+
+
+def _zero(dtype) -> Column:
+    """A non-null stand-in value of ``dtype`` (a null flag tells it apart)."""
+    name = dtype.simpleString()
+    if name == "string":
+        return F.lit("")
+    if name in ("boolean",):
+        return F.lit(False)
+    if name.startswith(("timestamp", "date")):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    return F.lit(0).cast(dtype)
 
 
-def _local(keys: list[str], order: list[str]):
-    return Window.partitionBy(*keys, B).orderBy(*order)
+def _local(part: list[str], order: list[str]):
+    return Window.partitionBy(*part).orderBy(*order)
 
 
-def _running(keys: list[str], order: list[str], to: int = 0):
-    return _local(keys, order).rowsBetween(Window.unboundedPreceding, to)
+def _running(part: list[str], order: list[str], to: int = 0):
+    return _local(part, order).rowsBetween(Window.unboundedPreceding, to)
 
 
 def keyed_running_count(
@@ -99,10 +115,10 @@ def keyed_running_count(
     With ``keys=()`` this is the global running count of all rows.
     """
     keys, order = list(keys), list(order)
-    j, _ = ordered_scan(
+    j, part, _ = ordered_scan(
         readings, keys, order, {"_n": F.count(F.lit(1))}, {"_before": F.sum("_n")}, rows_per_bucket
     )
-    local = F.row_number().over(_local(keys, order))
+    local = F.row_number().over(_local(part, order))
     return j.select(*readings.columns, (F.coalesce(F.col("_before"), F.lit(0)) + local).alias(out_col))
 
 
@@ -124,7 +140,7 @@ def rolling_max(
     Rows with null or NaN temperature are dropped first and affect nothing.
     """
     keys, order = list(keys), list(order)
-    j, _ = ordered_scan(
+    j, part, _ = ordered_scan(
         usable(readings),
         keys,
         order,
@@ -132,7 +148,7 @@ def rolling_max(
         {"_cmax": F.max("_max"), "_cfirst": F.first("_first")},
         rows_per_bucket,
     )
-    w = _running(keys, order)
+    w = _running(part, order)
     return j.select(
         *readings.columns,
         F.greatest(F.col("_cmax").cast("double"), F.max("temperature").over(w)).alias("max_temperature"),
@@ -145,9 +161,9 @@ def _rolling_best(
 ) -> DataFrame:
     keys, order = list(keys), list(order)
     r = usable(readings).withColumn("_rec", best)
-    j, _ = ordered_scan(r, keys, order, {"_best": pick("_rec")}, {"_cbest": pick("_best")}, rows_per_bucket)
+    j, part, _ = ordered_scan(r, keys, order, {"_best": pick("_rec")}, {"_cbest": pick("_best")}, rows_per_bucket)
     combine = F.greatest if pick is F.max else F.least
-    local = pick("_rec").over(_running(keys, order))
+    local = pick("_rec").over(_running(part, order))
     return j.withColumn("_best", combine(F.col("_cbest").cast(r.schema["_rec"].dataType), local))
 
 
@@ -193,10 +209,10 @@ def rolling_latest_time_max(
 ) -> DataFrame:
     """The reduce ``(latest ts, highest temperature so far)``: ``ts`` stays the row's own."""
     keys, order = list(keys), list(order)
-    j, _ = ordered_scan(
+    j, part, _ = ordered_scan(
         usable(readings), keys, order, {"_max": F.max("temperature")}, {"_cmax": F.max("_max")}, rows_per_bucket
     )
-    local = F.max("temperature").over(_running(keys, order))
+    local = F.max("temperature").over(_running(part, order))
     return j.select(*readings.columns, F.greatest(F.col("_cmax").cast("double"), local).alias("max_temperature"))
 
 
@@ -215,7 +231,7 @@ def previous_value(
     """
     keys, order = list(keys), list(order)
     vtype = readings.schema[value_col].dataType
-    j, _ = ordered_scan(
+    j, part, _ = ordered_scan(
         readings,
         keys,
         order,
@@ -224,7 +240,7 @@ def previous_value(
         rows_per_bucket,
         distinct_rows,
     )
-    prev = F.coalesce(F.lag(value_col).over(_local(keys, order)), F.col("_carry").cast(vtype))
+    prev = F.coalesce(F.lag(value_col).over(_local(part, order)), F.col("_carry").cast(vtype))
     return j.select(*readings.columns, prev.alias(out_col))
 
 

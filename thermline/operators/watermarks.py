@@ -44,8 +44,8 @@ def prior_max(
     """
     order = list(order)
     v = F.col(value) if isinstance(value, str) else value
-    j, _ = ordered_scan(df.withColumn("_v", v), [], order, {"_mx": F.max("_v")}, {"_cmx": F.max("_mx")}, rows_per_bucket)
-    w = Window.partitionBy(B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    j, part, _ = ordered_scan(df.withColumn("_v", v), [], order, {"_mx": F.max("_v")}, {"_cmx": F.max("_mx")}, rows_per_bucket)
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     vtype = df.select(v.alias("_t")).schema["_t"].dataType
     return j.withColumn(out_col, F.greatest(F.col("_cmx").cast(vtype), F.max("_v").over(w))).drop("_v", "_cmx", B)
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, join_carried
+from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET
 from thermline.operators.rolling import keyed_running_count, ordered_scan, usable
 
 B = "_bucket"
@@ -115,20 +115,21 @@ def session_ids(
     """
     keys = list(keys)
     order = [ts_col, *tie]
-    j, multi = ordered_scan(readings, keys, order, {"_mx": F.max(ts_col)}, {"_prev_ts": F.max("_mx")}, rows_per_bucket)
-    wl = Window.partitionBy(*keys, B).orderBy(*order)
+    j, part, multi = ordered_scan(readings, keys, order, {"_mx": F.max(ts_col)}, {"_prev_ts": F.max("_mx")}, rows_per_bucket)
+    wl = Window.partitionBy(*part).orderBy(*order)
     prev = F.coalesce(F.lag(ts_col).over(wl), F.col("_prev_ts").cast("long"))
     marked = j.withColumn(
         "_start", F.when(prev.isNull() | (F.col(ts_col) - prev > F.lit(gap_s)), F.col(ts_col))
     ).drop("_prev_ts")
     local = F.last("_start", ignorenulls=True).over(wl.rowsBetween(Window.unboundedPreceding, 0))
     if not multi:
-        return marked.withColumn("session_start", local).drop("_start", B)
-    w_b = Window.partitionBy(*keys).orderBy(B).rowsBetween(Window.unboundedPreceding, -1)
-    s2 = marked.groupBy(*keys, B).agg(F.max("_start").alias("_ls"))
-    c2 = s2.select(*keys, B, F.max("_ls").over(w_b).alias("_open"))
-    j2 = join_carried(marked, c2, keys, B)
-    return j2.withColumn("session_start", F.coalesce(local, F.col("_open"))).drop("_start", "_open", B)
+        return marked.withColumn("session_start", local).select(*readings.columns, "session_start")
+    stand_in = part[:-1]
+    w_b = Window.partitionBy(*stand_in).orderBy(B).rowsBetween(Window.unboundedPreceding, -1)
+    s2 = marked.groupBy(*part).agg(F.max("_start").alias("_ls"))
+    c2 = s2.select(*part, F.max("_ls").over(w_b).alias("_open"))
+    j2 = marked.join(c2, on=part, how="left")
+    return j2.withColumn("session_start", F.coalesce(local, F.col("_open"))).select(*readings.columns, "session_start")
 
 
 def session_mean(
