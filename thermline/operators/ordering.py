@@ -6,16 +6,18 @@ sensor (or, for watermarks, the whole table) into one task. Instead the order
 column is cut into contiguous ranges ("buckets") of roughly equal row counts.
 An ordered scan then runs in three bounded steps:
 
-1. aggregate each (key, bucket) into one summary row (map-side combined);
+1. aggregate each (key, bucket) into one summary row, combined map-side on a
+   scan pruned to the key, order and value columns;
 2. prefix-scan the small summary table per key, giving each bucket the state
    carried in from all earlier buckets;
-3. finish with a window over (key, bucket), combining the carried-in state
-   with the running state inside the bucket.
+3. shuffle the rows once on (key, bucket), join the carried state there and
+   finish with a window over the same partitioning.
 
 No task ever holds more than one bucket of one key, whatever the key skew.
 Bucket bounds come from approximate quantiles, so only ``buckets - 1`` numbers
 reach the driver; the bucket count is capped, which also bounds the size of
-any summary table that is broadcast.
+a per-bucket summary table that is broadcast. The scans themselves live in
+:func:`thermline.operators.rolling.ordered_scan`.
 """
 
 from __future__ import annotations
@@ -101,16 +103,6 @@ def bucketize(
     return out.withColumn(bucket_col, F.col(bucket_col).cast("int")).drop(key), len(splits) - 1
 
 
-def cluster_by_bucket(df: DataFrame, keys: list[str], bucket_col: str = "_bucket") -> DataFrame:
-    """Shuffle once on (keys, bucket).
-
-    The per-bucket summary, the join with the carried state and the final
-    window all require this clustering, so both branches of the scan share
-    one exchange (Spark reuses it) and the input is computed once.
-    """
-    return df.repartition(*[F.col(k) for k in keys], F.col(bucket_col))
-
-
 def order_key(order: list[str]) -> Column:
     """The ordering argument for ``max_by``/``min_by``: the column itself for a
     single-column order (hash-aggregatable), a struct otherwise."""
@@ -128,22 +120,3 @@ def carried(summary: DataFrame, keys: list[str], bucket_col: str, aggs: dict[str
     if keys:
         w = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
     return summary.select(*keys, bucket_col, *[expr.over(w).alias(name) for name, expr in aggs.items()])
-
-
-def join_carried(
-    df: DataFrame, carry: DataFrame, keys: list[str], bucket_col: str, broadcast_ok: bool = False
-) -> DataFrame:
-    """Left-join carried-in state onto rows by (keys, bucket).
-
-    ``broadcast_ok`` is only set by callers whose ``carry`` has one row per
-    bucket (no keys), whose size is bounded by :data:`MAX_BUCKETS`.
-    Keyed carry tables grow with the number of keys and are shuffle-joined,
-    which adaptive execution may still turn into a broadcast after measuring.
-    """
-    right = F.broadcast(carry) if broadcast_ok else carry
-    on = [*keys, bucket_col]
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
-    # Null-safe keys: no filter is inferred onto the carry side, so both
-    # branches keep the same input plan and share its exchange.
-    cond = [df[c].eqNullSafe(renamed[f"_r_{c}"]) for c in on]
-    return df.join(renamed, on=cond, how="left").drop(*[f"_r_{c}" for c in on])
