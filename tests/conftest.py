@@ -44,7 +44,7 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-# The ten readings of the original sample file, in arrival order (seq = line number).
+# Ten classic sample readings, in arrival order (seq = line number).
 SAMPLE_READINGS = [
     (1, "Sensor_1", 1547718291, 11.4),
     (2, "Sensor_2", 1547718291, 32.5),
@@ -58,7 +58,7 @@ SAMPLE_READINGS = [
     (10, "Sensor_2", 1547718317, 35.9),
 ]
 
-# The nineteen lines of the original word-count sample file.
+# Nineteen classic word-count sample lines.
 SAMPLE_WORD_LINES = [
     "vyvyu vuyvuy",
     "nuin buif",

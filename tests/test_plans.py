@@ -1,4 +1,4 @@
-"""Every named job against its reference SQL, run by DuckDB over the same tables."""
+"""Every named job against the DuckDB SQL stating its result, over the same tables."""
 
 from __future__ import annotations
 
@@ -106,7 +106,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_plan_matches_reference_sql(spark, data_dir, duck, name):
+def test_plan_matches_its_sql(spark, data_dir, duck, name):
     fn, sql = PAIRS[name]
     got = sorted((tuple(norm(x) for x in r) for r in fn(spark, f"{data_dir}/sf0.001").collect()), key=key)
     exp = sorted((tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall()), key=key)

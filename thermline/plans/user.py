@@ -1,5 +1,5 @@
 """Jobs that run caller-style Python functions through the user-function
-surfaces, here with the functions of the original sensor programs: the
+surfaces, here with the classic sensor-job functions: the
 lenient line parser, the substring predicate, the word tokenizer, the
 latest-time-highest-temperature reduce, the running mean aggregate, the
 window count function, the per-partition tagger and the update-else-insert
@@ -59,7 +59,7 @@ def user_flat_map_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_time_highest_temperature(previous: dict, arriving: dict) -> dict:
-    """The reduce of the original programs: arriving id and time, highest temperature."""
+    """Latest-time-highest-temperature reduce: arriving id and time, highest temperature so far."""
     return {**arriving, "temperature": max(previous["temperature"], arriving["temperature"])}
 
 
@@ -112,7 +112,7 @@ def _close_tagger(resource: dict) -> None:
 
 
 class SqliteLatestTemperatureWriter:
-    """The update-else-insert writer of the original sink, over a SQLite file.
+    """An update-else-insert writer of latest temperatures, over a SQLite file.
 
     ``open`` connects once per partition, ``write`` updates ``temp`` of the
     row with the reading's id and inserts ``(id, temp)`` when no row matched,

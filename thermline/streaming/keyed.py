@@ -2,7 +2,7 @@
 
 :func:`keyed_state_writer` streams each micro-batch through sorted partitions
 with the stored values first, so memory holds one value per key, and keeps the
-values in versioned state. :func:`process_keyed_stream` is the same contract on
+values in versioned state. :func:`process_keyed_stream` offers the same behaviour on
 Spark's own state store; it runs ``fn(row, state)`` over each key's rows in
 arrival order, with ``state`` the key's stored value (see
 :class:`thermline.operators.user.KeyedValue`). It is built on
