@@ -19,7 +19,7 @@ PAIRS = {
     "threshold_labels": (readings.threshold_labels, readings.THRESHOLD_LABELS_SQL),
     "select_high_readings": (readings.select_high_readings, readings.SELECT_HIGH_READINGS_SQL),
     "threshold_split_connect": (readings.threshold_split_connect, readings.THRESHOLD_SPLIT_CONNECT_SQL),
-    "format_reading_text": (readings.format_reading_text, streams.FORMAT_READING_TEXT_SQL),
+    "format_reading_text": (readings.format_reading_text, readings.FORMAT_READING_TEXT_SQL),
     "assign_event_time": (readings.assign_event_time, readings.ASSIGN_EVENT_TIME_SQL),
     "keyed_running_count": (readings.keyed_running_count, readings.KEYED_RUNNING_COUNT_SQL),
     "global_running_count": (readings.global_running_count, readings.GLOBAL_RUNNING_COUNT_SQL),
@@ -74,7 +74,7 @@ PAIRS = {
     "user_window_aggregate_mean": (user.user_window_aggregate_mean, windows.PROCESSING_TUMBLING_MEAN_SQL),
     "user_window_apply_count": (user.user_window_apply_count, windows.PROCESSING_WINDOW_COUNT_SQL),
     "user_sink_upsert": (user.user_sink_upsert, streams.JDBC_LATEST_TEMPERATURE_UPSERT_SQL),
-    "labelled_text_sink": (user.labelled_text_sink, streams.LABELLED_TEXT_SINK_SQL),
+    "labelled_text_sink": (user.labelled_text_sink, readings.LABELLED_TEXT_SINK_SQL),
     "repartition_by_sensor": (user.repartition_by_sensor, readings.READINGS_SQL),
     "repartition_to_n_files": (user.repartition_to_n_files, readings.READINGS_SQL),
     "redelivered_readings": (readings.redelivered_readings, readings.REDELIVERED_READINGS_SQL),

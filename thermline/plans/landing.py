@@ -112,3 +112,7 @@ SELECT path, line_no, CASE WHEN error IS NULL THEN f0 END AS sensor_id, CASE WHE
        CASE WHEN error IS NULL THEN temp0 END AS temperature, error
 FROM e
 """
+
+
+# The same results, stated for the jobs registered from this module.
+RANDOM_REBALANCE_SQL = LANDING_LINES_SQL

@@ -256,3 +256,49 @@ SELECT sensor_id, hour_start_ms, count(*) AS readings, count(vt) AS valid,
        CAST(sum(CAST(vt AS DECIMAL(18,1))) AS DOUBLE) / count(vt) AS mean_temperature
 FROM v GROUP BY sensor_id, hour_start_ms
 """
+
+
+# The same results, stated for the jobs registered from this module.
+
+
+def java_double_sql(x: str) -> str:
+    """DuckDB expression printing double ``x`` as Java's ``Double.toString``."""
+    r = f"CAST(abs({x}) AS VARCHAR)"
+    sign = f"CASE WHEN {x} < 0 OR (CAST({x} AS VARCHAR) LIKE '-%') THEN '-' ELSE '' END"
+    m = f"split_part({r}, 'e', 1)"
+    e_sci = f"CAST(split_part({r}, 'e', 2) AS INTEGER)"
+    ip = f"split_part({m}, '.', 1)"
+    fp = f"split_part({m}, '.', 2)"
+    digits = f"rtrim(ltrim({ip} || {fp}, '0'), '0')"
+    e_plain = (
+        f"CASE WHEN ltrim({ip}, '0') <> '' THEN length(ltrim({ip}, '0')) - 1 "
+        f"ELSE -(length({fp}) - length(ltrim({fp}, '0')) + 1) END"
+    )
+    e = f"(CASE WHEN contains({r}, 'e') THEN {e_sci} ELSE 0 END + {e_plain})"
+    d = f"(CASE WHEN {digits} = '' THEN '0' ELSE {digits} END)"
+    sci = f"left({d}, 1) || '.' || CASE WHEN length({d}) > 1 THEN substr({d}, 2) ELSE '0' END || 'E' || CAST({e} AS VARCHAR)"
+    plain = f"CASE WHEN contains({m}, '.') THEN {m} ELSE {m} || '.0' END"
+    return (
+        f"CASE WHEN {x} IS NULL THEN 'null' WHEN isnan({x}) THEN 'NaN' "
+        f"WHEN {x} = 'Infinity'::DOUBLE THEN 'Infinity' WHEN {x} = '-Infinity'::DOUBLE THEN '-Infinity' "
+        f"WHEN {x} = 0 THEN {sign} || '0.0' "
+        f"WHEN abs({x}) >= 0.001 AND abs({x}) < 10000000 AND NOT contains({r}, 'e') THEN {sign} || {plain} "
+        f"ELSE {sign} || {sci} END"
+    )
+
+
+# A reading's record text, SensorReading{id='…', timestamp=…, temperature=…}, for DuckDB.
+RECORD_TEXT_SQL = (
+    "'SensorReading{id=''' || sensor_id || ''', timestamp=' || CAST(ts AS VARCHAR) || ', temperature=' || "
+    + java_double_sql("temperature")
+    + " || '}'"
+)
+
+FORMAT_READING_TEXT_SQL = f"SELECT seq, {RECORD_TEXT_SQL} AS value FROM sensor_readings"
+
+LABELLED_TEXT_SINK_SQL = (
+    "SELECT seq, 'data> SensorReading{id=''' || sensor_id || ''', timestamp=' || CAST(ts AS VARCHAR) || "
+    + "', temperature=' || "
+    + java_double_sql("temperature")
+    + " || '}' AS line FROM sensor_readings"
+)

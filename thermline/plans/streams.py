@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from thermline.operators import routing, text
+from thermline.plans import landing, readings, windows
+from thermline.plans import text as text_plans
 from thermline.session import new_work_dir
 from thermline.sources import messages
 from thermline.sources.tables import sensor_temp, table_stream
@@ -210,32 +212,6 @@ def user_keyed_state_jump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{work}/out", ALERT).select(*ALERT.fieldNames())
 
 
-def java_double_sql(x: str) -> str:
-    """DuckDB expression printing double ``x`` as Java's ``Double.toString``."""
-    r = f"CAST(abs({x}) AS VARCHAR)"
-    sign = f"CASE WHEN {x} < 0 OR (CAST({x} AS VARCHAR) LIKE '-%') THEN '-' ELSE '' END"
-    m = f"split_part({r}, 'e', 1)"
-    e_sci = f"CAST(split_part({r}, 'e', 2) AS INTEGER)"
-    ip = f"split_part({m}, '.', 1)"
-    fp = f"split_part({m}, '.', 2)"
-    digits = f"rtrim(ltrim({ip} || {fp}, '0'), '0')"
-    e_plain = (
-        f"CASE WHEN ltrim({ip}, '0') <> '' THEN length(ltrim({ip}, '0')) - 1 "
-        f"ELSE -(length({fp}) - length(ltrim({fp}, '0')) + 1) END"
-    )
-    e = f"(CASE WHEN contains({r}, 'e') THEN {e_sci} ELSE 0 END + {e_plain})"
-    d = f"(CASE WHEN {digits} = '' THEN '0' ELSE {digits} END)"
-    sci = f"left({d}, 1) || '.' || CASE WHEN length({d}) > 1 THEN substr({d}, 2) ELSE '0' END || 'E' || CAST({e} AS VARCHAR)"
-    plain = f"CASE WHEN contains({m}, '.') THEN {m} ELSE {m} || '.0' END"
-    return (
-        f"CASE WHEN {x} IS NULL THEN 'null' WHEN isnan({x}) THEN 'NaN' "
-        f"WHEN {x} = 'Infinity'::DOUBLE THEN 'Infinity' WHEN {x} = '-Infinity'::DOUBLE THEN '-Infinity' "
-        f"WHEN {x} = 0 THEN {sign} || '0.0' "
-        f"WHEN abs({x}) >= 0.001 AND abs({x}) < 10000000 AND NOT contains({r}, 'e') THEN {sign} || {plain} "
-        f"ELSE {sign} || {sci} END"
-    )
-
-
 # Readings topic for DuckDB: one row per (partition, offset), value as text,
 # parsed with the landing-line rules.
 MESSAGES_PARSED_SQL_CTE = r"""
@@ -301,23 +277,15 @@ SELECT id, temp FROM sensor_temp WHERE id NOT IN (SELECT id FROM latest)
 UNION ALL SELECT id, temp FROM latest
 """
 
-_RECORD_TEXT = (
-    "'SensorReading{id=''' || sensor_id || ''', timestamp=' || CAST(ts AS VARCHAR) || ', temperature=' || "
-    + java_double_sql("temperature")
-    + " || '}'"
-)
-
-KAFKA_FORMAT_RELAY_SQL = "WITH " + MESSAGES_PARSED_SQL_CTE + f"""SELECT "partition", "offset", {_RECORD_TEXT} AS value FROM ok"""
+KAFKA_FORMAT_RELAY_SQL = "WITH " + MESSAGES_PARSED_SQL_CTE + f"""SELECT "partition", "offset", {readings.RECORD_TEXT_SQL} AS value FROM ok"""
 
 HIGH_TEMPERATURE_WARNING_RELAY_SQL = (
     "WITH "
     + MESSAGES_PARSED_SQL_CTE
-    + f"""SELECT "partition", "offset", {_RECORD_TEXT} AS value FROM ok
+    + f"""SELECT "partition", "offset", {readings.RECORD_TEXT_SQL} AS value FROM ok
 WHERE temperature > 30.0 AND NOT isnan(temperature)"""
 )
 
-FORMAT_READING_TEXT_SQL = f"SELECT seq, {_RECORD_TEXT} AS value FROM sensor_readings"
-
 LANDING_FILE_ECHO_SQL = "SELECT path, line_no, value AS line FROM landing_lines"
 
 KAFKA_EVENT_WINDOW_MIN_BY_SQL = (
@@ -338,14 +306,6 @@ SELECT sensor_id, ws AS window_start_ms, ws + 5000 AS window_end_ms,
 FROM k GROUP BY sensor_id, ws"""
 )
 
-LABELLED_TEXT_SINK_SQL = (
-    "SELECT seq, 'data> SensorReading{id=''' || sensor_id || ''', timestamp=' || CAST(ts AS VARCHAR) || "
-    + "', temperature=' || "
-    + java_double_sql("temperature")
-    + " || '}' AS line FROM sensor_readings"
-)
-
-
 def generated_walk_stream(spark: SparkSession, tables_dir: str, rounds: int = 5, seed: int = 42) -> DataFrame:
     """Random-walk readings for every sensor of the latest-temperature table,
     driven by a reproducible round clock (``rounds`` rounds, one second apart)."""
@@ -500,3 +460,15 @@ def late_window_mean_side_output(spark: SparkSession, tables_dir: str) -> DataFr
     )
     run_to_end(w, f"{work}/_ckpt")
     return stream_windows.refiring_results(spark, f"{work}/firings", f"{work}/state", FIRING, ["sensor_id"], 2000)
+
+
+# The same results, stated for the jobs registered from this module.
+TEMPERATURE_JUMP_ALERT_SQL = readings.TEMPERATURE_JUMP_ALERT_SQL
+KEYED_RUNNING_COUNT_SQL = readings.KEYED_RUNNING_COUNT_SQL
+GLOBAL_RUNNING_COUNT_SQL = readings.GLOBAL_RUNNING_COUNT_SQL
+LATE_WINDOW_MEAN_SIDE_OUTPUT_SQL = windows.LATE_WINDOW_MEAN_SIDE_OUTPUT_SQL
+LANDING_READINGS_INGEST_SQL = landing.LANDING_READINGS_SQL
+FILE_RUNNING_WORD_COUNT_SQL = text_plans.RUNNING_WORD_COUNT_SQL
+LINE_FEED_RUNNING_WORD_COUNT_SQL = text_plans.RUNNING_WORD_COUNT_SQL
+USER_KEYED_STATE_JUMP_SQL = readings.TEMPERATURE_JUMP_ALERT_SQL
+STREAM_SESSION_MEAN_WATERMARK_SQL = windows.STREAM_SESSION_MEAN_WATERMARK_SQL

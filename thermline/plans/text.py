@@ -103,3 +103,7 @@ RUNNING_WORD_COUNT_SQL = (
 
 
 USER_FLAT_MAP_TOKENS_SQL = "WITH " + TOKENS_SQL_CTE + "SELECT path, line_no, pos, word, 1 AS n FROM tokens"
+
+
+# The same results, stated for the jobs registered from this module.
+BATCH_WORD_COUNT_SQL = WORD_COUNT_SQL

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from thermline.functions.pyparse import java_split, parse_line_default_zero
 from thermline.operators import partitioning, routing, user
+from thermline.plans import landing, readings, streams, text, windows
 from thermline.operators.rolling import usable
 from thermline.session import local_path, new_work_dir
 from thermline.sources.tables import landing_lines, sensor_readings, sensor_temp, text_lines
@@ -205,3 +206,16 @@ def repartition_to_n_files(spark: SparkSession, tables_dir: str, n: int = 4) ->
     out = new_work_dir(spark, "repartition_to_n_files")
     partitioning.repartition_n(sensor_readings(spark, tables_dir), n).write.parquet(out)
     return spark.read.parquet(out)
+
+
+# The same results, stated for the jobs registered from this module.
+USER_MAP_PARSE_SQL = landing.USER_MAP_PARSE_SQL
+USER_FILTER_CONTAINS_SQL = landing.SENSOR_SUBSTRING_FILTER_SQL
+USER_FLAT_MAP_TOKENS_SQL = text.USER_FLAT_MAP_TOKENS_SQL
+USER_REDUCE_LATEST_MAX_SQL = readings.ROLLING_LATEST_TIME_MAX_SQL
+USER_WINDOW_AGGREGATE_MEAN_SQL = windows.PROCESSING_TUMBLING_MEAN_SQL
+USER_WINDOW_APPLY_COUNT_SQL = windows.PROCESSING_WINDOW_COUNT_SQL
+USER_SINK_UPSERT_SQL = streams.JDBC_LATEST_TEMPERATURE_UPSERT_SQL
+LABELLED_TEXT_SINK_SQL = readings.LABELLED_TEXT_SINK_SQL
+REPARTITION_BY_SENSOR_SQL = readings.READINGS_SQL
+REPARTITION_TO_N_FILES_SQL = readings.READINGS_SQL
