@@ -112,10 +112,10 @@ def jdbc_latest_temperature_upsert(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _latest_or_initial(spark: SparkSession, table_dir: str, initial: DataFrame) -> DataFrame:
-    state = VersionedState(table_dir, initial.schema)
-    from thermline.streaming.runtime import batch_ids
+    from thermline.streaming.runtime import latest_committed
 
-    return state.latest(spark) if batch_ids(spark, table_dir) else initial
+    state = VersionedState(table_dir, initial.schema)
+    return state.latest(spark) if latest_committed(spark, table_dir) is not None else initial
 
 
 def _relay(spark: SparkSession, tables_dir: str, job: str, high_only: bool) -> DataFrame:

@@ -3,12 +3,16 @@
 Jobs that must give the same result for any cut into micro-batches and after
 any restart use ``foreachBatch`` with two rules:
 
-* every output of batch ``b`` goes to ``<out>/batch=b`` and is overwritten
-  when Spark replays ``b`` after a restart, so each batch is written once;
+* every output of batch ``b`` goes to ``<out>/batch=b``; Spark's commit
+  protocol makes its files appear only when the write commits (with a
+  ``_SUCCESS`` marker), and a replay of ``b`` after a restart finds the
+  committed folder and writes nothing, so each batch is written once and no
+  earlier output is ever deleted;
 * per-key state (counts, last values, table contents) is a Parquet table
   versioned by batch id in the checkpoint folder. Batch ``b`` reads the
-  newest version before ``b`` and writes version ``b``; a replay rewrites the
-  same version, and a batch without input writes nothing.
+  newest version before ``b`` and writes version ``b`` the same way; a batch
+  without input writes nothing. Recomputing a batch gives the same rows, so
+  keeping the first committed version is exact.
 
 Inside a batch the work is an ordinary batch plan (bucketed ordered scans,
 grouped aggregates), so a hot key in a large micro-batch is still spread
@@ -33,9 +37,17 @@ def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write (or, on replay, overwrite) the output of one micro-batch."""
-    df.write.mode("overwrite").format(fmt).save(batch_dir(root, batch_id))
+    """Write the output of one micro-batch once; a replay finds it committed and skips."""
+    path = batch_dir(root, batch_id)
+    if committed(df.sparkSession, path):
+        return
+    df.write.mode("append").format(fmt).save(path)
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -55,20 +67,20 @@ class VersionedState:
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """State as of the newest version written before batch ``batch_id``
         (empty before the first). Batches without input write no version."""
-        earlier = [b for b in batch_ids(spark, self.root) if b < batch_id]
+        earlier = [b for b in batch_ids(spark, self.root) if b < batch_id and committed(spark, batch_dir(self.root, b))]
         if earlier:
             return spark.read.schema(self.schema).parquet(batch_dir(self.root, earlier[-1]))
         return spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(batch_dir(self.root, batch_id))
+        write_batch(df.select(*self.schema.fieldNames()), self.root, batch_id)
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest version (empty when no batch has run)."""
-        ids = batch_ids(spark, self.root)
-        if not ids:
+        """The newest committed version (empty when no batch has run)."""
+        b = latest_committed(spark, self.root)
+        if b is None:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(batch_dir(self.root, ids[-1]))
+        return spark.read.schema(self.schema).parquet(batch_dir(self.root, b))
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
@@ -105,3 +117,9 @@ def skip_empty(fn):
         fn(batch, batch_id)
 
     return run
+
+
+def latest_committed(spark: SparkSession, root: str) -> int | None:
+    """Id of the newest committed per-batch folder below ``root``, if any."""
+    ids = [b for b in batch_ids(spark, root) if committed(spark, batch_dir(root, b))]
+    return ids[-1] if ids else None

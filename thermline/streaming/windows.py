@@ -25,7 +25,7 @@ from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from thermline.operators.rolling import usable
 from thermline.operators.watermarks import prior_max, window_start_ms
-from thermline.streaming.runtime import VersionedState, batch_ids, read_batches, skip_empty, write_batch
+from thermline.streaming.runtime import VersionedState, latest_committed, read_batches, skip_empty, write_batch
 
 MAX_SCHEMA = StructType([StructField("_max_ms", LongType())])
 
@@ -130,9 +130,9 @@ def event_window_results(
 ) -> DataFrame:
     """Emitted windows plus, for a bounded input that has ended, the still-open ones."""
     emitted = read_batches(spark, out_dir, schema).select(*schema.fieldNames())
-    if not batch_ids(spark, f"{state_dir}/open"):
+    last = latest_committed(spark, f"{state_dir}/open")
+    if last is None:
         return emitted
-    last = batch_ids(spark, f"{state_dir}/open")[-1]
     rest = spark.read.parquet(f"{state_dir}/open/batch={last}")
     return emitted.unionByName(_window_rows(rest, list(keys), size_ms, list(record)))
 
@@ -234,10 +234,10 @@ def _session_rows(df: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
 def session_results(spark: SparkSession, out_dir: str, state_dir: str, schema: StructType, keys, gap_s: int) -> DataFrame:
     """Emitted sessions plus, for a bounded input that has ended, the still-open ones."""
     emitted = read_batches(spark, out_dir, schema).select(*schema.fieldNames())
-    ids = batch_ids(spark, f"{state_dir}/open")
-    if not ids:
+    last = latest_committed(spark, f"{state_dir}/open")
+    if last is None:
         return emitted
-    rest = spark.read.parquet(f"{state_dir}/open/batch={ids[-1]}")
+    rest = spark.read.parquet(f"{state_dir}/open/batch={last}")
     return emitted.unionByName(_session_rows(rest, list(keys), gap_s))
 
 
@@ -380,10 +380,10 @@ def _firing_rows(df: DataFrame, keys: list[str], size_ms: int) -> DataFrame:
 def refiring_results(spark: SparkSession, out_dir: str, state_dir: str, schema: StructType, keys, size_ms: int) -> DataFrame:
     """Emitted firings plus, for a bounded input that has ended, the on-time firings still pending."""
     emitted = read_batches(spark, out_dir, schema).select(*schema.fieldNames())
-    ids = batch_ids(spark, f"{state_dir}/windows")
-    if not ids:
+    last = latest_committed(spark, f"{state_dir}/windows")
+    if last is None:
         return emitted
-    rest = spark.read.parquet(f"{state_dir}/windows/batch={ids[-1]}").where((F.col("on_n") > 0) & (F.col("on_fired") == 0))
+    rest = spark.read.parquet(f"{state_dir}/windows/batch={last}").where((F.col("on_n") > 0) & (F.col("on_fired") == 0))
     pending = rest.select(
         *keys,
         "window_start_ms",
