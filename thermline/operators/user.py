@@ -321,6 +321,10 @@ def process_keyed_carrying(
             if c not in st.columns:
                 st[c] = None
         st["_kind"] = "state"
+        if not states:
+            return body[wire_names]
+        if not outs:
+            return st[body.columns][wire_names]
         return pd.concat([body, st[body.columns]], ignore_index=True)[wire_names]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
