@@ -95,3 +95,18 @@ def test_jdbc_upsert_stages_last_arrival_per_id(spark):
         "seq bigint, sensor_id string, temperature double",
     )
     assert sorted(map(tuple, sink.latest(batch).collect())) == [("", 7.5), ("a", 2.0)]
+
+
+def test_table_streams_read_files_and_folders(spark, scratch):
+    from thermline.sources.tables import table_stream
+
+    df = spark.createDataFrame([(i, f"s{i % 3}") for i in range(30)], "seq bigint, sensor_id string")
+    df.coalesce(1).write.parquet(f"{scratch}/as_folder/readings.parquet")
+    single = [f for f in os.listdir(f"{scratch}/as_folder/readings.parquet") if f.endswith(".parquet")][0]
+    os.makedirs(f"{scratch}/as_file")
+    with open(f"{scratch}/as_folder/readings.parquet/{single}", "rb") as src, open(f"{scratch}/as_file/readings.parquet", "wb") as dst:
+        dst.write(src.read())
+    for folder in ("as_folder", "as_file"):
+        stream = table_stream(spark, f"{scratch}/{folder}", "readings")
+        run_to_end(stream.writeStream.format("parquet").option("path", f"{scratch}/{folder}_out"), f"{scratch}/{folder}_ckpt")
+        assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/{folder}_out").collect()) == list(range(30))

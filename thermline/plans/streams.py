@@ -14,7 +14,7 @@ from thermline.plans import landing, readings, windows
 from thermline.plans import text as text_plans
 from thermline.session import new_work_dir
 from thermline.sources import messages
-from thermline.sources.tables import sensor_temp, table_stream
+from thermline.sources.tables import sensor_temp, table_path, table_stream
 from thermline.streaming import jobs
 from thermline.streaming.keyed import jump_alert_fn, keyed_state_writer
 from thermline.streaming.runtime import VersionedState, read_batches, run_to_end
@@ -42,7 +42,7 @@ MESSAGE_ORDER = ["timestamp", "partition", "offset"]
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.archive_stream(spark, tables_dir, "sensor_messages.parquet")
+    return messages.archive_stream(spark, table_path(tables_dir, "sensor_messages"))
 
 
 def landing_readings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,14 +65,11 @@ def kafka_stream(
     return r.load()
 
 
-def archive_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Archived records (Parquet files in ``folder`` matching ``file_glob``) as a stream."""
-    r = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(folder)
+def archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archived records as a stream: a folder of Parquet files, or one file."""
+    from thermline.sources.tables import parquet_stream
+
+    return parquet_stream(spark, path, RECORD_SCHEMA, max_files_per_trigger)
 
 
 def archive_batch(spark: SparkSession, path: str) -> DataFrame:

@@ -69,15 +69,33 @@ def events_as_readings(spark: SparkSession, tables_dir: str, distinct: bool = Tr
     ).where(F.col("user_id").isNotNull() & F.col("temperature").isNotNull())
 
 
-def table_stream(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def parquet_stream(
+    spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A table's Parquet file(s) read as a stream, each file once, in arrival order of files."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A Parquet table read as a stream, each file once: a folder of part files,
+    or a single file (read through its folder with a file-name filter)."""
+    schema = schema or spark.read.parquet(path).schema
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(tables_dir)
+    if is_folder(spark, path):
+        return r.parquet(path)
+    folder, _, file_name = path.rstrip("/").rpartition("/")
+    return r.option("pathGlobFilter", file_name).parquet(folder or ".")
+
+
+def table_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A table of the tables folder read as a stream, each file once, in arrival order of files."""
+    return parquet_stream(spark, table_path(tables_dir, name), None, max_files_per_trigger)
 
 
 def readings_from_records(spark: SparkSession, records, schema: str = "sensor_id string, ts bigint, temperature double") -> DataFrame:
