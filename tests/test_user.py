@@ -126,3 +126,23 @@ def test_keyed_state_writer_across_batches(spark, scratch, chunks):
     out_schema = spark.createDataFrame([], schema).schema
     got = sorted(map(tuple, read_batches(spark, f"{scratch}/out", out_schema).select(*out_schema.fieldNames()).collect()))
     assert got == sorted(map(tuple, rolling.temperature_jump_alert(df, 10.0).collect()))
+
+
+def test_sink_stream_writes_every_row_through_the_writer(spark, scratch):
+    from thermline.streaming.runtime import run_to_end
+
+    spark.range(40).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("id long").parquet(f"{scratch}/in")
+
+    def opened(pid):
+        return open(f"{scratch}/w-{pid}-{id(object())}.txt", "w")
+
+    def write(fh, row):
+        fh.write(f"{row['id']}\n")
+
+    def closed(fh, err):
+        fh.close()
+
+    run_to_end(user.sink_stream(stream, opened, write, closed), f"{scratch}/ckpt")
+    got = sorted(int(x) for f in glob.glob(f"{scratch}/w-*.txt") for x in open(f).read().split())
+    assert got == list(range(40))

@@ -560,4 +560,34 @@ __all__ = [
     "window_aggregate",
     "window_apply",
     "sink_partitions",
+    "PartitionWriter",
+    "sink_stream",
 ]
+
+
+class PartitionWriter:
+    """Adapter from (open, write, close) functions to Spark's streaming ``foreach`` writer.
+
+    ``open_fn(partition_index)`` returns a handle once per partition and
+    micro-batch, ``write_fn(handle, row_dict)`` runs per row and
+    ``close_fn(handle, error)`` runs at the end, also after a failure.
+    """
+
+    def __init__(self, open_fn, write_fn, close_fn):
+        self.open_fn, self.write_fn, self.close_fn = open_fn, write_fn, close_fn
+        self.handle = None
+
+    def open(self, partition_id, epoch_id):
+        self.handle = self.open_fn(partition_id)
+        return True
+
+    def process(self, row):
+        self.write_fn(self.handle, row.asDict())
+
+    def close(self, error):
+        self.close_fn(self.handle, error)
+
+
+def sink_stream(df: DataFrame, open_fn, write_fn, close_fn):
+    """Streaming form of :func:`sink_partitions`: returns the configured writer."""
+    return df.writeStream.foreach(PartitionWriter(open_fn, write_fn, close_fn))
