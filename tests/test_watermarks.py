@@ -67,3 +67,20 @@ def test_watermarked_sessions_drop_readings_behind(spark):
     out = sorted((r.sensor_id, r.row_count) for r in watermarks.watermarked_session_mean(df, 60, 2000).collect())
     # Before seq 3 and 4 the watermark is 130 s - 2 s = 128 s: ts 90 and 127 are behind it.
     assert out == [("a", 2)]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [5, 1_000_000])
+def test_watermark_counts_copies_once(spark, rows_per_bucket):
+    rnd = random.Random(3)
+    rows = [(i, rnd.randint(0, 500)) for i in range(200)]
+    # Made-up redelivered copies: every seventh row arrives twice.
+    df = spark.createDataFrame(rows + rows[::7], "seq bigint, ts bigint")
+    got = {
+        r.seq: r.watermark_ms
+        for r in watermarks.bounded_watermark(df, 2000, rows_per_bucket=rows_per_bucket, distinct_rows=True).collect()
+    }
+    assert len(got) == len(rows)
+    best = None
+    for seq, ts in rows:
+        assert got[seq] == (None if best is None else best * 1000 - 2000)
+        best = ts if best is None else max(best, ts)

@@ -36,15 +36,20 @@ def prior_max(
     order=("seq",),
     out_col: str = "prior_max",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value`` among rows strictly earlier in ``order``.
 
     Null for the first row. The carried table has one row per bucket (at most
     :data:`~thermline.operators.ordering.MAX_BUCKETS`), so it is broadcast.
+    With ``distinct_rows`` identical rows count once, removed inside the scan's
+    own shuffle.
     """
     order = list(order)
     v = F.col(value) if isinstance(value, str) else value
-    j, part, _ = ordered_scan(df.withColumn("_v", v), [], order, {"_mx": F.max("_v")}, {"_cmx": F.max("_mx")}, rows_per_bucket)
+    j, part, _ = ordered_scan(
+        df.withColumn("_v", v), [], order, {"_mx": F.max("_v")}, {"_cmx": F.max("_mx")}, rows_per_bucket, distinct_rows
+    )
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     vtype = df.select(v.alias("_t")).schema["_t"].dataType
     return j.withColumn(out_col, F.greatest(F.col("_cmx").cast(vtype), F.max("_v").over(w))).drop("_v", "_cmx", B)
@@ -57,10 +62,14 @@ def bounded_watermark(
     order=("seq",),
     out_col: str = "watermark_ms",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    distinct_rows: bool = False,
 ) -> DataFrame:
-    """Add ``out_col``: max earlier event time (ms) minus ``bound_ms``; null first."""
+    """Add ``out_col``: max earlier event time (ms) minus ``bound_ms``; null first.
+
+    With ``distinct_rows`` identical rows count once (see :func:`prior_max`).
+    """
     t = ts_ms if ts_ms is not None else F.col("ts") * 1000
-    pm = prior_max(readings, t, order, "_pm", rows_per_bucket)
+    pm = prior_max(readings, t, order, "_pm", rows_per_bucket, distinct_rows)
     return pm.withColumn(out_col, F.col("_pm") - F.lit(bound_ms)).drop("_pm")
 
 

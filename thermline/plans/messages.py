@@ -16,13 +16,16 @@ MESSAGE_ORDER = ["timestamp", "partition", "offset"]
 
 def message_time_watermark(spark: SparkSession, tables_dir: str, bound_ms: int = 60_000) -> DataFrame:
     """Watermark over append times (ms) of all topics, one-minute bound."""
-    recs = messages.dedupe_records(messages.archive_batch(spark, table_path(tables_dir, "sensor_messages")))
+    recs = messages.archive_batch(spark, table_path(tables_dir, "sensor_messages"))
     t_ms = F.floor(F.unix_micros("timestamp") / 1000).cast("long")
+    # Copies share topic, partition, offset and append time: they fall in one
+    # bucket and are removed inside the watermark scan's shuffle.
     wm = watermarks.bounded_watermark(
         recs.select("topic", "partition", "offset", "timestamp"),
         bound_ms,
         ts_ms=t_ms,
         order=["timestamp", "topic", "partition", "offset"],
+        distinct_rows=True,
     )
     return wm.select("topic", "partition", "offset", "watermark_ms")
 
