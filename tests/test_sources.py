@@ -110,3 +110,32 @@ def test_table_streams_read_files_and_folders(spark, scratch):
         stream = table_stream(spark, f"{scratch}/{folder}", "readings")
         run_to_end(stream.writeStream.format("parquet").option("path", f"{scratch}/{folder}_out"), f"{scratch}/{folder}_ckpt")
         assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/{folder}_out").collect()) == list(range(30))
+
+
+def test_live_processing_windows_account_for_every_reading(spark, data_dir):
+    from thermline.plans import streams
+    from thermline.sources.tables import sensor_readings
+
+    out = streams.live_processing_window_mean(spark, f"{data_dir}/sf0.001").collect()
+    readings = sensor_readings(spark, f"{data_dir}/sf0.001").where("temperature IS NOT NULL AND NOT isnan(temperature)")
+    expect = {r.sensor_id: (r.n, r.s) for r in readings.groupBy("sensor_id").agg(F.count("*").alias("n"), F.sum("temperature").alias("s")).collect()}
+    got: dict = {}
+    for r in out:
+        n, s = got.get(r.sensor_id, (0, 0.0))
+        got[r.sensor_id] = (n + r.row_count, s + r.mean_temperature * r.row_count)
+        assert r.window_end_ms - r.window_start_ms == 15000
+    assert set(got) == set(expect)
+    assert all(got[k][0] == expect[k][0] and math.isclose(got[k][1], expect[k][1], rel_tol=1e-9, abs_tol=1e-6) for k in expect)
+
+
+def test_partition_tag_job_keeps_rows_and_tags_by_sensor(spark, data_dir):
+    from thermline.plans import user as user_plans
+    from thermline.sources.tables import sensor_readings
+
+    out = user_plans.rich_map_partition_tag(spark, f"{data_dir}/sf0.001").collect()
+    src = sensor_readings(spark, f"{data_dir}/sf0.001", ["seq", "sensor_id"]).collect()
+    assert sorted((r.seq, r.sensor_id) for r in out) == sorted((r.seq, r.sensor_id) for r in src)
+    index: dict = {}
+    for r in out:
+        assert 0 <= r.partition_index < 4
+        assert index.setdefault(r.sensor_id, r.partition_index) == r.partition_index
