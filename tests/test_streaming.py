@@ -246,3 +246,27 @@ def test_window_aggregate_stream_equals_batch(spark, scratch, chunks):
     exp = user.window_aggregate(batch_df, user.MeanAggregate(), "temperature")
     got = jobs.latest_window_results(spark, f"{scratch}/out", exp.schema, key_cols)
     assert sorted(map(tuple, got.select(*exp.columns).collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
+
+
+def test_session_stream_survives_restart(spark, scratch):
+    from thermline.operators import watermarks
+    from thermline.streaming import windows as sw
+
+    rows = out_of_order_readings(300, 9)
+    half = len(rows) // 2
+    schema = StructType(
+        [StructField("sensor_id", StringType()), StructField("session_start_ms", LongType()), StructField("session_end_ms", LongType()),
+         StructField("row_count", LongType()), StructField("mean_temperature", DoubleType())]
+    )
+
+    def run():
+        w = sw.session_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/out", f"{scratch}/state", gap_s=4)
+        run_to_end(w, f"{scratch}/ckpt")
+
+    land_in_chunks(spark, rows[:half], READINGS, f"{scratch}/in", 2)
+    run()
+    land_in_chunks(spark, rows[half:], READINGS, f"{scratch}/in", 2)
+    run()  # a new query on the same checkpoint continues with the carried sessions
+    got = sorted(map(tuple, sw.session_results(spark, f"{scratch}/out", f"{scratch}/state", schema, ["sensor_id"], 4).collect()))
+    exp = sorted(map(tuple, watermarks.watermarked_session_mean(spark.createDataFrame(rows, READINGS), 4, 2000, decimal_scale=1).collect()))
+    assert got == exp
