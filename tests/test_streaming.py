@@ -270,3 +270,22 @@ def test_session_stream_survives_restart(spark, scratch):
     got = sorted(map(tuple, sw.session_results(spark, f"{scratch}/out", f"{scratch}/state", schema, ["sensor_id"], 4).collect()))
     exp = sorted(map(tuple, watermarks.watermarked_session_mean(spark.createDataFrame(rows, READINGS), 4, 2000, decimal_scale=1).collect()))
     assert got == exp
+
+
+def test_tumbling_mean_runs_on_a_stream(spark, scratch):
+    from thermline.operators import windows
+
+    rows = made_up_readings(200, 23)
+    land_in_chunks(spark, rows, READINGS, f"{scratch}/in", 2)
+    stream = stream_of(spark, f"{scratch}/in", READINGS).withColumn("clock", F.timestamp_seconds("ts"))
+    agg = windows.tumbling_mean(stream, 15, "clock", decimal_scale=1)
+
+    def keep(df, batch_id):
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{scratch}/updates")
+
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(keep), f"{scratch}/ckpt")
+    updates = spark.read.parquet(f"{scratch}/updates")
+    latest = updates.groupBy("sensor_id", "window_start_ms").agg(F.max_by("mean_temperature", "batch_id").alias("m"))
+    got = sorted((r.sensor_id, r.window_start_ms, r.m) for r in latest.collect())
+    batch = windows.tumbling_mean(spark.createDataFrame(rows, READINGS).withColumn("clock", F.timestamp_seconds("ts")), 15, "clock", decimal_scale=1)
+    assert got == sorted((r.sensor_id, r.window_start_ms, r.mean_temperature) for r in batch.collect())
