@@ -103,3 +103,15 @@ def test_label_selection_matches_labels(spark):
         direct = sorted(r.seq for r in routing.select_high_readings(df, wanted).collect())
         assert via_labels == direct
     assert sorted(r.seq for r in routing.select_high_readings(df).collect()) == [2, 6]
+
+
+def test_canonical_sensor_ids(spark):
+    from thermline.operators import quality
+
+    # Made-up ids in the forms gateways send.
+    ids = ["Sensor_9", "SENSOR_9", "sensor_17", " Sensor_3 ", "Sensör_9", "Sensor_x", "", "Sensor_"]
+    df = spark.createDataFrame([(i,) for i in ids], "sensor_id string")
+    got = [r.c for r in df.select(quality.canonical_sensor_id("sensor_id").alias("c")).collect()]
+    assert got == ["Sensor_9", "Sensor_9", "Sensor_17", "Sensor_3", None, None, None, None]
+    variants = {r.sensor_id: r.canonical_id for r in quality.id_variants(df).collect()}
+    assert variants == {"SENSOR_9": "Sensor_9", "sensor_17": "Sensor_17", " Sensor_3 ": "Sensor_3"}

@@ -79,6 +79,8 @@ PAIRS = {
     "repartition_to_n_files": (user.repartition_to_n_files, readings.READINGS_SQL),
     "redelivered_readings": (readings.redelivered_readings, readings.REDELIVERED_READINGS_SQL),
     "sensor_hourly_summary": (readings.sensor_hourly_summary, readings.SENSOR_HOURLY_SUMMARY_SQL),
+    "sensor_id_variants": (readings.sensor_id_variants, readings.SENSOR_ID_VARIANTS_SQL),
+    "landing_file_summary": (landing.landing_file_summary, landing.LANDING_FILE_SUMMARY_SQL),
 }
 
 

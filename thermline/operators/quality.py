@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermline.operators.windows import mean_of
@@ -51,3 +51,36 @@ def hourly_summary(readings: DataFrame, decimal_scale: int | None = 1) -> DataFr
         F.max(vt).alias("max_temperature"),
         mean_of(vt, decimal_scale).alias("mean_temperature"),
     )
+
+
+def canonical_sensor_id(sensor_id: Column | str) -> Column:
+    """``Sensor_<digits>`` for ids that differ from it only by letter case or
+    surrounding spaces; null for ids of any other form."""
+    c = F.col(sensor_id) if isinstance(sensor_id, str) else sensor_id
+    digits = F.regexp_extract(c, r"^ *(?i:sensor)_([0-9]+) *$", 1)
+    return F.when(digits != F.lit(""), F.concat(F.lit("Sensor_"), digits))
+
+
+def id_variants(readings: DataFrame) -> DataFrame:
+    """Stored sensor ids that are variants of a canonical id, with their reading counts.
+
+    One row per stored id whose canonical form differs from it: sensor_id,
+    canonical_id, readings. Counting is a grouped aggregate (map-side
+    combined), so a hot id costs one partial row per task.
+    """
+    counts = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"))
+    canon = canonical_sensor_id("sensor_id")
+    return counts.select("sensor_id", canon.alias("canonical_id"), "readings").where(
+        F.col("canonical_id").isNotNull() & (F.col("canonical_id") != F.col("sensor_id"))
+    )
+
+
+def file_summary(flagged_lines: DataFrame, resend_prefix: str = "landing/resend/") -> DataFrame:
+    """Per landed file: lines, empty lines, parsed and quarantined lines, and whether
+    it was re-sent. ``flagged_lines`` has path, value and ok (null for empty lines)."""
+    return flagged_lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum((F.col("value") == F.lit("")).cast("long")).alias("empty"),
+        F.sum(F.coalesce(F.col("ok"), F.lit(False)).cast("long")).alias("parsed"),
+        F.sum((F.col("ok") == F.lit(False)).cast("long")).alias("quarantined"),
+    ).withColumn("resent", F.col("path").startswith(resend_prefix))

@@ -116,3 +116,31 @@ FROM e
 
 # The same results, stated for the jobs registered from this module.
 RANDOM_REBALANCE_SQL = LANDING_LINES_SQL
+
+
+def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines, empty lines, parsed and quarantined lines, and whether
+    the file came in again under the re-send folder."""
+    from pyspark.sql import functions as F
+
+    from thermline.operators import quality
+
+    lines = landing_lines(spark, tables_dir)
+    # Empty lines are not parsed: they count as lines and as empty, neither parsed nor quarantined.
+    ok = F.when(F.col("value") != F.lit(""), parsing.parse_columns(F.col("value"))["ok"])
+    return quality.file_summary(lines.select("path", "value", ok.alias("ok")))
+
+
+LANDING_FILE_SUMMARY_SQL = (
+    "WITH "
+    + PARSE_SQL_CTE
+    + """, flags AS (
+  SELECT l.path, l.value, CASE WHEN l.value = '' THEN NULL
+                              ELSE (p.n >= 3 AND p.ts IS NOT NULL AND p.temp IS NOT NULL) END AS ok
+  FROM landing_lines l LEFT JOIN p ON l.path = p.path AND l.line_no = p.line_no
+)
+SELECT path, count(*) AS lines, sum(CASE WHEN value = '' THEN 1 ELSE 0 END) AS empty,
+       sum(CASE WHEN ok THEN 1 ELSE 0 END) AS parsed, sum(CASE WHEN ok = false THEN 1 ELSE 0 END) AS quarantined,
+       starts_with(path, 'landing/resend/') AS resent
+FROM flags GROUP BY path"""
+)

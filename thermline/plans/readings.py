@@ -302,3 +302,23 @@ LABELLED_TEXT_SINK_SQL = (
     + java_double_sql("temperature")
     + " || '}' AS line FROM sensor_readings"
 )
+
+
+def sensor_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored sensor ids that differ from a canonical ``Sensor_N`` only by case or
+    surrounding spaces, with their canonical form and reading counts."""
+    from thermline.operators import quality
+
+    return quality.id_variants(sensor_readings(spark, tables_dir, ["sensor_id"]))
+
+
+SENSOR_ID_VARIANTS_SQL = r"""
+WITH c AS (SELECT sensor_id, count(*) AS readings FROM sensor_readings GROUP BY sensor_id),
+k AS (
+  SELECT sensor_id, readings,
+         CASE WHEN regexp_full_match(sensor_id, ' *[sS][eE][nN][sS][oO][rR]_[0-9]+ *')
+              THEN 'Sensor_' || regexp_extract(sensor_id, '_([0-9]+)', 1) END AS canonical_id
+  FROM c
+)
+SELECT sensor_id, canonical_id, readings FROM k WHERE canonical_id IS NOT NULL AND canonical_id <> sensor_id
+"""
