@@ -81,6 +81,7 @@ PAIRS = {
     "sensor_hourly_summary": (readings.sensor_hourly_summary, readings.SENSOR_HOURLY_SUMMARY_SQL),
     "sensor_id_variants": (readings.sensor_id_variants, readings.SENSOR_ID_VARIANTS_SQL),
     "landing_file_summary": (landing.landing_file_summary, landing.LANDING_FILE_SUMMARY_SQL),
+    "deduplicated_readings": (readings.deduplicated_readings, readings.DEDUPLICATED_READINGS_SQL),
 }
 
 

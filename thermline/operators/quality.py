@@ -84,3 +84,12 @@ def file_summary(flagged_lines: DataFrame, resend_prefix: str = "landing/resend/
         F.sum(F.coalesce(F.col("ok"), F.lit(False)).cast("long")).alias("parsed"),
         F.sum((F.col("ok") == F.lit(False)).cast("long")).alias("quarantined"),
     ).withColumn("resent", F.col("path").startswith(resend_prefix))
+
+
+def first_arrivals(readings: DataFrame, keys=("sensor_id", "ts", "temperature"), order: str = "seq") -> DataFrame:
+    """Readings with redeliveries collapsed: per ``keys`` (null equal to null) the
+    earliest arrival in ``order``. A grouped ``min_by`` combined map-side, so even
+    a huge group of copies costs one partial row per task."""
+    cols = readings.columns
+    first = readings.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_r"))
+    return first.select(*[F.col(f"_r.{c}").alias(c) for c in cols])

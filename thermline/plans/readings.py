@@ -322,3 +322,17 @@ k AS (
 )
 SELECT sensor_id, canonical_id, readings FROM k WHERE canonical_id IS NOT NULL AND canonical_id <> sensor_id
 """
+
+
+def deduplicated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with redeliveries (same sensor, time and temperature) collapsed to
+    their first arrival."""
+    from thermline.operators import quality
+
+    return quality.first_arrivals(sensor_readings(spark, tables_dir))
+
+
+DEDUPLICATED_READINGS_SQL = """
+SELECT seq, sensor_id, ts, temperature, arrival_time FROM sensor_readings
+QUALIFY row_number() OVER (PARTITION BY sensor_id, ts, temperature ORDER BY seq) = 1
+"""
