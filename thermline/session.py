@@ -17,6 +17,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        # A session-wide streaming checkpoint root is a shared folder too.
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
