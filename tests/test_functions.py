@@ -118,3 +118,11 @@ def test_python_line_parser(line, expected):
         assert r["error"] is not None and r["sensor_id"] is None
     else:
         assert (r["sensor_id"], r["ts"], r["temperature"]) == expected and r["error"] is None
+
+
+def test_trailing_carriage_return_stays_a_token(spark):
+    lines = ["a b \r", "x\r", " \r"]
+    got = one(spark, java_split_tokens("v", " "), lines)
+    assert got == [["a", "b", "\r"], ["x\r"], ["", "\r"]]
+    assert [java_split(s, " ") for s in lines] == got
+    assert one(spark, parse_java_long("v"), ["5\r", "5"]) == [None, 5]

@@ -115,3 +115,17 @@ def test_canonical_sensor_ids(spark):
     assert got == ["Sensor_9", "Sensor_9", "Sensor_17", "Sensor_3", None, None, None, None]
     variants = {r.sensor_id: r.canonical_id for r in quality.id_variants(df).collect()}
     assert variants == {"SENSOR_9": "Sensor_9", "sensor_17": "Sensor_17", " Sensor_3 ": "Sensor_3"}
+
+
+def test_carriage_return_is_not_a_missing_field(spark):
+    # Made-up Windows-style lines: the trailing CR belongs to the last field.
+    lines = spark.createDataFrame(
+        [(1, "Sensor_1,1772661973,\r"), (2, "Sensor_722;1772661544;22,5\r"), (3, "a,1,2.5\r"), (4, "a,1\r")],
+        "line_no bigint, value string",
+    )
+    lenient = {r.line_no for r in parsing.parse_sensor_lines(lines, mode="drop", default_zero=True).collect()}
+    strict = {r.line_no: r.temperature for r in parsing.parse_sensor_lines(lines, mode="drop").collect()}
+    assert lenient == {3} and strict == {3: 2.5}
+    from thermline.functions.pyparse import parse_line_default_zero
+
+    assert [parse_line_default_zero(v)["error"] is None for v in ["Sensor_1,1772661973,\r", "a,1\r", "a,1,2.5\r"]] == [False, False, True]

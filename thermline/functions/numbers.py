@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z (end of input): Java's $ would also match before a final
+# line terminator, so "5\r" would pass as a number.
 # Characters that Java's String.trim() removes: every code point up to U+0020.
-_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Long.valueOf: optional sign and ASCII decimal digits, nothing else.
-_LONG_RE = r"^[+-]?[0-9]+$"
+_LONG_RE = r"^[+-]?[0-9]+\z"
 # Double.valueOf after trim: signed decimal with optional fraction, exponent
 # and float/double suffix, or NaN / Infinity.
-_DOUBLE_RE = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
+_DOUBLE_RE = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
 
 
 def _c(value: Column | str) -> Column:
@@ -51,7 +53,7 @@ def is_java_double(value: Column | str) -> Column:
 def parse_java_double(value: Column | str) -> Column:
     """``Double.valueOf(value)``, or null where Java would throw."""
     t = _java_trim(_c(value))
-    body = F.regexp_replace(t, "[fFdD]$", "")
+    body = F.regexp_replace(t, r"[fFdD]\z", "")
     return F.when(t.rlike(_DOUBLE_RE), body.try_cast("double"))
 
 

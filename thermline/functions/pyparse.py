@@ -12,7 +12,7 @@ import re
 
 _LONG = re.compile(r"[+-]?[0-9]+\Z")
 _DOUBLE = re.compile(r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\Z")
-_JAVA_TRIM = re.compile(r"^[\x00-\x20]+|[\x00-\x20]+$")
+_JAVA_TRIM = re.compile(r"^[\x00-\x20]+|[\x00-\x20]+\Z")
 _LONG_MIN, _LONG_MAX = -(1 << 63), (1 << 63) - 1
 
 

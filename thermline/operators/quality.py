@@ -57,7 +57,7 @@ def canonical_sensor_id(sensor_id: Column | str) -> Column:
     """``Sensor_<digits>`` for ids that differ from it only by letter case or
     surrounding spaces; null for ids of any other form."""
     c = F.col(sensor_id) if isinstance(sensor_id, str) else sensor_id
-    digits = F.regexp_extract(c, r"^ *(?i:sensor)_([0-9]+) *$", 1)
+    digits = F.regexp_extract(c, r"^ *(?i:sensor)_([0-9]+) *\z", 1)
     return F.when(digits != F.lit(""), F.concat(F.lit("Sensor_"), digits))
 
 
