@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermline.llm import mixing, packing, quality, urls
+from thermline.llm import language, mixing, packing, quality, repeats, urls
 
 ALLOWED_URLS = ["com/", "www.example.com/en/"]
 BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
@@ -50,3 +50,17 @@ def pieces(docs: DataFrame) -> DataFrame:
     """:func:`packing.pack` with a checksum in place of the token ids."""
     packed = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without repeated strings of 400 bytes."""
+    cut = repeats.remove_repeats(table(spark, sf_dir, "documents"))
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, sf_dir, "documents")
+    fold = lambda c: F.crc32(F.col(c).cast("string").cast("binary")) % 5
+    parser = language.learn(docs.where(fold("doc_id") != 0))
+    return language.identify(docs, parser).select("doc_id", (fold("doc_id") == 0).alias("held_out"), "lang_pred", "score")
