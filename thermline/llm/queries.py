@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermline.llm import language, mixing, packing, quality, repeats, urls
+from thermline.llm import language, minhash, mixing, packing, quality, repeats, urls, vectors
 
 ALLOWED_URLS = ["com/", "www.example.com/en/"]
 BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
@@ -64,3 +64,13 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     fold = lambda c: F.crc32(F.col(c).cast("string").cast("binary")) % 5
     parser = language.learn(docs.where(fold("doc_id") != 0))
     return language.identify(docs, parser).select("doc_id", (fold("doc_id") == 0).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return minhash.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and class of every embedding among those of its label."""
+    return vectors.near_duplicates(table(spark, sf_dir, "embeddings"))
