@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermline.llm import language, minhash, mixing, packing, quality, repeats, urls, vectors
+from thermline.llm import chat, language, minhash, mixing, packing, quality, repeats, urls, vectors, warc
 
 ALLOWED_URLS = ["com/", "www.example.com/en/"]
 BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
@@ -17,6 +17,37 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pipeline stage: documents that pass the quality rules, without their failed lines."""
+    return quality.keep_clean(docs)
+
+
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pipeline stage: one document of each near-duplicate class."""
+    kept = minhash.near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi")
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pipeline stage: documents without long strings that repeat; a document with nothing left goes."""
+    cut = repeats.remove_repeats(docs)
+    # A cut may fall inside a character, whose other bytes go as well.
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(repeats.whole_characters(F.col("kept")))
+    left = cut.select("row", text.alias("text")).where("text <> ''")
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return left.select([new.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+
+
+def balance(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pipeline stage: a sample with the corpus's target shares."""
+    return mix(docs).select("row.*")
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pipeline stage: the documents' pieces in training sequences."""
+    return pieces(docs)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text counts and the cleaning verdict of every document."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost"]
@@ -74,3 +105,13 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and class of every embedding among those of its label."""
     return vectors.near_duplicates(table(spark, sf_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to web archives and read back through their merged index."""
+    return warc.archive(table(spark, sf_dir, "pages"))
+
+
+def rendered_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every turn of every conversation with its repaired role, ready for training."""
+    return chat.render(table(spark, sf_dir, "conversations"))

@@ -198,6 +198,14 @@ def merged(ranges: Column) -> tuple[Column, Column]:
     return F.transform(begins, lambda r: r["from"]), F.transform(ends, lambda r: r["to"])
 
 
+def whole_characters(data: Column) -> Column:
+    """UTF-8 ``data`` as text, without the bytes of incomplete characters."""
+    # Latin-1 shows each byte as one character, so a pattern can find the stray ones.
+    shown = F.decode(data, "ISO-8859-1")
+    whole = r"([\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]"
+    return F.decode(F.encode(F.regexp_replace(shown, whole, "$1"), "ISO-8859-1"), "UTF-8")
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts elsewhere.
 
