@@ -145,30 +145,30 @@ def near_duplicates(
     In each band's bucket the members meet one pivot, not each other. While a bucket
     holds several classes it gets another pivot, until no pivot finds a new link.
     """
-    known = saved(signed(docs, bands, rows, words, counted).dropDuplicates(["doc_id"]), "signatures")
-    buckets = known.select("doc_id", F.explode("bands").alias("band"))
-    full = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    buckets = saved(buckets.join(full, "band").withColumn("class_id", F.col("doc_id")), "buckets")
-    links, classes, turn = None, None, 0
+    known = saved(signed(docs, bands, rows, words, counted), "signatures")
+    each = known.select("doc_id", F.explode("bands").alias("band"))
+    full = each.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("band")
+    buckets = saved(each.join(full, "band").withColumn("class_id", F.col("doc_id")), "buckets")
+    # Only documents that share a bucket go on; most of a corpus stays behind here.
+    classes = saved(buckets.select("doc_id", "class_id").distinct(), "classes")
+    sets = saved(known.join(classes, "doc_id", "left_semi").select("doc_id", "shingles").dropDuplicates(["doc_id"]), "sets")
+    turn = 0
     while True:
         turn += 1
         member = F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("h"), F.col("doc_id").alias("pivot"), F.col("class_id").alias("other"))
         pivots = buckets.groupBy("band").agg(F.min(member).alias("p"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
         pivots = pivots.where("a < b").select("band", "p.pivot", "p.other")
-        pairs = buckets.join(pivots, "band").where("class_id <> other").select("doc_id", "pivot").distinct()
-        one = known.select("doc_id", F.col("shingles").alias("s"))
-        other = known.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("t"))
-        common = F.size(F.array_intersect("s", "t"))
-        compared = pairs.join(one, "doc_id").join(other, "pivot").select("doc_id", "pivot", common.alias("both"), (F.size("s") + F.size("t")).alias("all"))
-        new = saved(compared.where(F.col("both") >= similarity * (F.col("all") - F.col("both"))).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")), "links")
-        if new.isEmpty():
+        pairs = buckets.join(pivots, "band").where("class_id <> other").select("doc_id", "class_id", "pivot", "other").distinct()
+        both = F.size(F.array_intersect("shingles", "t"))
+        compared = pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("t")), "pivot")
+        compared = compared.select("class_id", "other", both.alias("both"), (F.size("shingles") + F.size("t")).alias("all"))
+        # New links join classes, so each turn works on a smaller graph.
+        links = saved(compared.where(F.col("both") >= similarity * (F.col("all") - F.col("both"))).select(F.col("class_id").alias("a"), F.col("other").alias("b")).distinct(), "links")
+        if links.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        classes = saved(components(links), "classes")
-        relabelled = buckets.drop("class_id").join(classes, F.col("doc_id") == F.col("node"), "left")
-        buckets = relabelled.select("band", "doc_id", F.coalesce("component", "doc_id").alias("class_id"))
-    ids = docs.select(F.col("doc_id").cast("long"))
-    if classes is None:
-        return ids.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(True).alias("kept"))
-    found = ids.join(classes, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
+        joined = saved(components(links), "joined")
+        renamed = lambda df: df.join(joined, F.col("class_id") == F.col("node"), "left").withColumn("class_id", F.coalesce("component", "class_id")).drop("node", "component")
+        classes, buckets = saved(renamed(classes), "classes"), saved(renamed(buckets), "buckets")
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(classes, "doc_id", "left")
+    found = found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))

@@ -23,35 +23,30 @@ def components(links: DataFrame) -> DataFrame:
     """Connected components of the undirected ``links`` (``a``, ``b``).
 
     Returns ``node`` and ``component`` (the smallest node of its component) for
-    every node of a link between two different nodes. Each pass lets every node
-    follow the neighbour that comes first in a pass-specific random order, then
-    redraws the links between the nodes that remain; the graph shrinks by a
-    constant factor per pass whatever its shape, so a long chain takes a
-    logarithmic number of passes. Only a row count reaches the driver.
+    every node of a link between two different nodes. In each pass every node moves to
+    the neighbour with the most links (ties in a random order, anew in each pass), and
+    the links are redrawn between the nodes that remain: a star closes in one pass, and
+    a long chain shrinks by a constant factor per pass.
     """
-    edges = saved(links.where("a <> b").select("a", "b").distinct(), "links")
-    owner = saved(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node")), "nodes")
-    seed = 0
+    edges = saved(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    owner, seed = None, 0
     while not edges.isEmpty():
         seed += 1
         both = edges.select("a", "b").union(edges.select("b", "a"))
-        rank = F.struct(F.xxhash64(F.lit(seed), "b"), F.col("b"))
-        first = both.groupBy("a").agg(F.min(rank).alias("n"))
-        own = F.struct(F.xxhash64(F.lit(seed), "a"), F.col("a"))
-        step = saved(first.select(F.col("a").alias("old"), F.when(F.col("n") < own, F.col("n.b")).otherwise(F.col("a")).alias("new")), "steps")
-        # Two steps at once: a node follows its neighbour's choice.
-        ahead = step.select(F.col("old").alias("new"), F.col("new").alias("next"))
-        step = saved(step.join(ahead, "new").select("old", F.col("next").alias("new")), "steps")
-        owner = saved(
-            owner.join(step, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root")), "nodes"
-        )
+        weight = both.groupBy(F.col("b").alias("to")).agg(F.count(F.lit(1)).alias("n"))
+        near = both.union(weight.select("to", "to")).join(weight, F.col("b") == F.col("to"))
+        step = near.groupBy(F.col("a").alias("old")).agg(F.min(F.struct(-F.col("n"), F.xxhash64(F.lit(seed), "b"), F.col("b"))).alias("best"))
+        step = saved(step.select("old", F.col("best.b").alias("new")), "steps")
+        moved = lambda name, to: step.select(F.col("old").alias(name), F.col("new").alias(to))
         edges = saved(
-            edges.join(step.select(F.col("old").alias("a"), F.col("new").alias("x")), "a")
-            .join(step.select(F.col("old").alias("b"), F.col("new").alias("y")), "b")
-            .where("x <> y")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct(),
+            edges.join(moved("a", "x"), "a").join(moved("b", "y"), "b").where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
             "links",
         )
-    smallest = owner.groupBy("root").agg(F.min("node").alias("component"))
-    return owner.join(smallest, "root").select("node", "component")
+        if owner is None:
+            owner = moved("node", "root")
+        else:
+            owner = owner.join(step, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
+    if owner is None:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    owner = saved(owner, "nodes")
+    return owner.join(owner.groupBy("root").agg(F.min("node").alias("component")), "root").select("node", "component")

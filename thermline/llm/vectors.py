@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from thermline.llm.shared import components, saved
 
-# Vectors in a block, centres per large label, and the number of labels that get centres.
+# Vectors in a block, most centres per large label (one per block), and the number of labels that get centres.
 BLOCK = 2048
 CENTRES = 16
 CENTRED_LABELS = 64
@@ -112,7 +112,7 @@ def place(vectors: DataFrame) -> DataFrame:
     sizes = vectors.groupBy("space").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
     large = sizes.orderBy(F.desc("n"), "space").limit(CENTRED_LABELS)
     rank = F.row_number().over(Window.partitionBy("space").orderBy(F.xxhash64("vec")))
-    chosen = vectors.join(large, "space").withColumn("rank", rank).where(F.col("rank") <= CENTRES)
+    chosen = vectors.join(large, "space").withColumn("rank", rank).where(F.col("rank") <= F.least(F.lit(CENTRES), F.ceil(F.col("n") / BLOCK)))
     unit = lambda x: np.asarray(x, np.float64) / np.linalg.norm(np.asarray(x, np.float64))
     centres: dict[tuple, list[np.ndarray]] = {}
     for row in chosen.select("space", "embedding").orderBy("space", "rank").collect():
