@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Texts are parsed in stretches of so many characters side by side; a phrase ends with its stretch.
+# Texts are parsed in stretches of so many characters side by side; a phrase ends with its
+# stretch. A letter that no sample has belongs to the phrase after it.
 STRETCH = 512
 # Marks a transition that begins a new phrase.
 BREAK = 1 << 30

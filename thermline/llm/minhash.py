@@ -66,7 +66,7 @@ def throw(items: np.ndarray, weights: np.ndarray, owner: np.ndarray, until: np.n
     strip = np.arange(len(at)) - np.repeat(np.cumsum(strips) - strips, strips)
     low = np.where(strip == 0, 0.0, 2.0 ** (strip - 1))
     width = np.maximum(low, 1.0)
-    stream, time = mix(items[at] + strip.astype(np.uint64)), np.zeros(len(at))
+    stream, time = mix(items[at] ^ mix(strip.astype(np.uint64))), np.zeros(len(at))
     coordinate, when, value = [], [], []
     while len(at):
         stream = mix(stream + np.uint64(0x9E3779B97F4A7C15))

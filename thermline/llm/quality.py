@@ -111,6 +111,8 @@ def keep_clean(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where there is one, is set to the new length.
     """
-    kept = assess(docs).where("kept")
+    # A filter on ``kept`` would be pushed below the counts and repeat them many times over.
+    judged = F.array(F.struct("row", "clean_text", "kept"))
+    kept = assess(docs).select(F.inline(F.filter(judged, lambda d: d["kept"])))
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     return kept.select([new.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])

@@ -29,11 +29,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pipeline stage: documents without long strings that repeat; a document with nothing left goes."""
+    """Pipeline stage: documents without long strings that repeat; a document with no byte left goes."""
     cut = repeats.remove_repeats(docs)
     # A cut may fall inside a character, whose other bytes go as well.
     text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(repeats.whole_characters(F.col("kept")))
-    left = cut.select("row", text.alias("text")).where("text <> ''")
+    left = cut.where("n_removed < n_bytes").select("row", text.alias("text"))
     new = {"text": F.col("text"), "n_chars": F.length("text")}
     return left.select([new.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
