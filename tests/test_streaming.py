@@ -176,7 +176,7 @@ def test_session_stream_equals_replay(spark, scratch, chunks):
 
     rows = [(s, k, ts if k != "c" else ts * 3, t) for s, k, ts, t in out_of_order_readings(300, 5)]
     land_in_chunks(spark, rows, READINGS, f"{scratch}/in", chunks)
-    w = sw.session_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/out", f"{scratch}/state", gap_s=4)
+    w = sw.session_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/out", f"{scratch}/state", gap_s=4, decimal_scale=1)
     run_to_end(w, f"{scratch}/ckpt")
     schema = StructType(
         [StructField("sensor_id", StringType()), StructField("session_start_ms", LongType()), StructField("session_end_ms", LongType()),
@@ -195,7 +195,8 @@ def test_refiring_window_stream_equals_replay(spark, scratch, chunks):
     rows = out_of_order_readings(300, 21)
     land_in_chunks(spark, rows, READINGS, f"{scratch}/in", chunks)
     w = sw.refiring_window_writer(
-        stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/out", f"{scratch}/side", f"{scratch}/state", 2000, 2000, 6000
+        stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/out", f"{scratch}/side", f"{scratch}/state", 2000, 2000, 6000,
+        decimal_scale=1,
     )
     run_to_end(w, f"{scratch}/ckpt")
     schema = StructType(
@@ -216,9 +217,9 @@ def test_count_windows_stream_equal_batch(spark, scratch, chunks):
 
     rows = made_up_readings(260, 17)
     land_in_chunks(spark, rows, READINGS, f"{scratch}/in", chunks)
-    run_to_end(sw.count_window_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/slide", f"{scratch}/s1", 10, 2), f"{scratch}/c1")
+    run_to_end(sw.count_window_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/slide", f"{scratch}/s1", 10, 2, decimal_scale=1), f"{scratch}/c1")
     run_to_end(
-        sw.count_window_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/tumble", f"{scratch}/s2", 10, tumbling=True),
+        sw.count_window_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/tumble", f"{scratch}/s2", 10, tumbling=True, decimal_scale=1),
         f"{scratch}/c2",
     )
     df = spark.createDataFrame(rows, READINGS)
@@ -260,7 +261,7 @@ def test_session_stream_survives_restart(spark, scratch):
     )
 
     def run():
-        w = sw.session_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/out", f"{scratch}/state", gap_s=4)
+        w = sw.session_writer(stream_of(spark, f"{scratch}/in", READINGS), f"{scratch}/out", f"{scratch}/state", gap_s=4, decimal_scale=1)
         run_to_end(w, f"{scratch}/ckpt")
 
     land_in_chunks(spark, rows[:half], READINGS, f"{scratch}/in", 2)

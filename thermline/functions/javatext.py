@@ -20,8 +20,7 @@ def java_split_tokens(value: Column | str, sep: str = " ") -> Column:
     separators gives ``[]``. Null stays null.
     """
     v = F.col(value) if isinstance(value, str) else value
-    # \z, not $: Java's $ also matches before a final line terminator ("a,1,\r").
-    trimmed = F.regexp_replace(v, _regex_escape(sep) + "+\\z", "")
+    trimmed = F.rtrim(v, F.lit(sep))
     return (
         F.when(v.isNull(), F.lit(None))
         .when((v != F.lit("")) & (trimmed == F.lit("")), F.array().cast("array<string>"))

@@ -124,11 +124,13 @@ def parse_sensor_lines(
     v = F.col(value_col)
     fields = _split_once(lines.where(v.isNotNull() & (v != F.lit(""))), keep, value_col)
     cols = parse_fields(default_zero=default_zero)
+    if mode == "drop":
+        # A filter on ``ok`` would be pushed below the parsing and repeat it.
+        parsed = F.array(F.struct(*[expr.alias(name) for name, expr in cols.items()]))
+        return fields.select(*keep, F.inline(F.filter(parsed, lambda p: p["ok"]))).drop("ok")
     out = fields.select(*keep, F.col(value_col), *[expr.alias(name) for name, expr in cols.items()])
     if mode != "fail":
         out = out.drop(value_col)
-    if mode == "drop":
-        return out.where("ok").drop("ok")
     if mode == "fail":
         # A filter, not a projection: a dropped check column would be pruned.
         check = F.when(F.col("ok"), F.lit(True)).otherwise(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,10 +25,22 @@ def shuffle_random(df: DataFrame, n: int) -> DataFrame:
 
 
 def repartition_n(df: DataFrame, n: int) -> DataFrame:
-    """Exactly ``n`` output partitions (and files, when written)."""
+    """Exactly ``n`` output partitions of equal size (within one row), and files, when written.
+
+    Rows are numbered from the row counts of the input partitions, which takes a
+    pass over ``df``; with fewer than ``n`` rows, some partitions stay empty.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
-    return df.repartition(n)
+    row = F.monotonically_increasing_id()  # the input partition, then 33 bits for the row in it
+    numbered = df.withColumn("_row", row).withColumn("_part", F.shiftright("_row", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    # One row per input partition, so small enough to broadcast.
+    placed = numbered.join(F.broadcast(starts), "_part")
+    target = (F.col("_start") + F.col("_row") - F.shiftleft("_part", 33)) % n
+    return placed.repartitionById(n, target.cast("int")).select(*df.columns)
 
 
 def tag_partition(

@@ -33,7 +33,7 @@ def redelivered(readings: DataFrame, keys=("sensor_id", "ts", "temperature")) ->
     )
 
 
-def hourly_summary(readings: DataFrame, decimal_scale: int | None = 1) -> DataFrame:
+def hourly_summary(readings: DataFrame, decimal_scale: int | None = None) -> DataFrame:
     """Per sensor and hour of event time: counts of readings, valid, fault-code and
     missing (null or NaN) readings, and min, max and mean of the valid ones."""
     t = F.col("temperature")

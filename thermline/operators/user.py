@@ -4,7 +4,7 @@ These run user code written in Python over a table or stream: one-to-one
 maps, predicates, one-to-many maps, per-partition functions with set-up and
 tear-down, ordered per-key folds, keyed state, mergeable window aggregates,
 whole-window functions and per-partition writers. All of them hand data to
-Python in Arrow batches (``mapInPandas`` / ``applyInPandas``); none collects a
+Python in Arrow batches; none collects a
 group or a table on the driver. The built-in operators never route through
 them.
 """
@@ -19,8 +19,10 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -66,41 +68,36 @@ def _nan_safe(out_schema: StructType) -> tuple[StructType, Callable[[list[dict]]
     return wire, encode, decode
 
 
-def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema: StructType | str) -> DataFrame:
-    """Apply ``fn`` (one row dict in, one row dict out) to every row."""
-    out_schema = _schema(df, schema)
-    names = out_schema.fieldNames()
-    wire, encode, decode = _nan_safe(out_schema)
+def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """Row dicts as an Arrow batch: 64-bit integers, null and NaN stay what they are."""
+    return pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield encode([fn(r) for r in pdf.to_dict("records")])
 
-    return decode(df.mapInPandas(run, wire))
+def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema: StructType | str) -> DataFrame:
+    """Apply ``fn`` (one row dict in, one row dict out) to every row."""
+    return flat_map_rows(df, lambda row: (fn(row),), schema)
 
 
 def filter_rows(df: DataFrame, predicate: Callable[[dict], bool | None]) -> DataFrame:
     """Keep rows for which ``predicate`` returns true; false and None drop the row."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            mask = [predicate(r) is True for r in pdf.to_dict("records")]
-            yield pdf[pd.Series(mask, index=pdf.index, dtype=bool)]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([predicate(r) is True for r in batch.to_pylist()], pa.bool_()))
 
-    return df.mapInPandas(run, df.schema)
+    return df.mapInArrow(run, df.schema)
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: StructType | str) -> DataFrame:
     """Apply ``fn`` (one row dict in, any number of row dicts out) to every row."""
     out_schema = _schema(df, schema)
-    names = out_schema.fieldNames()
-    wire, encode, decode = _nan_safe(out_schema)
+    arrow = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield encode([o for r in pdf.to_dict("records") for o in fn(r)])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch([o for r in batch.to_pylist() for o in fn(r)], arrow)
 
-    return decode(df.mapInPandas(run, wire))
+    return df.mapInArrow(run, out_schema)
 
 
 def rich_map_partitions(
@@ -251,22 +248,22 @@ def process_keyed(
     keeps the same value in the checkpointed state store.
     """
     out_schema = _schema(df, schema)
-    names = out_schema.fieldNames()
+    arrow = to_arrow_schema(out_schema)
     placed = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key = None
         state = None
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for r in pdf.to_dict("records"):
+            for r in batch.to_pylist():
                 k = tuple(r[c] for c in keys)
                 if k != last_key:
                     last_key, state = k, KeyedValue(default=default)
-                out.extend({n: o.get(n) for n in names} for o in fn(r, state))
-            yield pd.DataFrame(out, columns=names)
+                out.extend(fn(r, state))
+            yield _batch(out, arrow)
 
-    return placed.mapInPandas(run, out_schema)
+    return placed.mapInArrow(run, out_schema)
 
 
 def process_keyed_carrying(
@@ -287,19 +284,16 @@ def process_keyed_carrying(
     (``"out"`` for output rows, ``"state"`` for a key's final value, whose
     pickled form is in ``_value``; a cleared value gives no state row).
     """
-    out_schema = _schema(df, schema)
-    names = out_schema.fieldNames()
     keys, order = list(keys), list(order)
     wire = StructType(
         [
-            *out_schema.fields,
-            *[StructField(f"_nan_{f.name}", BooleanType()) for f in out_schema.fields if isinstance(f.dataType, (DoubleType, FloatType))],
+            *_schema(df, schema).fields,
             StructField("_kind", StringType()),
             *[StructField(f"_key_{i}", df.schema[k].dataType) for i, k in enumerate(keys)],
             StructField("_value", BinaryType()),
         ]
     )
-    _, encode_rows, decode = _nan_safe(out_schema)
+    arrow = to_arrow_schema(wire)
     rows = df.withColumn("_state_first", F.lit(1)).withColumn("_value", F.lit(None).cast("binary"))
     stored = state.select(*keys, "_value").withColumn("_state_first", F.lit(0))
     for c in df.columns:
@@ -307,54 +301,30 @@ def process_keyed_carrying(
             stored = stored.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
     both = rows.unionByName(stored.select(*rows.columns))
     placed = both.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, "_state_first", *order)
-    wire_names = wire.fieldNames()
     in_cols = list(df.columns)
 
-    def frame(outs: list[dict], states: list[dict]) -> pd.DataFrame:
-        body = encode_rows(outs)
-        body["_kind"] = "out"
-        for i in range(len(keys)):
-            body[f"_key_{i}"] = None
-        body["_value"] = None
-        st = pd.DataFrame(states, columns=[*[f"_key_{i}" for i in range(len(keys))], "_value"])
-        for c in body.columns:
-            if c not in st.columns:
-                st[c] = None
-        st["_kind"] = "state"
-        if not states:
-            return body[wire_names]
-        if not outs:
-            return st[body.columns][wire_names]
-        return pd.concat([body, st[body.columns]], ignore_index=True)[wire_names]
+    def final(key: tuple | None, value: KeyedValue | None) -> list[dict]:
+        if value is None or not value.exists:
+            return []
+        return [{**{f"_key_{i}": k for i, k in enumerate(key)}, "_value": pickle.dumps(value.value()), "_kind": "state"}]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key = None
-        value = None
-        states: list[dict] = []
-
-        def close(k, v):
-            if k is not None and v is not None and v.exists:
-                states.append({**{f"_key_{i}": k[i] for i in range(len(keys))}, "_value": pickle.dumps(v.value())})
-
-        for pdf in batches:
-            outs: list[dict] = []
-            for r in pdf.to_dict("records"):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, value = None, None
+        for batch in batches:
+            out: list[dict] = []
+            for r in batch.to_pylist():
                 k = tuple(r[c] for c in keys)
                 if k != last_key:
-                    close(last_key, value)
+                    out.extend(final(last_key, value))
                     last_key, value = k, KeyedValue(default=default)
                 if r["_state_first"] == 0:
                     value.update(pickle.loads(r["_value"]))
                     continue
-                row = {c: r[c] for c in in_cols}
-                outs.extend({n: o.get(n) for n in names} for o in fn(row, value))
-            yield frame(outs, states)
-            states = []
-        close(last_key, value)
-        if states:
-            yield frame([], states)
-
-    return decode(placed.mapInPandas(run, wire))
+                out.extend({**o, "_kind": "out"} for o in fn({c: r[c] for c in in_cols}, value))
+            yield _batch(out, arrow)
+        yield _batch(final(last_key, value), arrow)
+
+    return placed.mapInArrow(run, wire)
 
 
 class MeanAggregate:

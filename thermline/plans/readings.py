@@ -253,7 +253,7 @@ SELECT sensor_id, hour_start_ms, count(*) AS readings, count(vt) AS valid,
        sum(CASE WHEN coalesce(fault, false) AND NOT missing THEN 1 ELSE 0 END) AS faults,
        sum(CASE WHEN missing THEN 1 ELSE 0 END) AS missing,
        min(vt) AS min_temperature, max(vt) AS max_temperature,
-       CAST(sum(CAST(vt AS DECIMAL(18,1))) AS DOUBLE) / count(vt) AS mean_temperature
+       avg(vt) AS mean_temperature
 FROM v GROUP BY sensor_id, hour_start_ms
 """
 

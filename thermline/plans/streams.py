@@ -329,14 +329,14 @@ def live_processing_window_mean(spark: SparkSession, tables_dir: str, size_s: in
     )
     agg = r.groupBy("sensor_id", F.window("processed_at", f"{size_s} seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.sum(F.col("temperature").cast("decimal(38,1)")).alias("_sum"),
+        F.sum("temperature").alias("_sum"),
     )
     out = agg.select(
         "sensor_id",
         F.unix_millis("w.start").alias("window_start_ms"),
         F.unix_millis("w.end").alias("window_end_ms"),
         "row_count",
-        (F.col("_sum").cast("double") / F.col("row_count")).alias("mean_temperature"),
+        (F.col("_sum") / F.col("row_count")).alias("mean_temperature"),
     )
 
     def keep(batch: DataFrame, batch_id: int) -> None:

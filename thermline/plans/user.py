@@ -189,11 +189,12 @@ def _read_sqlite(spark: SparkSession, db: str) -> DataFrame:
 
 
 def labelled_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings as ``data> SensorReading{…}`` lines, written as text (JSON lines) and read back."""
+    """Readings as ``data> SensorReading{…}`` lines, written as text files; returns them with their ``seq``."""
     r = sensor_readings(spark, tables_dir, ["seq", "sensor_id", "ts", "temperature"])
     out = new_work_dir(spark, "labelled_text_sink")
-    routing.labelled_lines(r, "data").write.json(out)
-    return spark.read.schema("seq bigint, line string").json(out)
+    lines = routing.labelled_lines(r, "data")
+    lines.select("line").write.text(out)
+    return lines
 
 
 def repartition_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:

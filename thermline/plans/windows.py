@@ -1,8 +1,4 @@
-"""Window, watermark and late-data jobs over ``sensor_readings``.
-
-Means use exact decimal sums at one decimal, the precision the readings are
-recorded with, so results do not depend on summation order.
-"""
+"""Window, watermark and late-data jobs over ``sensor_readings``."""
 
 from __future__ import annotations
 
@@ -13,16 +9,14 @@ from thermline.operators import watermarks, windows
 from thermline.session import new_work_dir
 from thermline.sources.tables import sensor_readings
 
-SCALE = 1
-
 _USABLE = "temperature IS NOT NULL AND NOT isnan(temperature)"
-_MEAN = "CAST(sum(CAST(temperature AS DECIMAL(18,1))) AS DOUBLE) / count(temperature)"
+_MEAN = "avg(temperature)"
 _ARR_MS = "(epoch_us(arrival_time) // 1000)"
 
 
 def processing_tumbling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = sensor_readings(spark, tables_dir, ["sensor_id", "temperature", "arrival_time"])
-    return windows.tumbling_mean(r, 15, "arrival_time", decimal_scale=SCALE)
+    return windows.tumbling_mean(r, 15, "arrival_time")
 
 
 PROCESSING_TUMBLING_MEAN_SQL = f"""
@@ -45,7 +39,7 @@ FROM sensor_readings GROUP BY 1, 2
 
 def sliding_window_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = sensor_readings(spark, tables_dir, ["sensor_id", "temperature", "arrival_time"])
-    return windows.sliding_mean(r, 5, 2, "arrival_time", decimal_scale=SCALE)
+    return windows.sliding_mean(r, 5, 2, "arrival_time")
 
 
 SLIDING_WINDOW_MEAN_SQL = f"""
@@ -60,7 +54,7 @@ FROM s WHERE t < ws + 5000 GROUP BY 1, 2, 3
 
 def session_window_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = sensor_readings(spark, tables_dir, ["seq", "sensor_id", "ts", "temperature"])
-    return windows.session_mean(r, 60, decimal_scale=SCALE)
+    return windows.session_mean(r, 60)
 
 
 SESSION_WINDOW_MEAN_SQL = f"""
@@ -80,7 +74,7 @@ FROM g GROUP BY sensor_id, sid
 
 def count_window_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = sensor_readings(spark, tables_dir, ["seq", "sensor_id", "temperature"])
-    return windows.count_window_mean(r, 10, 2, decimal_scale=SCALE)
+    return windows.count_window_mean(r, 10, 2)
 
 
 COUNT_WINDOW_MEAN_SQL = f"""
@@ -90,8 +84,8 @@ WITH k AS (
 ), w AS (
   SELECT sensor_id, seq, k,
          count(*) OVER (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS row_count,
-         CAST(sum(CAST(temperature AS DECIMAL(18,1))) OVER (PARTITION BY sensor_id ORDER BY seq
-              ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS DOUBLE) AS s
+         sum(temperature) OVER (PARTITION BY sensor_id ORDER BY seq
+              ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS s
   FROM k
 )
 SELECT sensor_id, seq, row_count, s / row_count AS mean_temperature FROM w WHERE k % 2 = 0
@@ -100,7 +94,7 @@ SELECT sensor_id, seq, row_count, s / row_count AS mean_temperature FROM w WHERE
 
 def count_window_tumbling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = sensor_readings(spark, tables_dir, ["seq", "sensor_id", "temperature"])
-    return windows.count_window_tumbling_mean(r, 10, decimal_scale=SCALE)
+    return windows.count_window_tumbling_mean(r, 10)
 
 
 COUNT_WINDOW_TUMBLING_MEAN_SQL = f"""
@@ -201,8 +195,8 @@ w AS (
          sum(CASE WHEN status = 'late_ok' THEN 1 ELSE 0 END) OVER (PARTITION BY sensor_id, ws ORDER BY seq
              ROWS UNBOUNDED PRECEDING) AS late_rank,
          count(*) OVER (PARTITION BY sensor_id, ws ORDER BY seq ROWS UNBOUNDED PRECEDING) AS run_n,
-         CAST(sum(CAST(temperature AS DECIMAL(18,1))) OVER (PARTITION BY sensor_id, ws ORDER BY seq
-             ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS run_s
+         sum(temperature) OVER (PARTITION BY sensor_id, ws ORDER BY seq
+             ROWS UNBOUNDED PRECEDING) AS run_s
   FROM c WHERE status <> 'too_late'
 )
 SELECT sensor_id, ws AS window_start_ms, ws + {size_ms} AS window_end_ms, 1 AS firing,
@@ -216,7 +210,7 @@ FROM k WHERE status = 'late_ok'
 
 def allowed_lateness_refire(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = sensor_readings(spark, tables_dir, ["seq", "sensor_id", "ts", "temperature"])
-    firings, _ = watermarks.refiring_window_means(r, 5000, 2000, 60000, decimal_scale=SCALE)
+    firings, _ = watermarks.refiring_window_means(r, 5000, 2000, 60000)
     return firings
 
 
@@ -227,7 +221,7 @@ def late_window_mean_side_output(spark: SparkSession, tables_dir: str) -> DataFr
     """Two-second window means with one minute of lateness; too-late readings
     are written unchanged to a side output next to the job's work folder."""
     r = sensor_readings(spark, tables_dir)
-    firings, too_late = watermarks.refiring_window_means(r, 2000, 2000, 60000, decimal_scale=SCALE)
+    firings, too_late = watermarks.refiring_window_means(r, 2000, 2000, 60000)
     too_late.write.parquet(new_work_dir(spark, "late_window_mean_side_output"))
     return firings
 
@@ -237,7 +231,7 @@ LATE_WINDOW_MEAN_SIDE_OUTPUT_SQL = _refire_sql(2000, 60000)
 
 def stream_session_mean_watermark_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = sensor_readings(spark, tables_dir, ["seq", "sensor_id", "ts", "temperature"])
-    return watermarks.watermarked_session_mean(r, 60, 2000, decimal_scale=SCALE)
+    return watermarks.watermarked_session_mean(r, 60, 2000)
 
 
 STREAM_SESSION_MEAN_WATERMARK_SQL = f"""

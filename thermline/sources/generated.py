@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from thermline.streaming.runtime import VersionedState, write_batch
+from thermline.streaming.runtime import VersionedState, committed_dir, write_batch
 
 START_MEAN = 60.0
 START_SD = 20.0
@@ -103,7 +103,7 @@ def walk_writer(
         base = F.coalesce(F.col("_last"), F.col("init"))
         out = rows.select("sensor_id", "round", "ts", (base + F.sum("step").over(w)).alias("temperature"))
         write_batch(out, out_dir, batch_id)
-        written = spark.read.schema(READING).parquet(f"{out_dir}/batch={batch_id}")
+        written = spark.read.schema(READING).parquet(committed_dir(spark, out_dir, batch_id))
         last = written.groupBy("sensor_id").agg(F.max_by("temperature", "round").alias("_last"))
         state.write(prev.join(last.select("sensor_id"), "sensor_id", "left_anti").unionByName(last), batch_id)
 

@@ -7,9 +7,7 @@ are read with the file source, batch or streaming, so jobs run unchanged over
 either.
 
 A restarted copier can deliver a record twice: the copies share topic,
-partition, offset and timestamp. Deduplication keys on all four so a
-streaming deduplication can expire its state with a watermark on the append
-time.
+partition and offset, on which records are deduplicated.
 """
 
 from __future__ import annotations
@@ -39,7 +37,7 @@ RECORD_SCHEMA = StructType(
         StructField("timestampType", IntegerType()),
     ]
 )
-RECORD_ID = ["topic", "partition", "offset", "timestamp"]
+RECORD_ID = ["topic", "partition", "offset"]
 READINGS_TOPIC = "sensor-readings"
 
 
@@ -77,35 +75,29 @@ def archive_batch(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def dedupe_records(records: DataFrame, watermark: str = "6 hours") -> DataFrame:
-    """One row per (topic, partition, offset).
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """One row per (topic, partition, offset), however late a record comes.
 
-    On a stream the deduplication state expires ``watermark`` behind the
-    latest append time, which bounds it; records appended longer ago than that
-    (a partition lagging far behind the others) count as late and are
-    dropped by Spark, so the horizon should exceed the worst partition lag.
+    On a stream the state store keeps every offset seen. Only archived copies need
+    this: a live topic delivers each offset once per checkpoint.
     """
-    if records.isStreaming:
-        return records.withWatermark("timestamp", watermark).dropDuplicates(RECORD_ID)
     return records.dropDuplicates(RECORD_ID)
 
 
-def decoded(records: DataFrame, topic: str | None = READINGS_TOPIC, dedupe_horizon: str = "6 hours") -> DataFrame:
+def decoded(records: DataFrame, topic: str | None = READINGS_TOPIC) -> DataFrame:
     """Deduplicated records of ``topic`` with the value decoded as UTF-8 text."""
     r = records.where(F.col("topic") == F.lit(topic)) if topic else records
-    r = dedupe_records(r, dedupe_horizon)
+    r = dedupe_records(r)
     return r.select("topic", "partition", "offset", "timestamp", F.decode("value", "UTF-8").alias("value"))
 
 
-def parsed_messages(
-    records: DataFrame, topic: str = READINGS_TOPIC, mode: str = "drop", dedupe_horizon: str = "6 hours"
-) -> DataFrame:
+def parsed_messages(records: DataFrame, topic: str = READINGS_TOPIC, mode: str = "drop") -> DataFrame:
     """Readings parsed from message values: partition, offset, timestamp, sensor_id, ts, temperature.
 
     Null and empty values are skipped; ``mode`` is as in
     :func:`thermline.operators.parsing.parse_sensor_lines`.
     """
-    d = decoded(records, topic, dedupe_horizon).drop("topic")
+    d = decoded(records, topic).drop("topic")
     return parsing.parse_sensor_lines(d, "value", ["partition", "offset", "timestamp"], mode=mode)
 
 

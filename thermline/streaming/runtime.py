@@ -21,6 +21,8 @@ over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,8 +35,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id}"
+def batch_dirs(root: str, batch_id: int) -> Iterator[str]:
+    """Folders for the attempts to write one micro-batch: ``batch=7``, ``batch=07``, ..."""
+    name = str(batch_id)
+    while True:
+        yield f"{root}/batch={name}"
+        name = f"0{name}"
+
+
+def committed_dir(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The folder of micro-batch ``batch_id`` whose write has committed, if any."""
+    for path in batch_dirs(root, batch_id):
+        if committed(spark, path):
+            return path
+        if not path_exists(spark, path):
+            return None
 
 
 def committed(spark: SparkSession, path: str) -> bool:
@@ -43,18 +58,22 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write the output of one micro-batch once; a replay finds it committed and skips."""
-    path = batch_dir(root, batch_id)
-    if committed(df.sparkSession, path):
+    """Write the output of one micro-batch once; a replay finds it committed and skips.
+
+    What a write that stopped half-way has left is neither read nor touched: the next
+    attempt takes a folder of its own.
+    """
+    if committed_dir(df.sparkSession, root, batch_id):
         return
-    df.write.mode("append").format(fmt).save(path)
+    df.write.format(fmt).save(next(p for p in batch_dirs(root, batch_id) if not path_exists(df.sparkSession, p)))
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Union of all per-batch outputs below ``root`` (empty if none yet)."""
-    if not path_exists(spark, root):
+    paths = [p for b in batch_ids(spark, root) if (p := committed_dir(spark, root, b))]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(root)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
 
 class VersionedState:
@@ -67,9 +86,9 @@ class VersionedState:
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """State as of the newest version written before batch ``batch_id``
         (empty before the first). Batches without input write no version."""
-        earlier = [b for b in batch_ids(spark, self.root) if b < batch_id and committed(spark, batch_dir(self.root, b))]
-        if earlier:
-            return spark.read.schema(self.schema).parquet(batch_dir(self.root, earlier[-1]))
+        for b in reversed(batch_ids(spark, self.root)):
+            if b < batch_id and (path := committed_dir(spark, self.root, b)):
+                return spark.read.schema(self.schema).parquet(path)
         return spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
@@ -80,7 +99,7 @@ class VersionedState:
         b = latest_committed(spark, self.root)
         if b is None:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(batch_dir(self.root, b))
+        return spark.read.schema(self.schema).parquet(committed_dir(spark, self.root, b))
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
@@ -99,11 +118,11 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
+    ids = set()
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
+            ids.add(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
@@ -121,5 +140,4 @@ def skip_empty(fn):
 
 def latest_committed(spark: SparkSession, root: str) -> int | None:
     """Id of the newest committed per-batch folder below ``root``, if any."""
-    ids = [b for b in batch_ids(spark, root) if committed(spark, batch_dir(root, b))]
-    return ids[-1] if ids else None
+    return next((b for b in reversed(batch_ids(spark, root)) if committed_dir(spark, root, b)), None)

@@ -21,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StructField, StructType
 
 from thermline.operators.rolling import usable
 from thermline.operators.watermarks import prior_max, window_start_ms
-from thermline.streaming.runtime import VersionedState, latest_committed, read_batches, skip_empty, write_batch
+from thermline.streaming.runtime import VersionedState, committed_dir, latest_committed, read_batches, skip_empty, write_batch
 
 MAX_SCHEMA = StructType([StructField("_max_ms", LongType())])
 
@@ -133,7 +133,7 @@ def event_window_results(
     last = latest_committed(spark, f"{state_dir}/open")
     if last is None:
         return emitted
-    rest = spark.read.parquet(f"{state_dir}/open/batch={last}")
+    rest = spark.read.parquet(committed_dir(spark, f"{state_dir}/open", last))
     return emitted.unionByName(_window_rows(rest, list(keys), size_ms, list(record)))
 
 
@@ -152,7 +152,7 @@ def session_writer(
     bound_ms: int = 2000,
     keys=("sensor_id",),
     order=("seq",),
-    decimal_scale: int = 1,
+    decimal_scale: int | None = None,
 ) -> DataStreamWriter:
     """Session means per key on event time ``ts`` (seconds), with a bounded watermark.
 
@@ -162,7 +162,7 @@ def session_writer(
     """
     keys, order = list(keys), list(order)
     key_fields = [readings.schema[k] for k in keys]
-    sum_type = DecimalType(38, decimal_scale)
+    sum_type = DoubleType() if decimal_scale is None else DecimalType(38, decimal_scale)
     open_schema = StructType(
         [*key_fields, *[StructField(n, t) for n, t in SESSION_OPEN], StructField("s", sum_type)]
     )
@@ -237,7 +237,7 @@ def session_results(spark: SparkSession, out_dir: str, state_dir: str, schema: S
     last = latest_committed(spark, f"{state_dir}/open")
     if last is None:
         return emitted
-    rest = spark.read.parquet(f"{state_dir}/open/batch={last}")
+    rest = spark.read.parquet(committed_dir(spark, f"{state_dir}/open", last))
     return emitted.unionByName(_session_rows(rest, list(keys), gap_s))
 
 
@@ -251,7 +251,7 @@ def refiring_window_writer(
     lateness_ms: int = 60000,
     keys=("sensor_id",),
     order=("seq",),
-    decimal_scale: int = 1,
+    decimal_scale: int | None = None,
 ) -> DataStreamWriter:
     """Window means that fire on time and again for each allowed late reading.
 
@@ -264,7 +264,7 @@ def refiring_window_writer(
     """
     keys, order = list(keys), list(order)
     cols = readings.columns
-    sum_type = DecimalType(38, decimal_scale)
+    sum_type = DoubleType() if decimal_scale is None else DecimalType(38, decimal_scale)
     key_fields = [readings.schema[k] for k in keys]
     win_schema = StructType(
         [
@@ -383,7 +383,7 @@ def refiring_results(spark: SparkSession, out_dir: str, state_dir: str, schema:
     last = latest_committed(spark, f"{state_dir}/windows")
     if last is None:
         return emitted
-    rest = spark.read.parquet(f"{state_dir}/windows/batch={last}").where((F.col("on_n") > 0) & (F.col("on_fired") == 0))
+    rest = spark.read.parquet(committed_dir(spark, f"{state_dir}/windows", last)).where((F.col("on_n") > 0) & (F.col("on_fired") == 0))
     pending = rest.select(
         *keys,
         "window_start_ms",
@@ -402,7 +402,7 @@ def count_window_writer(
     slide: int = 2,
     keys=("sensor_id",),
     order=("seq",),
-    decimal_scale: int = 1,
+    decimal_scale: int | None = None,
     tumbling: bool = False,
 ) -> DataStreamWriter:
     """Count windows per key on a stream (null and NaN temperatures ignored).
