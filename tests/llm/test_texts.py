@@ -86,8 +86,9 @@ def test_cut_characters_are_dropped(spark):
     assert [r[0] for r in df.select(repeats.whole_characters(F.col("d"))).collect()] == ["aé€𝄞z", "€𝄞z", "aé€"]
 
 
-@pytest.mark.parametrize("counted", [False, True])
-def test_near_duplicates_match_brute_force(spark, counted):
+@pytest.mark.parametrize("counted, rows", [(False, 5), (True, 5), (False, 1)])
+def test_near_duplicates_match_brute_force(spark, counted, rows):
+    # With one row in a band, a bucket holds many documents that are no duplicates.
     rng = random.Random(3)
     texts = list(ODD)
     for _ in range(12):
@@ -97,6 +98,9 @@ def test_near_duplicates_match_brute_force(spark, counted):
             for _ in range(rng.randrange(0, 4)):
                 copy[rng.randrange(len(copy))] = f"new{rng.random()}"
             texts.append(" ".join(copy))
+    form = words(rng, 100)
+    texts += [" ".join(form + words(rng, 30) + [f"form{i // 2}"] * 6) for i in range(40)]
+    texts += [t + " end" for t in texts[-9:]]
     sets = []
     for t in texts:
         w = (t or "").split()
@@ -108,7 +112,7 @@ def test_near_duplicates_match_brute_force(spark, counted):
             if sets[i] and sets[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
-    found = minhash.near_duplicates(frame(spark, texts), counted=counted)
+    found = minhash.near_duplicates(frame(spark, texts), counted=counted, rows=rows)
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(group))
 
 

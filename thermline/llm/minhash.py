@@ -142,8 +142,10 @@ def near_duplicates(
     without words, is in a class of its own; rows repeated under one id come out once each.
 
     With the default bands, two documents at 0.8 miss each other with probability 7e-6.
-    In each band's bucket the members meet one pivot, not each other. While a bucket
-    holds several classes it gets another pivot, until no pivot finds a new link.
+    In each band's bucket the members meet a few pivots, not each other. A pivot has then
+    met everyone and leaves; the bucket goes on with more pivots while documents of
+    different classes are left in it, so every two of them are compared unless their
+    classes have joined before.
     """
     known = saved(signed(docs, bands, rows, words, counted), "signatures")
     each = known.select("doc_id", F.explode("bands").alias("band"))
@@ -153,22 +155,28 @@ def near_duplicates(
     classes = saved(buckets.select("doc_id", "class_id").distinct(), "classes")
     sets = saved(known.join(classes, "doc_id", "left_semi").select("doc_id", "shingles").dropDuplicates(["doc_id"]), "sets")
     turn = 0
-    while True:
+    while not buckets.isEmpty():
+        # Four times the pivots each turn: a bucket of many different documents takes few turns.
+        order = F.xxhash64(F.lit(turn), "doc_id")
+        member = F.struct(order.alias("h"), F.col("doc_id").alias("pivot"), F.col("class_id").alias("other"))
+        pivots = buckets.groupBy("band", F.pmod(order, F.lit(4**turn)).alias("part")).agg(F.min(member).alias("p"))
+        pivots = saved(pivots.select("band", "p.pivot", "p.other"), "pivots")
+        one, two = F.struct("doc_id", "class_id"), F.struct(F.col("pivot").alias("doc_id"), F.col("other").alias("class_id"))
+        pairs = buckets.join(pivots, "band").where("class_id <> other").select(F.least(one, two).alias("x"), F.greatest(one, two).alias("y")).distinct()
+        side = lambda name: sets.select(F.col("doc_id").alias(f"{name}_id"), F.col("shingles").alias(f"{name}_set"))
+        compared = pairs.join(side("x"), F.col("x.doc_id") == F.col("x_id")).join(side("y"), F.col("y.doc_id") == F.col("y_id"))
+        both, total = F.size(F.array_intersect("x_set", "y_set")), F.size("x_set") + F.size("y_set")
+        compared = compared.select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"), both.alias("both"), total.alias("total"))
+        links = saved(compared.where(F.col("both") >= similarity * (F.col("total") - F.col("both"))).select("a", "b").distinct(), "links")
+        buckets = buckets.join(pivots.select("band", F.col("pivot").alias("doc_id")), ["band", "doc_id"], "left_anti")
+        if not links.isEmpty():
+            # New links join classes, so each turn works on a smaller graph.
+            joined = saved(components(links), "joined")
+            renamed = lambda df: df.join(joined, F.col("class_id") == F.col("node"), "left").withColumn("class_id", F.coalesce("component", "class_id")).drop("node", "component")
+            classes, buckets = saved(renamed(classes), "classes"), saved(renamed(buckets), "buckets")
+        mixed = buckets.groupBy("band").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b").select("band")
+        buckets = saved(buckets.join(mixed, "band", "left_semi"), "buckets")
         turn += 1
-        member = F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("h"), F.col("doc_id").alias("pivot"), F.col("class_id").alias("other"))
-        pivots = buckets.groupBy("band").agg(F.min(member).alias("p"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
-        pivots = pivots.where("a < b").select("band", "p.pivot", "p.other")
-        pairs = buckets.join(pivots, "band").where("class_id <> other").select("doc_id", "class_id", "pivot", "other").distinct()
-        both = F.size(F.array_intersect("shingles", "t"))
-        compared = pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("t")), "pivot")
-        compared = compared.select("class_id", "other", both.alias("both"), (F.size("shingles") + F.size("t")).alias("all"))
-        # New links join classes, so each turn works on a smaller graph.
-        links = saved(compared.where(F.col("both") >= similarity * (F.col("all") - F.col("both"))).select(F.col("class_id").alias("a"), F.col("other").alias("b")).distinct(), "links")
-        if links.isEmpty():
-            break
-        joined = saved(components(links), "joined")
-        renamed = lambda df: df.join(joined, F.col("class_id") == F.col("node"), "left").withColumn("class_id", F.coalesce("component", "class_id")).drop("node", "component")
-        classes, buckets = saved(renamed(classes), "classes"), saved(renamed(buckets), "buckets")
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(classes, "doc_id", "left")
     found = found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
