@@ -7,9 +7,10 @@ import math
 import duckdb
 import pytest
 
-from thermline.plans import landing, messages, readings, streams, text, user, windows
+from thermline.plans import landing, messages, orders, readings, reconciliation, streams, text, topics, user, windows
 
 TABLES = ["sensor_readings", "sensor_messages", "landing_lines", "text_lines", "sensor_temp", "events", "documents"]
+TABLES += ["orders", "gateway_lines", "gateway_deliveries"]
 
 PAIRS = {
     "temperature_jump_alert": (readings.temperature_jump_alert, readings.TEMPERATURE_JUMP_ALERT_SQL),
@@ -82,6 +83,13 @@ PAIRS = {
     "sensor_id_variants": (readings.sensor_id_variants, readings.SENSOR_ID_VARIANTS_SQL),
     "landing_file_summary": (landing.landing_file_summary, landing.LANDING_FILE_SUMMARY_SQL),
     "deduplicated_readings": (readings.deduplicated_readings, readings.DEDUPLICATED_READINGS_SQL),
+    "customer_record_orders": (orders.customer_record_orders, orders.CUSTOMER_RECORD_ORDERS_SQL),
+    "ingest_reconciliation": (reconciliation.ingest_reconciliation, reconciliation.INGEST_RECONCILIATION_SQL),
+    "sensor_history_merge": (reconciliation.sensor_history_merge, reconciliation.SENSOR_HISTORY_MERGE_SQL),
+    "late_window_corrections": (windows.late_window_corrections, windows.LATE_WINDOW_CORRECTIONS_SQL),
+    "topic_sensor_extremes": (topics.topic_sensor_extremes, topics.TOPIC_SENSOR_EXTREMES_SQL),
+    "topic_window_report": (topics.topic_window_report, topics.TOPIC_WINDOW_REPORT_SQL),
+    "user_label_split_merge": (user.user_label_split_merge, user.USER_LABEL_SPLIT_MERGE_SQL),
 }
 
 

@@ -8,8 +8,9 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from thermline.operators import rolling
+from thermline.operators import rolling, routing
 
 OFF = 1547718000
 
@@ -189,3 +190,20 @@ def test_null_keys_are_a_key_like_any_other(spark, rows_per_bucket):
             expect.append(seq)
         last[sid] = t
     assert sorted(r.seq for r in alerts) == expect
+
+
+def test_record_breakers_skip_odd_rows_and_span_buckets(spark):
+    rows = [(1, "a", "2024-03-30 01:00", 5.0), (2, "a", "2024-03-31 01:30", 5.0), (3, "a", "2024-03-31 02:30", 7.0)]
+    rows += [(4, "a", "2024-04-01 00:00", float("nan")), (5, "a", None, 99.0), (6, None, "2024-04-01 00:00", 99.0)]
+    rows += [(7, "a", "2024-04-02 00:00", 6.0), (8, "a", "2024-04-03 00:00", 9.0), (9, "b", "2024-01-01 00:00", 1.0)]
+    df = spark.createDataFrame(rows, "id int, who string, at string, worth double").withColumn("at", F.col("at").cast("timestamp_ntz"))
+    for size in (1000, 1):
+        got = rolling.record_breakers(df, "who", "worth", ["at", "id"], {"old_id": "id", "old": "worth"}, size)
+        assert sorted((r.id, r.old_id, r.old) for r in got.collect()) == [(3, 1, 5.0), (8, 3, 7.0)]
+
+
+def test_rows_go_to_every_stream_of_their_labels(spark):
+    df = spark.createDataFrame([(1, ["x", "y"]), (2, ["y", "z"]), (3, None), (4, [None]), (5, [])], "id int, tags array<string>")
+    shape = lambda name: F.struct("id", F.lit(name).alias("stream"))
+    got = routing.route_and_merge(df, F.col("tags"), [(["x"], shape("one")), (["y", "z"], shape("two"))])
+    assert sorted(map(tuple, got.collect())) == [(1, "one"), (1, "two"), (2, "two")]

@@ -78,7 +78,12 @@ def bucketize(
         if math.ceil(n / rows_per_bucket) > 1:
             raise ValueError(f"cannot cut a {dtype} order into ranges; lead the order with a numeric column")
         return df.withColumn(bucket_col, F.lit(0)), 1
-    as_double = F.unix_micros(order) if dtype.startswith("timestamp") else order
+    as_double = F.unix_micros(order) if dtype == "timestamp" else order
+    if dtype in ("date", "timestamp_ntz"):
+        # Local times have no instant; a cast to one could go back where clocks change.
+        as_double = F.unix_date(order.cast("date")) * F.lit(86400)
+    if dtype == "timestamp_ntz":
+        as_double = as_double + F.hour(order) * 3600 + F.minute(order) * 60 + F.second(order)
     keyed = df.withColumn(key, as_double.cast("double"))
     grid = [i / GRID for i in range(1, GRID)]
     stats = keyed.agg(

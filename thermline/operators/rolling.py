@@ -270,3 +270,55 @@ def temperature_jump_alert(
     return prev.where(jump_exceeds(F.col("previous_temperature"), F.col("temperature"), threshold)).select(
         *out_cols, "previous_temperature", "temperature"
     )
+
+
+def record_breakers(
+    rows: DataFrame, key: str, field: str, order, record: dict[str, str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Rows whose ``field`` exceeds that of every earlier row of ``key``, with the record they beat.
+
+    ``record`` maps output names to columns of the beaten row. Rows with a null in
+    ``key``, ``field`` or ``order`` or a NaN ``field`` are skipped; a key's first row beats nothing.
+    """
+    order = list(order)
+    used = rows.dropna(subset=[key, field, *order])
+    if rows.schema[field].dataType.typeName() in ("double", "float"):
+        used = used.where(~F.isnan(field))
+    j, part, _ = ordered_scan(used, [key], order, {"_max": F.max(field)}, {"_cmax": F.max("_max")}, rows_per_bucket)
+    best = F.greatest(F.col("_cmax").cast(rows.schema[field].dataType), F.max(field).over(_running(part, order, -1)))
+    records = j.withColumn("_before", best).where(F.col("_before").isNull() | (F.col(field) > F.col("_before")))
+    # Each record replaces the one before it, so the beaten row is the previous record.
+    records = records.select(*rows.columns, F.struct(*[F.col(c).alias(name) for name, c in record.items()]).alias("_record"))
+    beaten = previous_value(records, [key], order, "_record", "_beaten", rows_per_bucket)
+    return beaten.where(F.col("_beaten").isNotNull()).select(*rows.columns, "_beaten.*")
+
+
+def extreme_records(rows: DataFrame, field: str, record: list[str], order: list[str]) -> tuple[Column, Column]:
+    """Structs whose maximum and minimum are the records with the highest and lowest ``field``; the earliest wins ties."""
+    place = [F.unix_micros(c) if rows.schema[c].dataType.typeName() == "timestamp" else F.col(c).cast("long") for c in order]
+    taken = F.struct(*record).alias("record")
+    value = F.col(field).alias("value")
+    return (
+        F.struct(value, F.struct(*[F.bitwise_not(p).alias(c) for p, c in zip(place, order)]).alias("place"), taken),
+        F.struct(value, F.struct(*[p.alias(c) for p, c in zip(place, order)]).alias("place"), taken),
+    )
+
+
+def rolling_extremes(
+    rows: DataFrame, field: str, record: list[str], keys, order, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Add ``_highest`` and ``_lowest``: the key's extreme records so far (see :func:`extreme_records`).
+
+    Rows whose ``field`` is null or NaN are dropped first.
+    """
+    keys, order = list(keys), list(order)
+    high, low = extreme_records(rows, field, record, order)
+    marked = usable(rows, field).withColumn("_high", high).withColumn("_low", low)
+    summary = {"_h": F.max("_high"), "_l": F.min("_low")}
+    j, part, _ = ordered_scan(marked, keys, order, summary, {"_ch": F.max("_h"), "_cl": F.min("_l")}, rows_per_bucket)
+    w, kind = _running(part, order), marked.schema
+    return j.select(
+        *rows.columns,
+        F.greatest(F.col("_ch").cast(kind["_high"].dataType), F.max("_high").over(w)).alias("_highest"),
+        F.least(F.col("_cl").cast(kind["_low"].dataType), F.min("_low").over(w)).alias("_lowest"),
+    )

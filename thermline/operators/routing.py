@@ -131,3 +131,15 @@ def assign_event_time(readings: DataFrame, unit: str = "seconds", ts_col: str =
     else:
         raise ValueError("unit must be 'seconds' or 'milliseconds'")
     return readings.withColumn("event_time", et)
+
+
+def route_and_merge(rows: DataFrame, labels: Column, routes: list[tuple[list[str], Column]]) -> DataFrame:
+    """Send rows to streams by the caller's labels, shape each stream and merge the results.
+
+    ``labels`` gives a row any number of labels. Each route takes, once each, the rows
+    with any of its labels and turns them into its struct; all structs have the same
+    fields. A row that several routes take comes out once for each. One scan serves all.
+    """
+    carries = lambda wanted: F.coalesce(F.arrays_overlap("_labels", F.array(*[F.lit(w) for w in wanted])), F.lit(False))
+    shaped = F.array(*[F.when(carries(wanted), shape) for wanted, shape in routes])
+    return rows.withColumn("_labels", labels).select(F.inline(F.filter(shaped, lambda s: s.isNotNull())))

@@ -220,3 +220,24 @@ USER_SINK_UPSERT_SQL = streams.JDBC_LATEST_TEMPERATURE_UPSERT_SQL
 LABELLED_TEXT_SINK_SQL = readings.LABELLED_TEXT_SINK_SQL
 REPARTITION_BY_SENSOR_SQL = readings.READINGS_SQL
 REPARTITION_TO_N_FILES_SQL = readings.READINGS_SQL
+
+
+def user_label_split_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings routed by labels for heat and sensor faults, each stream shaped and merged again."""
+    r = sensor_readings(spark, tables_dir, ["seq", "sensor_id", "temperature"])
+    t = F.col("temperature")
+    high, fault = routing.is_high(t, 30.0), F.coalesce(t.isin(-127.0, 85.0), F.lit(False))
+    labels = F.array(F.when(high, "High").otherwise("Low"), F.when(fault, "Fault"))
+    shape = lambda temperature, status: F.struct("seq", "sensor_id", temperature.alias("temperature"), status.alias("status"))
+    warning = shape(t, F.lit("Warning: High Temperature"))
+    state = shape(F.lit(None).cast("double"), F.when(fault, "Fault").otherwise("Normal"))
+    return routing.route_and_merge(r, labels, [(["High"], warning), (["Low", "Fault"], state)])
+
+
+USER_LABEL_SPLIT_MERGE_SQL = """
+SELECT seq, sensor_id, temperature, 'Warning: High Temperature' AS status FROM sensor_readings
+WHERE temperature > 30.0 AND NOT isnan(temperature)
+UNION ALL
+SELECT seq, sensor_id, NULL, CASE WHEN temperature IN (-127.0, 85.0) THEN 'Fault' ELSE 'Normal' END FROM sensor_readings
+WHERE temperature IS NULL OR isnan(temperature) OR temperature <= 30.0 OR temperature = 85.0
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermline.operators import watermarks, windows
+from thermline.operators.rolling import usable
 from thermline.session import new_work_dir
 from thermline.sources.tables import sensor_readings
 
@@ -251,3 +252,38 @@ SELECT sensor_id, min(ts) * 1000 AS session_start_ms, (max(ts) + 60) * 1000 AS s
        count(*) AS row_count, {_MEAN} AS mean_temperature
 FROM g GROUP BY sensor_id, sid
 """
+
+
+def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published two-second window means, corrected by the readings that came too late for them.
+
+    The whole window table is written with the corrected means; the windows that changed are returned.
+    """
+    r = sensor_readings(spark, tables_dir, ["seq", "sensor_id", "ts", "temperature"])
+    c = watermarks.classify_late(usable(r), 2000, 2000, 60000)
+    # The last firing of a window covers all its readings but those too late.
+    late, t = F.col("status") == watermarks.TOO_LATE, F.col("temperature")
+    table = c.groupBy("sensor_id", "window_start_ms", (F.col("window_start_ms") + 2000).alias("window_end_ms")).agg(
+        F.count_if(late).alias("late_count"),
+        F.count_if(~late).alias("published_count"),
+        F.avg(F.when(~late, t)).alias("published_mean"),
+        F.count(t).alias("corrected_count"),
+        F.avg(t).alias("corrected_mean"),
+    )
+    path = new_work_dir(spark, "late_window_corrections")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path).where("late_count > 0")
+
+
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH u AS (SELECT seq, sensor_id, ts, temperature FROM sensor_readings WHERE {_USABLE}),
+w AS (
+  SELECT *, (ts * 1000 // 2000) * 2000 AS window_start_ms,
+         max(ts * 1000) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm
+  FROM u
+), c AS (SELECT *, coalesce(window_start_ms + 61999 <= wm, false) AS late FROM w)
+SELECT sensor_id, window_start_ms, window_start_ms + 2000 AS window_end_ms, count(*) FILTER (late) AS late_count,
+       count(*) FILTER (NOT late) AS published_count, avg(temperature) FILTER (NOT late) AS published_mean,
+       count(*) AS corrected_count, avg(temperature) AS corrected_mean
+FROM c GROUP BY ALL HAVING count(*) FILTER (late) > 0
+"""
