@@ -144,13 +144,13 @@ def near_duplicates(
     With the default bands, two documents at 0.8 miss each other with probability 7e-6.
     In each band's bucket the members meet a few pivots, not each other. A pivot has then
     met everyone and leaves; the bucket goes on with more pivots while documents of
-    different classes are left in it, so every two of them are compared unless their
-    classes have joined before.
+    different classes are left in it. Two of them are compared unless their classes have
+    joined before, or their distances from the first pivot differ too much for a link.
     """
     known = saved(signed(docs, bands, rows, words, counted), "signatures")
     each = known.select("doc_id", F.explode("bands").alias("band"))
     full = each.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("band")
-    buckets = saved(each.join(full, "band").withColumn("class_id", F.col("doc_id")), "buckets")
+    buckets = saved(each.join(full, "band").withColumn("class_id", F.col("doc_id")).withColumn("away", F.lit(0.0)), "buckets")
     # Only documents that share a bucket go on; most of a corpus stays behind here.
     classes = saved(buckets.select("doc_id", "class_id").distinct(), "classes")
     sets = saved(known.join(classes, "doc_id", "left_semi").select("doc_id", "shingles").dropDuplicates(["doc_id"]), "sets")
@@ -158,17 +158,25 @@ def near_duplicates(
     while not buckets.isEmpty():
         # Four times the pivots each turn: a bucket of many different documents takes few turns.
         order = F.xxhash64(F.lit(turn), "doc_id")
-        member = F.struct(order.alias("h"), F.col("doc_id").alias("pivot"), F.col("class_id").alias("other"))
+        member = F.struct(order.alias("h"), F.col("doc_id").alias("pivot"), F.col("class_id").alias("other"), F.col("away").alias("at"))
         pivots = buckets.groupBy("band", F.pmod(order, F.lit(4**turn)).alias("part")).agg(F.min(member).alias("p"))
-        pivots = saved(pivots.select("band", "p.pivot", "p.other"), "pivots")
+        pivots = saved(pivots.select("band", "p.pivot", "p.other", "p.at"), "pivots")
         one, two = F.struct("doc_id", "class_id"), F.struct(F.col("pivot").alias("doc_id"), F.col("other").alias("class_id"))
-        pairs = buckets.join(pivots, "band").where("class_id <> other").select(F.least(one, two).alias("x"), F.greatest(one, two).alias("y")).distinct()
+        # Jaccard distance keeps the triangle inequality.
+        near = F.abs(F.col("away") - F.col("at")) <= 1 - similarity + 1e-9
+        pairs = buckets.join(pivots, "band").where(near & (F.col("class_id") != F.col("other"))).select(F.least(one, two).alias("x"), F.greatest(one, two).alias("y")).distinct()
         side = lambda name: sets.select(F.col("doc_id").alias(f"{name}_id"), F.col("shingles").alias(f"{name}_set"))
         compared = pairs.join(side("x"), F.col("x.doc_id") == F.col("x_id")).join(side("y"), F.col("y.doc_id") == F.col("y_id"))
         both, total = F.size(F.array_intersect("x_set", "y_set")), F.size("x_set") + F.size("y_set")
-        compared = compared.select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"), both.alias("both"), total.alias("total"))
-        links = saved(compared.where(F.col("both") >= similarity * (F.col("total") - F.col("both"))).select("a", "b").distinct(), "links")
-        buckets = buckets.join(pivots.select("band", F.col("pivot").alias("doc_id")), ["band", "doc_id"], "left_anti")
+        compared = saved(compared.select("x", "y", both.alias("both"), (total - both).alias("total")), "compared")
+        alike = compared.where(F.col("both") >= similarity * F.col("total"))
+        links = saved(alike.select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).distinct(), "links")
+        if turn == 0:
+            away = compared.select(F.col("x.doc_id").alias("x_id"), F.col("y.doc_id").alias("y_id"), (1 - F.col("both") / F.col("total")).alias("away"))
+            met = (F.least("doc_id", "pivot") == F.col("x_id")) & (F.greatest("doc_id", "pivot") == F.col("y_id"))
+            buckets = buckets.drop("away").join(pivots, "band").join(away, met).select("band", "doc_id", "class_id", "away")
+        else:
+            buckets = buckets.join(pivots.select("band", F.col("pivot").alias("doc_id")), ["band", "doc_id"], "left_anti")
         if not links.isEmpty():
             # New links join classes, so each turn works on a smaller graph.
             joined = saved(components(links), "joined")
