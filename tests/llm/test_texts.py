@@ -116,6 +116,13 @@ def test_near_duplicates_match_brute_force(spark, counted, rows):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_copies_and_repeated_ids_share_a_class(spark):
+    text = " ".join(f"w{i}" for i in range(90))
+    rows = [(7, text), (7, text), (3, text), (9, text + " end"), (5, text + " end"), (1, "other words"), (2, None), (4, None), (8, "x y"), (8, "z")]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.kept) for r in found) == sorted((i, 3 if i in (3, 5, 7, 9) else i, i not in (5, 7, 9)) for i, _ in rows)
+
+
 def test_signatures_estimate_weighted_similarity():
     items = np.arange(40, dtype=np.uint64)
     a, b = np.ones(40), np.ones(40)

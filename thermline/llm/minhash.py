@@ -142,12 +142,19 @@ def near_duplicates(
     without words, is in a class of its own; rows repeated under one id come out once each.
 
     With the default bands, two documents at 0.8 miss each other with probability 7e-6.
-    In each band's bucket the members meet a few pivots, not each other. A pivot has then
+    Documents with the same runs are one to the search, so a group of copies costs as much
+    as its different texts. In each band's bucket the members meet a few pivots, not each other. A pivot has then
     met everyone and leaves; the bucket goes on with more pivots while documents of
     different classes are left in it. Two of them are compared unless their classes have
     joined before, or their distances from the first pivot differ too much for a link.
     """
-    known = saved(signed(docs, bands, rows, words, counted), "signatures")
+    content = F.struct(F.xxhash64("shingles").alias("one"), F.xxhash64("bands").alias("two"))
+    known = saved(signed(docs, bands, rows, words, counted).withColumn("content", content), "signatures")
+    # One text stands for an id, and the smallest id for all documents with the same runs.
+    single = known.groupBy("doc_id").agg(F.min("content").alias("content"))
+    first = single.groupBy("content").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    copies = saved(single.join(first.where("copies > 1"), "content").where("doc_id <> first").select("doc_id", "first"), "copies")
+    known = known.join(copies, "doc_id", "left_anti")
     each = known.select("doc_id", F.explode("bands").alias("band"))
     full = each.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("band")
     buckets = saved(each.join(full, "band").withColumn("class_id", F.col("doc_id")).withColumn("away", F.lit(0.0)), "buckets")
@@ -185,6 +192,7 @@ def near_duplicates(
         mixed = buckets.groupBy("band").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b").select("band")
         buckets = saved(buckets.join(mixed, "band", "left_semi"), "buckets")
         turn += 1
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(classes, "doc_id", "left")
-    found = found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(copies, "doc_id", "left")
+    found = found.withColumn("first", F.coalesce("first", "doc_id")).join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
+    found = found.select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
     return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
