@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from thermline.operators import parsing, rolling, text
+from thermline.plans import streams
 from thermline.streaming import jobs
 from thermline.streaming.runtime import VersionedState, batch_ids, read_batches, run_to_end
 
@@ -290,3 +291,25 @@ def test_tumbling_mean_runs_on_a_stream(spark, scratch):
     got = sorted((r.sensor_id, r.window_start_ms, r.m) for r in latest.collect())
     batch = windows.tumbling_mean(spark.createDataFrame(rows, READINGS).withColumn("clock", F.timestamp_seconds("ts")), 15, "clock", decimal_scale=1)
     assert got == sorted((r.sensor_id, r.window_start_ms, r.mean_temperature) for r in batch.collect())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.temperature_jump_alert_stream,
+        streams.keyed_running_count_stream,
+        streams.user_keyed_state_jump,
+        streams.stream_session_mean_watermark,
+        streams.late_window_mean_side_output,
+    ],
+)
+def test_job_called_again_reads_only_new_files(spark, scratch, job):
+    rows = made_up_readings()
+    folder, work = f"{scratch}/tables/sensor_readings.parquet", f"{scratch}/work"
+    land_in_chunks(spark, rows[:100], READINGS, folder, 1)
+    job(spark, f"{scratch}/tables", work=work)
+    land_in_chunks(spark, rows[100:], READINGS, folder, 3)
+    resumed = job(spark, f"{scratch}/tables", work=work, files_per_batch=2)
+    at_once = job(spark, f"{scratch}/tables")
+    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, at_once.collect())) != []
+    assert len(spark.read.text(f"{work}/_ckpt/commits").select("_metadata.file_path").distinct().collect()) == 3

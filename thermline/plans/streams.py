@@ -1,7 +1,12 @@
 """Streaming jobs over the tables: each replays a table (or a broker archive)
-as a stream, runs the job to the end of the available input with a fresh
-checkpoint below ``spark.checkpoint.dir``, and returns the job's output read
-back from where the job wrote it."""
+as a stream, runs the job to the end of the available input, and returns the
+job's output read back from where the job wrote it.
+
+``work`` is the job's folder for checkpoint, state and output. Called again with
+the same folder, a job takes up where it stopped and reads only new files;
+without one, it starts afresh below ``spark.checkpoint.dir``. ``files_per_batch``
+bounds a micro-batch. Jobs that depend on the order of arrival need files that
+arrive in that order once a table is cut; uncut, any order of files is right."""
 
 from __future__ import annotations
 
@@ -41,32 +46,38 @@ MESSAGE_READING = StructType(
 MESSAGE_ORDER = ["timestamp", "partition", "offset"]
 
 
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.archive_stream(spark, table_path(tables_dir, "sensor_messages"))
+def _messages(spark: SparkSession, tables_dir: str, files_per_batch: int | None) -> DataFrame:
+    return messages.archive_stream(spark, table_path(tables_dir, "sensor_messages"), files_per_batch)
 
 
-def landing_readings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landing_readings_ingest(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Landed lines streamed file by file: readings to a table, bad lines to quarantine."""
-    work = new_work_dir(spark, "landing_readings_ingest")
-    lines = table_stream(spark, tables_dir, "landing_lines")
+    work = work or new_work_dir(spark, "landing_readings_ingest")
+    lines = table_stream(spark, tables_dir, "landing_lines", files_per_batch)
     run_to_end(jobs.ingest_writer(lines, f"{work}/readings", f"{work}/quarantine", ["path", "line_no"]), f"{work}/_ckpt")
     return read_batches(spark, f"{work}/readings", LANDING_READING).select(*LANDING_READING.fieldNames())
 
 
-def kafka_readings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kafka_readings_ingest(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The readings topic parsed into a typed table, once per offset."""
-    work = new_work_dir(spark, "kafka_readings_ingest")
-    recs = messages.decoded(_messages(spark, tables_dir))
+    work = work or new_work_dir(spark, "kafka_readings_ingest")
+    recs = messages.decoded(_messages(spark, tables_dir, files_per_batch))
     w = jobs.ingest_writer(recs, f"{work}/readings", f"{work}/quarantine", ["partition", "offset", "timestamp"])
     run_to_end(w, f"{work}/_ckpt")
     out = read_batches(spark, f"{work}/readings", MESSAGE_READING)
     return out.select("partition", "offset", "sensor_id", "ts", "temperature", "timestamp")
 
 
-def kafka_stream_jump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kafka_stream_jump_alerts(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Jump alerts over the readings topic, with the last temperature per sensor as state."""
-    work = new_work_dir(spark, "kafka_stream_jump_alerts")
-    recs = messages.decoded(_messages(spark, tables_dir))
+    work = work or new_work_dir(spark, "kafka_stream_jump_alerts")
+    recs = messages.decoded(_messages(spark, tables_dir, files_per_batch))
     w = jobs.jump_alert_writer(
         recs,
         f"{work}/alerts",
@@ -91,20 +102,24 @@ def kafka_stream_jump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{work}/alerts", schema).select(*schema.fieldNames())
 
 
-def kafka_latest_temperature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kafka_latest_temperature_upsert(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The latest-temperature table kept current from the readings topic."""
-    work = new_work_dir(spark, "kafka_latest_temperature_upsert")
-    parsed = messages.parsed_messages(_messages(spark, tables_dir))
+    work = work or new_work_dir(spark, "kafka_latest_temperature_upsert")
+    parsed = messages.parsed_messages(_messages(spark, tables_dir, files_per_batch))
     initial = sensor_temp(spark, tables_dir)
     w = jobs.latest_upsert_writer(parsed, f"{work}/table", initial, "sensor_id", "temperature", MESSAGE_ORDER)
     run_to_end(w, f"{work}/_ckpt")
     return _latest_or_initial(spark, f"{work}/table", initial)
 
 
-def jdbc_latest_temperature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def jdbc_latest_temperature_upsert(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The latest-temperature table after merging every reading micro-batch by id."""
-    work = new_work_dir(spark, "jdbc_latest_temperature_upsert")
-    readings = table_stream(spark, tables_dir, "sensor_readings").select("seq", "sensor_id", "temperature")
+    work = work or new_work_dir(spark, "jdbc_latest_temperature_upsert")
+    readings = table_stream(spark, tables_dir, "sensor_readings", files_per_batch).select("seq", "sensor_id", "temperature")
     initial = sensor_temp(spark, tables_dir)
     w = jobs.latest_upsert_writer(readings, f"{work}/table", initial, "sensor_id", "temperature", ["seq"])
     run_to_end(w, f"{work}/_ckpt")
@@ -118,9 +133,11 @@ def _latest_or_initial(spark: SparkSession, table_dir: str, initial: DataFrame)
     return state.latest(spark) if latest_committed(spark, table_dir) is not None else initial
 
 
-def _relay(spark: SparkSession, tables_dir: str, job: str, high_only: bool) -> DataFrame:
-    work = new_work_dir(spark, job)
-    parsed = messages.parsed_messages(_messages(spark, tables_dir))
+def _relay(
+    spark: SparkSession, tables_dir: str, job: str, high_only: bool, work: str | None, files_per_batch: int | None
+) -> DataFrame:
+    work = work or new_work_dir(spark, job)
+    parsed = messages.parsed_messages(_messages(spark, tables_dir, files_per_batch))
     if high_only:
         parsed = parsed.where(routing.is_high(F.col("temperature"), 30.0))
     values = routing.format_reading_text(parsed, "value", keep=("partition", "offset"))
@@ -130,14 +147,18 @@ def _relay(spark: SparkSession, tables_dir: str, job: str, high_only: bool) -> D
     return out.select("partition", "offset", F.decode("value", "UTF-8").alias("value"))
 
 
-def kafka_format_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kafka_format_relay(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Every parsed reading of the topic, rendered as record text and published keyless."""
-    return _relay(spark, tables_dir, "kafka_format_relay", high_only=False)
+    return _relay(spark, tables_dir, "kafka_format_relay", False, work, files_per_batch)
 
 
-def high_temperature_warning_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def high_temperature_warning_relay(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Record texts of readings above 30 degrees, published to a warnings topic."""
-    return _relay(spark, tables_dir, "high_temperature_warning_relay", high_only=True)
+    return _relay(spark, tables_dir, "high_temperature_warning_relay", True, work, files_per_batch)
 
 
 TOKEN_COUNT = StructType(
@@ -151,9 +172,11 @@ TOKEN_COUNT = StructType(
 )
 
 
-def _running_word_count(spark: SparkSession, tables_dir: str, job: str, files_per_trigger: int | None) -> DataFrame:
-    work = new_work_dir(spark, job)
-    lines = table_stream(spark, tables_dir, "text_lines", files_per_trigger)
+def _running_word_count(
+    spark: SparkSession, tables_dir: str, job: str, work: str | None, files_per_batch: int | None
+) -> DataFrame:
+    work = work or new_work_dir(spark, job)
+    lines = table_stream(spark, tables_dir, "text_lines", files_per_batch)
     tokens = text.tokenize(lines)
     w = jobs.running_count_writer(
         tokens,
@@ -169,20 +192,25 @@ def _running_word_count(spark: SparkSession, tables_dir: str, job: str, files_pe
     return out.select(*TOKEN_COUNT.fieldNames())
 
 
-def file_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_running_word_count(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Running count of each token's word over text files read as a stream."""
-    return _running_word_count(spark, tables_dir, "file_running_word_count", None)
+    return _running_word_count(spark, tables_dir, "file_running_word_count", work, files_per_batch)
 
 
-def line_feed_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def line_feed_running_word_count(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Running word counts over a feed of text files, one file per micro-batch."""
-    return _running_word_count(spark, tables_dir, "line_feed_running_word_count", 1)
+    return _running_word_count(spark, tables_dir, "line_feed_running_word_count", work, 1)
 
 
-def landing_file_echo(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landing_file_echo(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Every landed line, unchanged, written as a text (JSON lines) output."""
-    work = new_work_dir(spark, "landing_file_echo")
-    lines = table_stream(spark, tables_dir, "landing_lines").select("path", "line_no", F.col("value").alias("line"))
+    work = work or new_work_dir(spark, "landing_file_echo")
+    lines = table_stream(spark, tables_dir, "landing_lines", files_per_batch)
+    lines = lines.select("path", "line_no", F.col("value").alias("line"))
     run_to_end(jobs.json_lines_writer(lines, f"{work}/out"), f"{work}/_ckpt")
     schema = StructType(
         [StructField("path", StringType()), StructField("line_no", LongType()), StructField("line", StringType())]
@@ -200,12 +228,14 @@ ALERT = StructType(
 )
 
 
-def user_keyed_state_jump(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_keyed_state_jump(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The jump alert as a caller's keyed-state function on a stream of readings:
     each key's rows are delivered in seq order and its value is kept in
     checkpointed state between micro-batches."""
-    work = new_work_dir(spark, "user_keyed_state_jump")
-    r = table_stream(spark, tables_dir, "sensor_readings").select("seq", "sensor_id", "temperature")
+    work = work or new_work_dir(spark, "user_keyed_state_jump")
+    r = table_stream(spark, tables_dir, "sensor_readings", files_per_batch).select("seq", "sensor_id", "temperature")
     r = r.where(F.col("temperature").isNotNull())
     w = keyed_state_writer(r, jump_alert_fn(10.0), ALERT, f"{work}/out", f"{work}/state", ["sensor_id"], ["seq"])
     run_to_end(w, f"{work}/_ckpt")
@@ -363,13 +393,15 @@ EVENT_WINDOW = StructType(
 )
 
 
-def kafka_event_window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kafka_event_window_min_by(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Coldest reading per sensor and 5 s event-time window from the readings topic
     under a 2 s watermark, emitted as windows close; open windows fire at the end."""
     from thermline.streaming import windows as stream_windows
 
-    work = new_work_dir(spark, "kafka_event_window_min_by")
-    parsed = messages.parsed_messages(_messages(spark, tables_dir))
+    work = work or new_work_dir(spark, "kafka_event_window_min_by")
+    parsed = messages.parsed_messages(_messages(spark, tables_dir, files_per_batch))
     record = ["partition", "offset", "ts", "temperature"]
     w = stream_windows.event_window_min_by_writer(
         parsed, f"{work}/windows", f"{work}/state", 5000, 2000, ["sensor_id"], MESSAGE_ORDER, record
@@ -391,23 +423,27 @@ SESSION = StructType(
 )
 
 
-def stream_session_mean_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_session_mean_watermark(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Per-sensor session means on a stream of readings under a 2 s watermark,
     emitted as sessions close; open sessions are emitted at the end."""
     from thermline.streaming import windows as stream_windows
 
-    work = new_work_dir(spark, "stream_session_mean_watermark")
-    r = table_stream(spark, tables_dir, "sensor_readings").select("seq", "sensor_id", "ts", "temperature")
+    work = work or new_work_dir(spark, "stream_session_mean_watermark")
+    r = table_stream(spark, tables_dir, "sensor_readings", files_per_batch).select("seq", "sensor_id", "ts", "temperature")
     w = stream_windows.session_writer(r, f"{work}/sessions", f"{work}/state", 60, 2000, ["sensor_id"], ["seq"], 1)
     run_to_end(w, f"{work}/_ckpt")
     return stream_windows.session_results(spark, f"{work}/sessions", f"{work}/state", SESSION, ["sensor_id"], 60)
 
 
-def temperature_jump_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def temperature_jump_alert_stream(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Jump alerts over the readings table replayed as a stream; the last temperature
     per sensor is carried in checkpointed state, so a restart continues exactly."""
-    work = new_work_dir(spark, "temperature_jump_alert")
-    r = table_stream(spark, tables_dir, "sensor_readings").select("seq", "sensor_id", "temperature")
+    work = work or new_work_dir(spark, "temperature_jump_alert")
+    r = table_stream(spark, tables_dir, "sensor_readings", files_per_batch).select("seq", "sensor_id", "temperature")
     w = jobs.jump_alert_writer(r, f"{work}/alerts", f"{work}/state", ["sensor_id"], ["seq"], ["seq", "sensor_id"], 10.0)
     run_to_end(w, f"{work}/_ckpt")
     return read_batches(spark, f"{work}/alerts", ALERT).select(*ALERT.fieldNames())
@@ -419,18 +455,22 @@ KEYED_COUNT = StructType(
 GLOBAL_COUNT = StructType([StructField("seq", LongType()), StructField("count", LongType())])
 
 
-def keyed_running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyed_running_count_stream(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Running count per sensor over the readings replayed as a stream, counts carried in state."""
-    work = new_work_dir(spark, "keyed_running_count")
-    r = table_stream(spark, tables_dir, "sensor_readings").select("seq", "sensor_id")
+    work = work or new_work_dir(spark, "keyed_running_count")
+    r = table_stream(spark, tables_dir, "sensor_readings", files_per_batch).select("seq", "sensor_id")
     run_to_end(jobs.running_count_writer(r, f"{work}/out", f"{work}/state", ["sensor_id"], ["seq"]), f"{work}/_ckpt")
     return read_batches(spark, f"{work}/out", KEYED_COUNT).select(*KEYED_COUNT.fieldNames())
 
 
-def global_running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def global_running_count_stream(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Running count of all readings replayed as a stream, the total carried in state."""
-    work = new_work_dir(spark, "global_running_count")
-    r = table_stream(spark, tables_dir, "sensor_readings").select("seq")
+    work = work or new_work_dir(spark, "global_running_count")
+    r = table_stream(spark, tables_dir, "sensor_readings", files_per_batch).select("seq")
     run_to_end(jobs.running_count_writer(r, f"{work}/out", f"{work}/state", [], ["seq"]), f"{work}/_ckpt")
     return read_batches(spark, f"{work}/out", GLOBAL_COUNT).select(*GLOBAL_COUNT.fieldNames())
 
@@ -447,14 +487,16 @@ FIRING = StructType(
 )
 
 
-def late_window_mean_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_window_mean_side_output(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Two-second event-time window means on the readings stream under a 2 s watermark,
     re-fired for readings up to one minute late; later readings go unchanged to a
     side output next to the firings."""
     from thermline.streaming import windows as stream_windows
 
-    work = new_work_dir(spark, "late_window_mean_side_output")
-    r = table_stream(spark, tables_dir, "sensor_readings")
+    work = work or new_work_dir(spark, "late_window_mean_side_output")
+    r = table_stream(spark, tables_dir, "sensor_readings", files_per_batch)
     w = stream_windows.refiring_window_writer(
         r, f"{work}/firings", f"{work}/too_late", f"{work}/state", 2000, 2000, 60000, ["sensor_id"], ["seq"], 1
     )
