@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from thermline.llm import language, minhash, mixing, packing, quality, repeats, shared, urls
+from thermline.llm import language, minhash, mixing, packing, quality, queries, repeats, shared, urls
 
 DOCS = "doc_id bigint, text string, lang string, source string, row string, key string"
 
@@ -123,6 +123,19 @@ def test_copies_and_repeated_ids_share_a_class(spark):
     assert sorted((r.doc_id, r.class_id, r.kept) for r in found) == sorted((i, 3 if i in (3, 5, 7, 9) else i, i not in (5, 7, 9)) for i, _ in rows)
 
 
+def test_one_row_of_each_class_stays_whole(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(words(rng, 150, 10**6)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (7, d), (4, d), (None, d), (4, "short"), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", "x", "y") for i, t in rows], DOCS).repartition(3)
+    one = queries.keep_one_of_each_class(spark, docs, "")
+    expected = collections.Counter([(1, a), (None, b), (None, c), (4, d), (4, "short"), (5, None)])
+    assert one.columns == docs.columns
+    assert collections.Counter((r.doc_id, r.text) for r in one.collect()) == expected
+    left = queries.cut_repeats(spark, one, "").collect()
+    assert collections.Counter((r.doc_id, r.text) for r in left) == expected - collections.Counter([(5, None)])
+
+
 def test_signatures_estimate_weighted_similarity():
     items = np.arange(40, dtype=np.uint64)
     a, b = np.ones(40), np.ones(40)
