@@ -56,6 +56,24 @@ def test_failed_lines_go_and_a_gutted_document_is_rejected(spark):
     assert quality.keep_clean(docs).columns == docs.columns
 
 
+def test_lines_are_judged_by_their_length(spark):
+    rng = random.Random(9)
+    article = lambda: " ".join(words(rng, 300, 10**6))
+    good = [
+        article() + " « Oui », dit-elle. « Non », dit-il. « Bon », dit-elle. " + article(),
+        article() + " the new privacy policy was debated. " + article(),
+        article() + " a | b | c | d " + article(),
+        "« Quoi\u202f! — Toi\u202f? — Moi\u202f! — Jamais\u202f!\u00a0»",
+        "“No!” — “Yes!” — “Don’t!” she said… ‘Why?’",
+        "„Halt!“, rief er – »Nein!«",
+    ]
+    bad = ["home | news | about | contact", "Read our privacy policy", "Example Inc. All rights reserved. Terms of use", "=== *** === ###", "BUY!! THIS!! NOW!!", ("home | news | about | " * 40).strip()]
+    lines = spark.createDataFrame(list(enumerate(good + bad)), "i int, line string")
+    failed = {r.i: r.failed for r in lines.select("i", quality.failed_line(F.col("line")).alias("failed")).collect()}
+    assert [failed[i] for i in range(len(failed))] == [False] * len(good) + [True] * len(bad)
+    assert [r.text for r in quality.keep_clean(frame(spark, good[:3])).collect()] == good[:3]
+
+
 def removed(texts, length):
     data = [(t or "").encode() for t in texts]
     seen = collections.Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))

@@ -1,7 +1,7 @@
 """Line-first cleaning of documents.
 
-Every line is judged on its own: too many marks, a navigation bar, or a
-boilerplate phrase fails it. Failed lines are removed, and a document that loses
+Every line is judged on its own, in proportion to its length: too many odd marks,
+menu separators or boilerplate phrases fail it. Failed lines are removed, and a document that loses
 too much of its text that way is rejected. Base counts over the whole text reject
 very short and very repetitive documents as well. Everything is a per-row
 expression: no shuffle, no Python, and the cost is in proportion to the text.
@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-# Marks that running text uses rarely; brackets, quotes and sentence marks are fine.
-ODD_MARKS = r"[^\p{L}\p{M}\p{N}\s.,;:'\"()?/@_-]"
-SEPARATORS = r"[|»›•·]"
+# Marks that running text uses rarely; brackets, quotes, dashes, sentence marks and all kinds of spaces are fine,
+# but not exclamation marks in a row.
+ODD_MARKS = r"[^\p{L}\p{M}\p{N}\p{Z}\p{Pi}\p{Pf}\p{Pd}\s.,;:!?¡¿…'\"‚„()/@_،؛؟।、。，！？：；「」『』]|!(?=!)"
+# Guillemets are quotes in many languages, so they do not count as separators.
+SEPARATORS = r"[|•·]"
+# A line is a navigation bar with three separators or more, at least one in so many characters.
+MENU_ITEM = 40
+# A line is boilerplate with at least one phrase in so many characters.
+NOTICE = 100
 # Phrases of page furniture rather than prose.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)|"
@@ -45,8 +51,11 @@ def repeated_positions(packed: Column) -> Column:
 def failed_line(line: Column) -> Column:
     """True for a line that is punctuation noise, a navigation bar or boilerplate."""
     marks = F.regexp_count(line, F.lit(ODD_MARKS))
-    navigation = F.regexp_count(line, F.lit(SEPARATORS)) >= 3
-    return (marks * 20 > F.length(line)) | navigation | line.rlike(BOILERPLATE)
+    separators = F.regexp_count(line, F.lit(SEPARATORS))
+    navigation = (separators >= 3) & (separators * MENU_ITEM >= F.length(line))
+    # Only lines with a phrase have theirs counted.
+    boilerplate = line.rlike(BOILERPLATE) & (F.regexp_count(line, F.lit(BOILERPLATE)) * NOTICE >= F.length(line))
+    return (marks * 20 > F.length(line)) | navigation | boilerplate
 
 
 def assess(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_lost: float = 0.3) -> DataFrame:
