@@ -213,6 +213,18 @@ def test_languages_held_out(spark):
     assert language.identify(spark.createDataFrame(rows[:1], schema), nothing).collect()[0].lang_pred == "und"
 
 
+def test_a_shared_header_does_not_hide_the_language(spark):
+    rng = random.Random(10)
+    parts = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ein", "ung"]}
+    text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
+    header = "permission is hereby granted to any person " * 7
+    schema = "doc_id bigint, text string, lang string"
+    parser = language.learn(spark.createDataFrame([(i, header + text(lang, 200), lang) for i in range(20) for lang in parts], schema))
+    rows = [(i, text(lang, 40), lang) for i, lang in enumerate([*parts] * 5)]
+    found = {r.doc_id: r.lang_pred for r in language.identify(spark.createDataFrame(rows, schema), parser).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_phrases_are_the_longest_that_a_sample_holds():
     parser = language.CrossParser({"a": "abracadabra", "b": "zzz"})
     # abracadab | xra | dabra: a letter that no sample has belongs to the phrase after it.

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Texts are parsed in stretches of so many characters side by side; a phrase ends with its
@@ -107,15 +107,30 @@ class CrossParser:
         return out
 
 
+def passages(text: Column, seed: Column, characters: int, count: int = 5) -> Column:
+    """``characters`` of ``text`` from ``count`` places, one in each equal part of it; a shorter text stays whole.
+
+    Hashes of ``seed`` choose the places.
+    """
+    size, n = characters // count, F.length(text)
+    found = []
+    for k in range(count):
+        begin, end = F.floor(n * k / count), F.floor(n * (k + 1) / count)
+        start = begin + F.pmod(F.xxhash64(seed, F.lit(k)), end - begin - size + 1) + 1
+        found.append(F.substring(text, start.cast("int"), F.lit(size)))
+    return F.when(n <= characters, text).otherwise(F.concat_ws(" ", *found))
+
+
 def learn(labelled: DataFrame, documents: int = 80, characters: int = 250) -> CrossParser:
-    """A parser from the beginnings of a fixed number of documents per language.
+    """A parser from passages of a fixed number of documents per language.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``lang``. At most ``documents`` times
-    ``characters`` characters per language are used, from the documents whose ids have
-    the smallest hashes; rows without a language or text are left out.
+    ``labelled`` has ``doc_id``, ``text`` and ``lang``. About ``documents`` times
+    ``characters`` characters per language are used at most, from places all over the
+    documents whose ids have the smallest hashes, so that a header in another language
+    does not stand for the text; rows without a language or text are left out.
     """
     some = labelled.where("lang is not null and text rlike '\\\\p{L}'").select(
-        "lang", F.xxhash64("doc_id").alias("h"), F.lower(F.substring("text", 1, characters)).alias("text")
+        "lang", F.xxhash64("doc_id").alias("h"), F.lower(passages(F.col("text"), F.col("doc_id"), characters)).alias("text")
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))
     chosen = some.withColumn("rank", rank).where(F.col("rank") <= documents)
