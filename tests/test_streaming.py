@@ -14,6 +14,7 @@ from thermline.operators import parsing, rolling, text
 from thermline.plans import streams
 from thermline.streaming import jobs
 from thermline.streaming.runtime import VersionedState, batch_ids, read_batches, run_to_end
+from thermline.streaming.windows import merge_intervals
 
 READINGS = StructType(
     [
@@ -313,3 +314,21 @@ def test_job_called_again_reads_only_new_files(spark, scratch, job):
     at_once = job(spark, f"{scratch}/tables")
     assert sorted(map(repr, resumed.collect())) == sorted(map(repr, at_once.collect())) != []
     assert len(spark.read.text(f"{work}/_ckpt/commits").select("_metadata.file_path").distinct().collect()) == 3
+
+
+@pytest.mark.parametrize("gap", [0, 7])
+def test_sessions_merge_by_time_bucket_before_sorting(spark, gap):
+    rng = random.Random(11)
+    rows = [(k, t, t + rng.choice([0, 0, 0, 12]), 1, float(k or 0)) for k in (1, 2, None) for t in rng.choices(range(-300, 900), k=150)]
+    expected = []
+    for k, start, last, n, s in sorted(rows, key=lambda r: (str(r[0]), r[1:])):
+        if expected and expected[-1][0] == k and start - expected[-1][2] <= gap:
+            _, first, end, m, total = expected.pop()
+            start, last, n, s = first, max(last, end), m + n, total + s
+        expected.append((k, start, last, n, s))
+    intervals = spark.createDataFrame(rows, "k int, start bigint, last bigint, n bigint, s double")
+    merged = merge_intervals(intervals, ["k"], gap, DoubleType())
+    assert sorted(map(repr, map(tuple, merged.select("k", "start", "last", "n", "s").collect()))) == sorted(map(repr, expected))
+    # The window sorts sums, not single readings.
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") > plan.rindex("Window")

@@ -209,16 +209,21 @@ def merge_intervals(intervals: DataFrame, keys: list[str], gap_s: int, sum_type)
     """Merge (start, last, n, s) intervals per key into sessions.
 
     Sorted by start, an interval opens a new session when its start exceeds
-    the largest earlier ``last`` by more than ``gap_s``. The rows come from one
-    micro-batch plus the open sessions, so each key's window is bounded.
+    the largest earlier ``last`` by more than ``gap_s``. Intervals that start within
+    one gap of each other always share a session, so they are summed per key and
+    time bucket first; only one row per bucket is sorted, however many a key has.
     """
+    bucket = (F.col("start") - F.pmod("start", F.lit(gap_s + 1))).alias("_bucket")
+    intervals = intervals.groupBy(*keys, bucket).agg(*_merged_interval(sum_type)).drop("_bucket")
     w = Window.partitionBy(*keys).orderBy("start", "last")
     prev_last = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
     marked = intervals.withColumn("_new", F.when(prev_last.isNull() | (F.col("start") - prev_last > F.lit(gap_s)), 1).otherwise(0))
     sid = marked.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return sid.groupBy(*keys, "_sid").agg(
-        F.min("start").alias("start"), F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("s").cast(sum_type).alias("s")
-    ).drop("_sid")
+    return sid.groupBy(*keys, "_sid").agg(*_merged_interval(sum_type)).drop("_sid")
+
+
+def _merged_interval(sum_type) -> list[Column]:
+    return [F.min("start").alias("start"), F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("s").cast(sum_type).alias("s")]
 
 
 def _session_rows(df: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
