@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermline.llm import chat, language, minhash, mixing, packing, quality, repeats, urls, vectors, warc
+from thermline.llm import chat, contamination, language, minhash, mixing, packing, quality, repeats, resampling, urls, vectors, warc
 from thermline.llm.shared import saved
 
 ALLOWED_URLS = ["com/", "www.example.com/en/"]
@@ -121,3 +121,21 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rendered_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every turn of every conversation with its repaired role, ready for training."""
     return chat.render(table(spark, sf_dir, "conversations"))
+
+
+def target_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like the benchmark's."""
+    return resampling.resample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, with a checksum of the items it holds."""
+    found = contamination.contaminated(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long"),
+        F.col("n_hit").cast("long"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermline.session import new_work_dir
@@ -50,3 +52,10 @@ def components(links: DataFrame) -> DataFrame:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     owner = saved(owner, "nodes")
     return owner.join(owner.groupBy("root").agg(F.min("node").alias("component")), "root").select("node", "component")
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other characters as they are."""
+    # Texts of ASCII characters alone take the faster way.
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
