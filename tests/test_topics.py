@@ -1,47 +1,72 @@
-"""Topic reports over several micro-batches equal those over one."""
+"""Jobs over a topic give the same rows however the topic is cut into micro-batches. The messages are made up."""
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from thermline.streaming import topics
-from thermline.streaming.runtime import run_to_end
-
-SCHEMA = "partition int, offset bigint, timestamp timestamp, sensor_id string, ts bigint, temperature double"
-NAN, INF = float("nan"), float("inf")
-# Append second, partition, sensor, temperature; partition 1 lags behind partition 0.
-BATCHES = [
-    [(1, 0, "a", 5.0), (14, 0, "a", 7.0), (31, 0, "b", 0.0), (2, 1, "a", 5.0)],
-    [(40, 0, "a", 7.0), (12, 1, "a", NAN), (16, 1, "b", NAN)],
-    [(61, 0, "b", -0.0), (62, 0, "a", INF), (63, 1, "a", -1.0)],
-]
-
-
-@pytest.fixture(params=[1, 3])
-def messages(request, spark, scratch):
-    rows = [[(p, 100 * i + j, s, name, s, t) for j, (s, p, name, t) in enumerate(b)] for i, b in enumerate(BATCHES)]
-    rows = rows if request.param == 3 else [sum(rows, [])]
-    for i, batch in enumerate(rows):
-        df = spark.createDataFrame([(p, o, None, n, ts, t) for p, o, s, n, ts, t in batch], SCHEMA)
-        df.withColumn("timestamp", F.timestamp_seconds("ts")).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
-    return spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in"), len(rows)
-
-
-def test_windows_are_reported_once(spark, scratch, messages):
-    out, state = f"{scratch}/out", f"{scratch}/state"
-    writer = topics.closed_window_writer(messages[0], out, state, 15_000, "timestamp", "partition", ["sensor_id"], "temperature")
-    run_to_end(writer, f"{scratch}/ckpt")
-    got = {(r[0], r[1] // 1000): (r[3], r[4]) for r in topics.window_report(spark, out, state, "sensor_id string").collect()}
-    assert got == {
-        ("a", 0): (4, 17 / 3), ("b", 15): (1, None), ("b", 30): (1, 0.0),
-        ("a", 30): (1, 7.0), ("a", 60): (2, INF), ("b", 60): (1, 0.0),
-    }
-
-
-def test_extremes_carry_over_micro_batches(spark, scratch, messages):
-    rows = messages[0].where("partition = 0")
-    writer = topics.extremes_writer(rows, f"{scratch}/out", f"{scratch}/state", "temperature", ["ts"], ["sensor_id"], ["timestamp", "offset"])
-    run_to_end(writer, f"{scratch}/ckpt")
-    got = {r.ts: (r._highest.record.ts, r._lowest.record.ts) for r in spark.read.parquet(f"{scratch}/out").collect()}
-    assert got == {1: (1, 1), 14: (14, 1), 40: (14, 1), 62: (62, 1), 31: (31, 31), 61: (31, 31)}
+from thermline.plans import streams, topics
+from thermline.sources.arrival import ArchivedTopic
+from thermline.sources.messages import RECORD_SCHEMA
+
+# Partition, append second, sensor, event second, temperature; partition 1 is slow to arrive.
+FIRST = [(0, 1, "a", 1, "5.0"), (0, 14, "a", 2, "27.5"), (0, 31, "b", 3, "0.0")]
+SLOW = [(1, 2, "a", 40, "16.25"), (1, 12, "a", 41, "NaN"), (1, 13, "a", 4, "1.0"), (1, 16, "b", 5, "NaN")]
+LAST = [(0, 40, "a", 42, "7.0"), (0, 61, "b", 43, "-0.0"), (1, 62, "a", 44, "Infinity"), (1, 63, "a", 45, "-1.0")]
+
+
+def land(spark, folder, *files):
+    """One file for each list of messages, every record twice as from a restarted copier."""
+    for rows in files:
+        records = [(None, f"{s},{ts},{t}".encode(), "sensor-readings", p, at, None, 0) for p, at, s, ts, t in rows]
+        df = spark.createDataFrame(records, RECORD_SCHEMA).withColumn("timestamp", F.timestamp_seconds("offset"))
+        df.union(df).coalesce(1).write.mode("append").parquet(f"{folder}/sensor_messages.parquet")
+        time.sleep(0.02)  # files are read in the order of their times
+
+
+def rows_of(df):
+    return sorted(str(tuple(r)) for r in df.collect())
+
+
+@pytest.mark.parametrize("job", [streams.kafka_stream_jump_alerts, streams.kafka_event_window_min_by, topics.topic_sensor_extremes, topics.topic_window_report])
+def test_one_file_per_micro_batch_equals_one_batch(spark, scratch, job):
+    land(spark, f"{scratch}/one", FIRST + SLOW + LAST)
+    land(spark, f"{scratch}/many", FIRST, LAST[:2], SLOW, LAST[2:])
+    assert rows_of(job(spark, f"{scratch}/many", files_per_batch=1)) == rows_of(job(spark, f"{scratch}/one"))
+
+
+def test_alerts_follow_the_order_of_arrival_over_partitions(spark, scratch):
+    land(spark, scratch, FIRST, SLOW)
+    alerts = streams.kafka_stream_jump_alerts(spark, scratch, files_per_batch=1)
+    assert rows_of(alerts) == rows_of(spark.createDataFrame([(1, 2, "a", 5.0, 16.25), (0, 14, "a", 1.0, 27.5)], alerts.schema))
+
+
+def test_windows_are_reported_once(spark, scratch):
+    land(spark, scratch, FIRST, SLOW, LAST)
+    got = [(r[0], r[1] // 1000, r[3], r[4]) for r in topics.topic_window_report(spark, scratch, files_per_batch=1).collect()]
+    assert sorted(got) == [
+        ("a", 0, 5, 49.75 / 4), ("a", 30, 1, 7.0), ("a", 60, 2, float("inf")),
+        ("b", 15, 1, None), ("b", 30, 1, 0.0), ("b", 60, 1, 0.0),
+    ]
+
+
+def test_a_job_goes_on_where_it_stopped(spark, scratch):
+    land(spark, scratch, FIRST, SLOW)
+    job = lambda finish: topics.topic_sensor_extremes(spark, scratch, f"{scratch}/work", 1, finish)
+    # Partition 1 has come as far as second 16, so the message of second 31 has to wait.
+    assert sorted(r.offset for r in job(False).collect()) == [1, 2, 13, 14]
+    land(spark, scratch, LAST)
+    whole = rows_of(job(True))
+    assert whole == rows_of(topics.topic_sensor_extremes(spark, scratch))
+    with pytest.raises(ValueError, match="has ended"):
+        job(True)
+
+
+def test_records_that_come_again_are_dropped(spark, scratch):
+    land(spark, scratch, FIRST, SLOW, LAST, FIRST, SLOW)
+    topic = ArchivedTopic(spark, f"{scratch}/sensor_messages.parquet", f"{scratch}/work", 1)
+    topic.run(topic.records.writeStream.format("parquet").option("path", f"{scratch}/out"))
+    offsets = [(r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(offsets) == sorted((p, at) for p, at, *_ in FIRST + SLOW + LAST)

@@ -19,6 +19,7 @@ from thermline.plans import landing, readings, windows
 from thermline.plans import text as text_plans
 from thermline.session import new_work_dir
 from thermline.sources import messages
+from thermline.sources.arrival import ArchivedTopic
 from thermline.sources.tables import sensor_temp, table_path, table_stream
 from thermline.streaming import jobs
 from thermline.streaming.keyed import jump_alert_fn, keyed_state_writer
@@ -73,13 +74,14 @@ def kafka_readings_ingest(
 
 
 def kafka_stream_jump_alerts(
-    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None, finish: bool = True
 ) -> DataFrame:
-    """Jump alerts over the readings topic, with the last temperature per sensor as state."""
+    """Jump alerts over the readings topic, with the last temperature per sensor as state,
+    in order of arrival over all partitions (``finish``: see :class:`ArchivedTopic`)."""
     work = work or new_work_dir(spark, "kafka_stream_jump_alerts")
-    recs = messages.decoded(_messages(spark, tables_dir, files_per_batch))
+    topic = ArchivedTopic(spark, table_path(tables_dir, "sensor_messages"), work, files_per_batch)
     w = jobs.jump_alert_writer(
-        recs,
+        topic.records,
         f"{work}/alerts",
         f"{work}/state",
         ["sensor_id"],
@@ -89,7 +91,7 @@ def kafka_stream_jump_alerts(
         quarantine_dir=f"{work}/quarantine",
         keep=["partition", "offset", "timestamp"],
     )
-    run_to_end(w, f"{work}/_ckpt")
+    topic.run(w, finish)
     schema = StructType(
         [
             StructField("partition", IntegerType()),
@@ -394,19 +396,21 @@ EVENT_WINDOW = StructType(
 
 
 def kafka_event_window_min_by(
-    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None, finish: bool = True
 ) -> DataFrame:
     """Coldest reading per sensor and 5 s event-time window from the readings topic
-    under a 2 s watermark, emitted as windows close; open windows fire at the end."""
+    under a 2 s watermark, emitted as windows close; open windows fire at the end.
+    The watermark follows the order of arrival over all partitions (``finish``: see :class:`ArchivedTopic`)."""
     from thermline.streaming import windows as stream_windows
 
     work = work or new_work_dir(spark, "kafka_event_window_min_by")
-    parsed = messages.parsed_messages(_messages(spark, tables_dir, files_per_batch))
+    topic = ArchivedTopic(spark, table_path(tables_dir, "sensor_messages"), work, files_per_batch)
+    parsed = messages.parsed_values(topic.records)
     record = ["partition", "offset", "ts", "temperature"]
     w = stream_windows.event_window_min_by_writer(
         parsed, f"{work}/windows", f"{work}/state", 5000, 2000, ["sensor_id"], MESSAGE_ORDER, record
     )
-    run_to_end(w, f"{work}/_ckpt")
+    topic.run(w, finish)
     return stream_windows.event_window_results(
         spark, f"{work}/windows", f"{work}/state", EVENT_WINDOW, ["sensor_id"], 5000, record
     )
@@ -432,7 +436,7 @@ def stream_session_mean_watermark(
 
     work = work or new_work_dir(spark, "stream_session_mean_watermark")
     r = table_stream(spark, tables_dir, "sensor_readings", files_per_batch).select("seq", "sensor_id", "ts", "temperature")
-    w = stream_windows.session_writer(r, f"{work}/sessions", f"{work}/state", 60, 2000, ["sensor_id"], ["seq"], 1)
+    w = stream_windows.session_writer(r, f"{work}/sessions", f"{work}/state", 60, 2000, ["sensor_id"], ["seq"])
     run_to_end(w, f"{work}/_ckpt")
     return stream_windows.session_results(spark, f"{work}/sessions", f"{work}/state", SESSION, ["sensor_id"], 60)
 
@@ -498,7 +502,7 @@ def late_window_mean_side_output(
     work = work or new_work_dir(spark, "late_window_mean_side_output")
     r = table_stream(spark, tables_dir, "sensor_readings", files_per_batch)
     w = stream_windows.refiring_window_writer(
-        r, f"{work}/firings", f"{work}/too_late", f"{work}/state", 2000, 2000, 60000, ["sensor_id"], ["seq"], 1
+        r, f"{work}/firings", f"{work}/too_late", f"{work}/state", 2000, 2000, 60000, ["sensor_id"], ["seq"]
     )
     run_to_end(w, f"{work}/_ckpt")
     return stream_windows.refiring_results(spark, f"{work}/firings", f"{work}/state", FIRING, ["sensor_id"], 2000)

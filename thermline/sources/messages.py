@@ -12,6 +12,8 @@ partition and offset, on which records are deduplicated.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -47,15 +49,19 @@ def kafka_stream(
     topics: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    partition: int | None = None,
     **options: str,
 ) -> DataFrame:
-    """Subscribe to live topics (needs the Spark Kafka connector on the classpath)."""
+    """Subscribe to live topics, or to one ``partition`` of a topic (needs the Spark Kafka connector on the classpath)."""
     r = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topics)
         .option("startingOffsets", starting_offsets)
     )
+    if partition is None:
+        r = r.option("subscribe", topics)
+    else:
+        r = r.option("assign", json.dumps({topics: [partition]}))
     if max_offsets_per_trigger:
         r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in options.items():
@@ -97,8 +103,12 @@ def parsed_messages(records: DataFrame, topic: str = READINGS_TOPIC, mode: str =
     Null and empty values are skipped; ``mode`` is as in
     :func:`thermline.operators.parsing.parse_sensor_lines`.
     """
-    d = decoded(records, topic).drop("topic")
-    return parsing.parse_sensor_lines(d, "value", ["partition", "offset", "timestamp"], mode=mode)
+    return parsed_values(decoded(records, topic), mode)
+
+
+def parsed_values(records: DataFrame, mode: str = "drop") -> DataFrame:
+    """:func:`parsed_messages` for records of one topic whose value is text already."""
+    return parsing.parse_sensor_lines(records.drop("topic"), "value", ["partition", "offset", "timestamp"], mode=mode)
 
 
 def unparsable_messages(records: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:

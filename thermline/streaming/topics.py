@@ -1,18 +1,17 @@
 """Reports that follow a topic: extreme records per key, and windows of append time.
 
-Both keep one small row per key or open window in versioned state (see
-:mod:`thermline.streaming.runtime`), so they continue after a restart.
+Both continue after a restart. Extremes keep one small row per key in versioned state (see
+:mod:`thermline.streaming.runtime`); open windows are in Spark's own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from thermline.operators import rolling
-from thermline.streaming.runtime import VersionedState, read_batches, skip_empty, write_batch
+from thermline.streaming.runtime import VersionedState, skip_empty, write_batch
 
 
 def extremes_writer(
@@ -40,56 +39,13 @@ def extremes_writer(
     return rows.writeStream.foreachBatch(skip_empty(run))
 
 
-WINDOW = "window_start_ms bigint, window_end_ms bigint, count bigint, _valid bigint, _sum double"
+def closed_windows(rows: DataFrame, size_ms: int, time_col: str, keys: list[str], field: str) -> DataFrame:
+    """Count of rows and mean of ``field`` per key and window of ``time_col``, a stream of finished windows.
 
-
-def closed_window_writer(
-    rows: DataFrame, out_dir: str, state_dir: str, size_ms: int, time_col: str, source: str, keys: list[str], field: str
-) -> DataStreamWriter:
-    """Count and sum ``field`` per key and window of ``time_col``, written once when the window closes.
-
-    Time rises within each ``source`` (a topic's partition), so a window is closed when
-    the slowest source has passed its end. Open windows stay in state.
+    ``time_col`` carries the stream's watermark. A window appears once, in the micro-batch
+    after the watermark has passed its end. Null and NaN values count as rows but not in the mean.
     """
-    sums = [F.sum(c).alias(c) for c in ("count", "_valid", "_sum")]
-    window = [*keys, "window_start_ms", "window_end_ms"]
-    millis = F.unix_millis(time_col)
-    start = millis - F.pmod(millis, F.lit(size_ms))
-    valid = F.col(field).isNotNull() & ~F.isnan(field)
-    marked = rows.select(
-        *keys,
-        start.alias("window_start_ms"),
-        (start + size_ms).alias("window_end_ms"),
-        F.lit(1).cast("long").alias("count"),
-        valid.cast("long").alias("_valid"),
-        F.when(valid, F.col(field)).alias("_sum"),
-        F.col(source).alias("_source"),
-        millis.alias("_time"),
-    )
-    windows = VersionedState(f"{state_dir}/windows", marked.drop("_source", "_time").schema)
-    clocks = VersionedState(f"{state_dir}/clocks", marked.select("_source", "_time").schema)
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            times = clocks.before(spark, batch_id).union(batch.select("_source", "_time"))
-            clocks.write(times.groupBy("_source").agg(F.max("_time").alias("_time")), batch_id)
-            now = clocks.latest(spark).agg(F.min("_time")).first()[0]
-            new = batch.drop("_source", "_time").groupBy(*window).agg(*sums)
-            merged = windows.before(spark, batch_id).unionByName(new).groupBy(*window).agg(*sums)
-            write_batch(merged.where(F.col("window_end_ms") <= now), out_dir, batch_id)
-            windows.write(merged.where(F.col("window_end_ms") > now), batch_id)
-        finally:
-            batch.unpersist()
-
-    return marked.writeStream.foreachBatch(skip_empty(run))
-
-
-def window_report(spark: SparkSession, out_dir: str, state_dir: str, key_schema: str) -> DataFrame:
-    """All windows of :func:`closed_window_writer` after the end of the input, those still open included."""
-    schema = StructType.fromDDL(f"{key_schema}, {WINDOW}")
-    still_open = VersionedState(f"{state_dir}/windows", schema).latest(spark)
-    both = read_batches(spark, out_dir, schema).select(*schema.fieldNames()).unionByName(still_open)
-    mean = F.when(F.col("_valid") > 0, F.col("_sum") / F.col("_valid"))
-    return both.select(*[c for c in both.columns if not c.startswith("_")], mean.alias("mean_temperature"))
+    valid = F.when(~F.isnan(field), F.col(field))
+    windows = rows.groupBy(*keys, F.window(time_col, f"{size_ms} milliseconds").alias("w"))
+    found = windows.agg(F.count(F.lit(1)).alias("count"), F.avg(valid).alias(f"mean_{field}"))
+    return found.select(*keys, F.unix_millis("w.start").alias("window_start_ms"), F.unix_millis("w.end").alias("window_end_ms"), "count", f"mean_{field}")
