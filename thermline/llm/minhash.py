@@ -131,7 +131,7 @@ def number(weights: np.ndarray) -> np.ndarray:
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: float = 0.8, bands: int = 30, rows: int = 5, words: int = 5, counted: bool = False
+    docs: DataFrame, similarity: float = 0.8, bands: int = 40, rows: int = 7, words: int = 5, counted: bool = False
 ) -> DataFrame:
     """The class of every document in ``docs`` (``doc_id``, ``text``).
 
@@ -141,7 +141,7 @@ def near_duplicates(
     smallest id of the class) and ``kept`` (true for that document). A null text, or one
     without words, is in a class of its own; rows repeated under one id come out once each.
 
-    With the default bands, two documents at 0.8 miss each other with probability 7e-6.
+    With the default bands, two documents at 0.8 miss each other with probability 8e-5.
     Documents with the same runs are one to the search, so a group of copies costs as much
     as its different texts. In each band's bucket the members meet a few pivots, not each other. A pivot has then
     met everyone and leaves; the bucket goes on with more pivots while documents of
