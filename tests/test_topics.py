@@ -70,3 +70,28 @@ def test_records_that_come_again_are_dropped(spark, scratch):
     topic.run(topic.records.writeStream.format("parquet").option("path", f"{scratch}/out"))
     offsets = [(r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/out").collect()]
     assert sorted(offsets) == sorted((p, at) for p, at, *_ in FIRST + SLOW + LAST)
+
+
+def readings_table(spark, folder, *files):
+    for rows in files:
+        df = spark.createDataFrame(rows, "seq bigint, sensor_id string, ts bigint, temperature double")
+        df.withColumn("arrival_time", F.timestamp_seconds("seq")).coalesce(1).write.mode("append").parquet(f"{folder}/sensor_readings.parquet")
+        time.sleep(0.02)
+
+
+def test_arrival_windows_appear_once_when_they_close(spark, scratch):
+    readings_table(spark, scratch, [(1, "a", 0, 20.25), (2, "a", 0, 20.25)], [(20, "b", 0, 1.0), (50, "b", 0, None)])
+    job = lambda finish: streams.processing_tumbling_mean_stream(spark, scratch, f"{scratch}/work", 1, finish)
+    # Sensor a has fallen silent; b's readings close its window.
+    assert sorted(tuple(r) for r in job(False).collect()) == [("a", 0, 15_000, 20.25), ("b", 15_000, 30_000, 1.0)]
+    readings_table(spark, scratch, [(58, "b", 0, 3.0)])
+    assert sorted(tuple(r) for r in job(True).collect()) == [("a", 0, 15_000, 20.25), ("b", 15_000, 30_000, 1.0), ("b", 45_000, 60_000, 3.0)]
+    counts = streams.processing_window_count_stream(spark, scratch, files_per_batch=1)
+    assert sorted(tuple(r) for r in counts.collect()) == [("a", 15_000, 2), ("b", 30_000, 1), ("b", 60_000, 2)]
+
+
+@pytest.mark.parametrize("values, mean", [([20.25, 20.25], 20.25), ([float("inf"), 20.0], float("inf"))])
+def test_stream_means_are_not_rounded(spark, scratch, values, mean):
+    readings_table(spark, scratch, [(i, "a", 100, v) for i, v in enumerate(values)])
+    assert [r.mean_temperature for r in streams.stream_session_mean_watermark(spark, scratch).collect()] == [mean]
+    assert [r.mean_temperature for r in streams.late_window_mean_side_output(spark, scratch).collect()] == [mean]

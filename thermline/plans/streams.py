@@ -19,9 +19,9 @@ from thermline.plans import landing, readings, windows
 from thermline.plans import text as text_plans
 from thermline.session import new_work_dir
 from thermline.sources import messages
-from thermline.sources.arrival import ArchivedTopic
+from thermline.sources.arrival import ArchivedTopic, ArrivingTable
 from thermline.sources.tables import sensor_temp, table_path, table_stream
-from thermline.streaming import jobs
+from thermline.streaming import jobs, topics
 from thermline.streaming.keyed import jump_alert_fn, keyed_state_writer
 from thermline.streaming.runtime import VersionedState, read_batches, run_to_end
 
@@ -382,6 +382,33 @@ def live_processing_window_mean(spark: SparkSession, tables_dir: str, size_s: in
     return latest.select("sensor_id", "window_start_ms", "v.window_end_ms", "v.row_count", "v.mean_temperature")
 
 
+def _closed_arrival_windows(spark: SparkSession, tables_dir: str, job: str, columns, work: str | None, files_per_batch: int | None, finish: bool) -> DataFrame:
+    """``columns`` of 15-second windows over the readings as they arrive, each written once, when it closes."""
+    work = work or new_work_dir(spark, job)
+    readings = ArrivingTable(spark, table_path(tables_dir, "sensor_readings"), work, "arrival_time", ["sensor_id", "temperature", "arrival_time"], files_per_batch)
+    # Readings without a temperature move the clock too, so they are left out after the windows are made.
+    closed = columns(topics.closed_windows(readings.rows, 15_000, "arrival_time", ["sensor_id"], "temperature"))
+    readings.run(closed.writeStream.format("parquet").option("path", f"{work}/windows"), finish)
+    return spark.read.schema(closed.schema).parquet(f"{work}/windows")
+
+
+def processing_tumbling_mean_stream(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None, finish: bool = True
+) -> DataFrame:
+    """Mean temperature per sensor and 15-second window of arrival time, written when the window closes.
+
+    Any sensor's reading moves the clock, so a window closes even if its own sensor falls silent.
+    """
+    return _closed_arrival_windows(spark, tables_dir, "processing_tumbling_mean", lambda w: w.where("mean_temperature is not null").drop("count"), work, files_per_batch, finish)
+
+
+def processing_window_count_stream(
+    spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None, finish: bool = True
+) -> DataFrame:
+    """Readings per sensor and 15-second window of arrival time, written when the window closes."""
+    return _closed_arrival_windows(spark, tables_dir, "processing_window_count", lambda w: w.select("sensor_id", "window_end_ms", "count"), work, files_per_batch, finish)
+
+
 EVENT_WINDOW = StructType(
     [
         StructField("sensor_id", StringType()),
@@ -510,6 +537,8 @@ def late_window_mean_side_output(
 
 # The same results, stated for the jobs registered from this module.
 TEMPERATURE_JUMP_ALERT_SQL = readings.TEMPERATURE_JUMP_ALERT_SQL
+PROCESSING_TUMBLING_MEAN_SQL = windows.PROCESSING_TUMBLING_MEAN_SQL
+PROCESSING_WINDOW_COUNT_SQL = windows.PROCESSING_WINDOW_COUNT_SQL
 KEYED_RUNNING_COUNT_SQL = readings.KEYED_RUNNING_COUNT_SQL
 GLOBAL_RUNNING_COUNT_SQL = readings.GLOBAL_RUNNING_COUNT_SQL
 LATE_WINDOW_MEAN_SIDE_OUTPUT_SQL = windows.LATE_WINDOW_MEAN_SIDE_OUTPUT_SQL

@@ -17,8 +17,10 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from thermline.sources.messages import READINGS_TOPIC, RECORD_SCHEMA, archive_batch, archive_stream, kafka_stream
+from thermline.sources.tables import parquet_stream
 from thermline.streaming.runtime import path_exists, run_to_end
 
 # Rows at a partition's latest time are held back, since more of the same time may follow.
@@ -43,42 +45,65 @@ def live_topic(spark: SparkSession, bootstrap_servers: str, topic: str, partitio
     return merged([kafka_stream(spark, bootstrap_servers, topic, partition=i, **options) for i in range(partitions)])
 
 
-class ArchivedTopic:
-    """An archived topic as a stream in order of arrival, which can be told that it has ended.
+class BoundedStream:
+    """A stream that can be told that its input has ended, so that what waits for the watermark is released.
 
-    ``work`` is the job's folder. ``partitions`` must name all partitions that will ever
-    have records; by default those found in the archive now.
+    ``work`` is the job's folder, with its checkpoint. A subclass or caller unions
+    :meth:`end` into every stream that has a watermark on ``time_col``.
+    """
+
+    def __init__(self, spark: SparkSession, work: str, schema: StructType, time_col: str):
+        self.spark, self.work, self.schema, self.time_col = spark, work, schema, time_col
+        self.marks = f"{work}/end-of-input"
+        if not path_exists(spark, self.marks):
+            spark.createDataFrame([], schema).write.parquet(self.marks)
+
+    def end(self) -> DataFrame:
+        """A stream of the same columns that is empty until the input has ended."""
+        return parquet_stream(self.spark, self.marks, self.schema)
+
+    def run(self, writer: DataStreamWriter, finish: bool = True) -> None:
+        """Run ``writer`` (a job over this stream) over everything available now.
+
+        With ``finish`` the input has ended. Without it, rows and windows that the watermark has
+        not passed wait for the next call, which reads the files that have arrived since.
+        """
+        if not self.spark.read.schema(self.schema).parquet(self.marks).isEmpty():
+            raise ValueError(f"the input read in {self.work} has ended; take a new work folder to read it again")
+        run_to_end(writer, f"{self.work}/_ckpt")
+        if finish:
+            # One row later than all others. The watermark stays just behind it, so it is never released itself.
+            last = F.to_timestamp(F.lit("9999-01-01"))
+            row = [(last if f.name == self.time_col else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema]
+            self.spark.range(1).select(row).write.mode("append").parquet(self.marks)
+            run_to_end(writer, f"{self.work}/_ckpt")
+
+
+class ArchivedTopic(BoundedStream):
+    """An archived topic in order of arrival: ``records``, as :func:`merged` gives them.
+
+    ``partitions`` must name all partitions that will ever have records; by default those
+    found in the archive now.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, work: str, files_per_batch: int | None = None,
         topic: str = READINGS_TOPIC, partitions: list[int] | None = None,
     ):
-        self.spark, self.work = spark, work
-        self.end = f"{work}/end-of-topic"
+        super().__init__(spark, work, RECORD_SCHEMA, "timestamp")
         if partitions is None:
             found = archive_batch(spark, path).where(F.col("topic") == topic).select("partition").distinct()
             partitions = sorted(r[0] for r in found.collect())
-        if not path_exists(spark, self.end):
-            spark.createDataFrame([], RECORD_SCHEMA).write.parquet(self.end)
         wanted = lambda i: (F.col("topic") == topic) & (F.col("partition") == i)
         records = lambda i: archive_stream(spark, path, files_per_batch).where(wanted(i))
-        self.records = merged([records(i).union(archive_stream(spark, self.end)) for i in partitions or [0]])
+        self.records = merged([records(i).union(self.end()) for i in partitions or [0]])
 
-    def run(self, writer: DataStreamWriter, finish: bool = True) -> None:
-        """Run ``writer`` (a job over ``records``) to the end of the archive.
 
-        With ``finish`` the topic has ended, and messages that waited for a slower partition
-        are released. Without it they wait for the next call, which reads the files that
-        have arrived since.
-        """
-        checkpoint, ended = f"{self.work}/_ckpt", archive_batch(self.spark, self.end)
-        if not ended.isEmpty():
-            raise ValueError(f"the topic read in {self.work} has ended; take a new work folder to read it again")
-        run_to_end(writer, checkpoint)
-        if finish:
-            # One record that lies behind all others on every partition's clock. It is never released itself.
-            last = self.spark.range(1).select(F.to_timestamp(F.lit("9999-01-01")).alias("timestamp"))
-            columns = [(F.col(f.name) if f.name == "timestamp" else F.lit(None).cast(f.dataType)).alias(f.name) for f in RECORD_SCHEMA]
-            last.select(columns).write.mode("append").parquet(self.end)
-            run_to_end(writer, checkpoint)
+class ArrivingTable(BoundedStream):
+    """A table whose files arrive in order of ``time_col``, as a stream with a watermark on it: ``rows``."""
+
+    def __init__(self, spark: SparkSession, path: str, work: str, time_col: str, columns: list[str], files_per_batch: int | None = None):
+        schema = spark.read.parquet(path).select(*columns).schema
+        super().__init__(spark, work, schema, time_col)
+        table = parquet_stream(spark, path, schema, files_per_batch)
+        self.rows = table.union(self.end()).withWatermark(time_col, SAME_TIME)
