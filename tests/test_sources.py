@@ -139,3 +139,19 @@ def test_partition_tag_job_keeps_rows_and_tags_by_sensor(spark, data_dir):
     for r in out:
         assert 0 <= r.partition_index < 4
         assert index.setdefault(r.sensor_id, r.partition_index) == r.partition_index
+
+
+def test_many_tasks_number_the_lines_of_one_file(spark, scratch):
+    os.mkdir(f"{scratch}/in")
+    texts = {"a.txt": "".join(f"line {i}\r\n" if i % 5 else "\n" for i in range(3000)), "b.txt": "one\n\nlast", "c.txt": "", "d.txt": "\n\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/in/{name}", "w", newline="") as f:
+            f.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = files.read_large_text_lines(spark, f"{scratch}/in", f"{scratch}/work")
+        assert spark.read.parquet(f"{scratch}/work").select("path", "start").distinct().count() > 20
+        got = sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted(map(tuple, files.read_text_lines(spark, f"{scratch}/in").collect()))

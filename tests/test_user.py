@@ -62,14 +62,32 @@ def test_keyed_state_batch_and_stream_match_alert(spark, scratch):
     assert batch == exp
     df.write.parquet(f"{scratch}/in")
     from thermline.streaming.keyed import process_keyed_stream
-    from thermline.streaming.runtime import run_to_end
+    from thermline.streaming.runtime import rocksdb_state, run_to_end
 
     stream = spark.readStream.schema(df.schema).parquet(f"{scratch}/in")
     out = process_keyed_stream(stream, jump_alert_fn(10.0), schema)
-    run_to_end(out.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ckpt")
+    with rocksdb_state(spark):
+        run_to_end(out.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ckpt")
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == exp
 
 
+def test_keyed_state_on_a_stream_goes_on_after_a_restart(spark, scratch):
+    from thermline.streaming.keyed import process_keyed_stream, running_count_fn
+    from thermline.streaming.runtime import rocksdb_state, run_to_end
+
+    schema = "seq bigint, sensor_id string, temperature double"
+    big = 2**53 + 1
+    batches = [[(big, "a", None), (1, "b", float("nan"))], [(big + 2, "a", 1.5), (big + 1, "a", None), (2, None, 0.0)]]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        out = process_keyed_stream(stream, running_count_fn, f"{schema}, count bigint")
+        with rocksdb_state(spark):
+            run_to_end(out.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ckpt")
+    got = sorted(map(str, map(tuple, spark.read.parquet(f"{scratch}/out").collect())))
+    assert got == sorted(map(str, [(big, "a", None, 1), (1, "b", float("nan"), 1), (big + 1, "a", None, 2), (big + 2, "a", 1.5, 3), (2, None, 0.0, 1)]))
+
+
 def test_window_aggregate_and_apply_match_builtins(spark):
     df = readings(spark, 500, 7).withColumn("clock", F.timestamp_seconds("ts")).withColumn(
         "window", F.window("clock", "15 seconds")
@@ -87,6 +105,31 @@ def test_window_aggregate_and_apply_match_builtins(spark):
     assert sum(r.n for r in applied.collect()) == 500
 
 
+def test_a_window_comes_in_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        df = readings(spark, 700, 3).withColumn("window", F.window(F.timestamp_seconds("ts"), "1 hour"))
+
+        def first_and_size(key, window, batches):
+            sizes, first = [], None
+            for batch in batches:
+                sizes.append(batch.num_rows)
+                first = first or batch.column("seq")[0].as_py()
+            yield {"sensor_id": key[0], "start": window["start"], "first": first, "n": sum(sizes), "largest": max(sizes)}
+
+        schema = "sensor_id string, start timestamp, first bigint, n bigint, largest bigint"
+        got = user.window_apply_batches(df, first_and_size, schema, order=["seq"]).collect()
+        exp = df.groupBy("sensor_id", F.col("window.start").alias("start")).agg(F.min("seq"), F.count("*")).collect()
+        instant = lambda t: t.timestamp()
+        assert {(r.sensor_id, instant(r.start), r.first, r.n) for r in got} == {(r[0], instant(r[1]), r[2], r[3]) for r in exp}
+        assert max(r.largest for r in got) <= 50 < max(r.n for r in got)
+        # A function that stops early does not disturb the next window.
+        some = user.window_apply_batches(df, lambda key, window, batches: [{"n": next(batches).num_rows}], "n bigint")
+        assert some.count() == len(exp)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_sink_partitions_opens_and_closes_once_per_partition(spark, scratch):
     df = spark.range(50).repartition(3)
 

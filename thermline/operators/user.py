@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import itertools
 import pickle
 from decimal import Decimal
 
@@ -472,9 +473,8 @@ def window_apply(
 ) -> DataFrame:
     """Call ``fn(key, window, rows)`` once per (keys, window) with all its rows.
 
-    One window's rows are held in memory, which is the nature of a
-    whole-window function; use :func:`window_aggregate` where the logic is
-    mergeable.
+    One window's rows are held in memory. Use :func:`window_apply_batches` for
+    windows that may be larger, and :func:`window_aggregate` where the logic is mergeable.
     """
     out_schema = _schema(df, schema)
     names = out_schema.fieldNames()
@@ -491,6 +491,48 @@ def window_apply(
     return decode(grouped_runs(flat, [*keys, "_ws", "_we"], run, encode, wire, hide=["_ws", "_we"]))
 
 
+def window_apply_batches(
+    df: DataFrame,
+    fn: Callable[[tuple, dict, Iterator[pa.RecordBatch]], Iterable[dict]],
+    schema: StructType | str,
+    keys=("sensor_id",),
+    window_col: str = "window",
+    order=(),
+) -> DataFrame:
+    """Call ``fn(key, window, batches)`` once per (keys, window), with its rows as Arrow batches.
+
+    The batches come one after the other, sorted by ``order``, and the rows that ``fn``
+    yields are sent on as they come, so a window may be larger than a worker's memory. ``fn``
+    need not read all of them. Rows with a null window are left out.
+    """
+    out_schema = _schema(df, schema)
+    arrow_schema = to_arrow_schema(out_schema)
+    keys = list(keys)
+    group = [*keys, "_ws", "_we"]
+    flat = df.where(F.col(window_col).isNotNull()).select(
+        F.col(f"{window_col}.start").alias("_ws"), F.col(f"{window_col}.end").alias("_we"), *[c for c in df.columns if c != window_col]
+    )
+    placed = flat.repartition(*group).sortWithinPartitions(*group, *order)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            start = 0
+            for value, run in itertools.groupby(zip(*[batch.column(c).to_pylist() for c in group])):
+                n = sum(1 for _ in run)
+                yield value, batch.slice(start, n).drop_columns(["_ws", "_we"])
+                start += n
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = itertools.groupby(pieces(batches), key=lambda piece: piece[0])
+        found = (
+            row for value, parts in windows for row in fn(value[: len(keys)], {"start": value[-2], "end": value[-1]}, (part for _, part in parts))
+        )
+        while rows := list(itertools.islice(found, 10_000)):
+            yield _batch(rows, arrow_schema)
+
+    return placed.mapInArrow(run, out_schema)
+
+
 def sink_partitions(
     df: DataFrame,
     open_fn: Callable[[int], Any],
@@ -529,6 +571,7 @@ __all__ = [
     "MeanAggregate",
     "window_aggregate",
     "window_apply",
+    "window_apply_batches",
     "sink_partitions",
     "PartitionWriter",
     "sink_stream",

@@ -2,14 +2,10 @@
 
 :func:`keyed_state_writer` streams each micro-batch through sorted partitions
 with the stored values first, so memory holds one value per key, and keeps the
-values in versioned state. :func:`process_keyed_stream` offers the same behaviour on
-Spark's own state store; it runs ``fn(row, state)`` over each key's rows in
-arrival order, with ``state`` the key's stored value (see
-:class:`thermline.operators.user.KeyedValue`). It is built on
-``applyInPandasWithState``: Spark keeps the value in its checkpointed state
-store, so it survives stops and restarts. Within a micro-batch a key's rows
-arrive in chunks in no particular order; they are gathered and sorted by the
-order columns first, so the memory held is one key's rows of one micro-batch.
+values in versioned state. :func:`process_keyed_stream` keeps them in Spark's own state
+store instead, which writes only the keys that a micro-batch has changed. It gathers and
+sorts a key's rows of one micro-batch in memory, so micro-batches should be bounded at
+the source.
 """
 
 from __future__ import annotations
@@ -18,9 +14,8 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from thermline.operators.user import KeyedValue, _schema
@@ -28,6 +23,33 @@ from thermline.operators.user import KeyedValue, _schema
 STATE_SCHEMA = StructType([StructField("value", BinaryType())])
 
 
+class KeyedFunction(StatefulProcessor):
+    """Runs ``fn(row, value)`` over each key's rows in order, with the key's stored value."""
+
+    def __init__(self, fn: Callable[[dict, KeyedValue], Iterable[dict]], names: list[str], order: list[str], default: Any):
+        self.fn, self.names, self.order, self.default = fn, names, order, default
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.stored = handle.getValueState("value", STATE_SCHEMA)
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        value = KeyedValue(default=self.default)
+        if self.stored.exists():
+            value.update(pickle.loads(self.stored.get()[0]))
+        # Nulls come first, as in Spark's own order.
+        place = lambda row: [(row[c] is not None, row[c]) for c in self.order]
+        for row in sorted(rows, key=place):
+            for out in self.fn(row.asDict(), value):
+                yield Row(**{n: out.get(n) for n in self.names})
+        if value.exists:
+            self.stored.update((pickle.dumps(value.value()),))
+        else:
+            self.stored.clear()
+
+    def close(self) -> None:
+        pass
+
+
 def process_keyed_stream(
     df: DataFrame,
     fn: Callable[[dict, KeyedValue], Iterable[dict]],
@@ -36,36 +58,27 @@ def process_keyed_stream(
     order=("seq",),
     default: Any = None,
 ) -> DataFrame:
-    """Streaming form of :func:`thermline.operators.user.process_keyed` (append mode)."""
+    """Streaming form of :func:`thermline.operators.user.process_keyed` (append mode).
+
+    Needs the RocksDB state store: start the query with ``spark.sql.streaming.stateStore.providerClass``
+    set to it, or within :func:`thermline.streaming.runtime.rocksdb_state`.
+    """
     out_schema = _schema(df, schema)
-    names = out_schema.fieldNames()
-    order = list(order)
-
-    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        kv = KeyedValue(default=default)
-        if state.exists:
-            kv.update(pickle.loads(state.get[0]))
-        out = []
-        for r in pdf.to_dict("records"):
-            out.extend({n: o.get(n) for n in names} for o in fn(r, kv))
-        if kv.exists:
-            state.update((pickle.dumps(kv.value()),))
-        else:
-            state.remove()
-        yield pd.DataFrame(out, columns=names)
+    processor = KeyedFunction(fn, out_schema.fieldNames(), list(order), default)
+    return df.groupBy(*keys).transformWithState(processor, out_schema, "append", "None")
+
 
-    return df.groupBy(*keys).applyInPandasWithState(
-        run, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def running_count_fn(row: dict, count: KeyedValue) -> Iterable[dict]:
+    """The running count of a key's rows as a keyed-state function."""
+    count.update((count.value() if count.exists else 0) + 1)
+    return [{**row, "count": count.value()}]
 
 
 def jump_alert_fn(threshold: float = 10.0) -> Callable[[dict, KeyedValue], Iterable[dict]]:
     """The temperature-jump check as a keyed-state function.
 
     The state is the key's last temperature. Rows must carry a non-null
-    temperature (filter nulls before: in pandas a null double reads as NaN);
-    NaN never alerts but is stored.
+    temperature (a null one is passed over); NaN never alerts but is stored.
     """
 
     def fn(row: dict, last: KeyedValue) -> Iterable[dict]:

@@ -21,6 +21,7 @@ over many tasks.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,18 @@ class VersionedState:
         return spark.read.schema(self.schema).parquet(committed_dir(spark, self.root, b))
 
 
+@contextlib.contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, as keyed functions and timers need."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
     """Start ``writer`` over everything available now and wait for it to finish."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
