@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from thermline.operators import watermarks
 from thermline.plans import streams, topics
 from thermline.sources.arrival import ArchivedTopic
 from thermline.sources.messages import RECORD_SCHEMA
@@ -95,3 +96,10 @@ def test_stream_means_are_not_rounded(spark, scratch, values, mean):
     readings_table(spark, scratch, [(i, "a", 100, v) for i, v in enumerate(values)])
     assert [r.mean_temperature for r in streams.stream_session_mean_watermark(spark, scratch).collect()] == [mean]
     assert [r.mean_temperature for r in streams.late_window_mean_side_output(spark, scratch).collect()] == [mean]
+
+
+def test_a_corrupt_time_does_not_stop_a_stream(spark, scratch):
+    land(spark, scratch, [(0, 1, "a", 1, "5.0"), (0, 2, "a", 10**17, "1.0"), (0, 3, "a", 2, "4.0")])
+    assert [tuple(r) for r in streams.kafka_event_window_min_by(spark, scratch).collect()] == [("a", 0, 5000, 0, 3, 2, 4.0)]
+    marked = watermarks.bounded_watermark(spark.createDataFrame([(1, 5), (2, 10**17), (3, 6)], "seq bigint, ts bigint"))
+    assert {r.seq: r.watermark_ms for r in marked.collect()} == {1: None, 2: 3000, 3: 3000}

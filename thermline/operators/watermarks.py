@@ -66,9 +66,9 @@ def bounded_watermark(
 ) -> DataFrame:
     """Add ``out_col``: max earlier event time (ms) minus ``bound_ms``; null first.
 
-    With ``distinct_rows`` identical rows count once (see :func:`prior_max`).
+    A ``ts`` too large for milliseconds does not move the watermark. With ``distinct_rows`` identical rows count once (see :func:`prior_max`).
     """
-    t = ts_ms if ts_ms is not None else F.col("ts") * 1000
+    t = ts_ms if ts_ms is not None else F.try_multiply("ts", F.lit(1000))
     pm = prior_max(readings, t, order, "_pm", rows_per_bucket, distinct_rows)
     return pm.withColumn(out_col, F.col("_pm") - F.lit(bound_ms)).drop("_pm")
 

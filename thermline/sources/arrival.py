@@ -52,8 +52,9 @@ class BoundedStream:
     :meth:`end` into every stream that has a watermark on ``time_col``.
     """
 
-    def __init__(self, spark: SparkSession, work: str, schema: StructType, time_col: str):
+    def __init__(self, spark: SparkSession, work: str, schema: StructType, time_col: str, files_per_batch: int | None = None):
         self.spark, self.work, self.schema, self.time_col = spark, work, schema, time_col
+        self.files_per_batch = files_per_batch
         self.marks = f"{work}/end-of-input"
         if not path_exists(spark, self.marks):
             spark.createDataFrame([], schema).write.parquet(self.marks)
@@ -70,7 +71,9 @@ class BoundedStream:
         """
         if not self.spark.read.schema(self.schema).parquet(self.marks).isEmpty():
             raise ValueError(f"the input read in {self.work} has ended; take a new work folder to read it again")
-        run_to_end(writer, f"{self.work}/_ckpt")
+        # In a single micro-batch no row can be late, so its end may come along with it.
+        if not finish or self.files_per_batch:
+            run_to_end(writer, f"{self.work}/_ckpt")
         if finish:
             # One row later than all others. The watermark stays just behind it, so it is never released itself.
             last = F.to_timestamp(F.lit("9999-01-01"))
@@ -90,7 +93,7 @@ class ArchivedTopic(BoundedStream):
         self, spark: SparkSession, path: str, work: str, files_per_batch: int | None = None,
         topic: str = READINGS_TOPIC, partitions: list[int] | None = None,
     ):
-        super().__init__(spark, work, RECORD_SCHEMA, "timestamp")
+        super().__init__(spark, work, RECORD_SCHEMA, "timestamp", files_per_batch)
         if partitions is None:
             found = archive_batch(spark, path).where(F.col("topic") == topic).select("partition").distinct()
             partitions = sorted(r[0] for r in found.collect())
@@ -104,6 +107,6 @@ class ArrivingTable(BoundedStream):
 
     def __init__(self, spark: SparkSession, path: str, work: str, time_col: str, columns: list[str], files_per_batch: int | None = None):
         schema = spark.read.parquet(path).select(*columns).schema
-        super().__init__(spark, work, schema, time_col)
+        super().__init__(spark, work, schema, time_col, files_per_batch)
         table = parquet_stream(spark, path, schema, files_per_batch)
         self.rows = table.union(self.end()).withWatermark(time_col, SAME_TIME)

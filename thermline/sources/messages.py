@@ -90,20 +90,24 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-def decoded(records: DataFrame, topic: str | None = READINGS_TOPIC) -> DataFrame:
-    """Deduplicated records of ``topic`` with the value decoded as UTF-8 text."""
+def decoded(records: DataFrame, topic: str | None = READINGS_TOPIC, copies: bool = True) -> DataFrame:
+    """Records of ``topic`` with the value decoded as UTF-8 text.
+
+    ``copies`` says that records may come twice, as in archives; they are then dropped. Pass
+    ``False`` for a live topic, where a stream would keep every offset for nothing.
+    """
     r = records.where(F.col("topic") == F.lit(topic)) if topic else records
-    r = dedupe_records(r)
+    r = dedupe_records(r) if copies else r
     return r.select("topic", "partition", "offset", "timestamp", F.decode("value", "UTF-8").alias("value"))
 
 
-def parsed_messages(records: DataFrame, topic: str = READINGS_TOPIC, mode: str = "drop") -> DataFrame:
+def parsed_messages(records: DataFrame, topic: str = READINGS_TOPIC, mode: str = "drop", copies: bool = True) -> DataFrame:
     """Readings parsed from message values: partition, offset, timestamp, sensor_id, ts, temperature.
 
     Null and empty values are skipped; ``mode`` is as in
-    :func:`thermline.operators.parsing.parse_sensor_lines`.
+    :func:`thermline.operators.parsing.parse_sensor_lines`, ``copies`` as in :func:`decoded`.
     """
-    return parsed_values(decoded(records, topic), mode)
+    return parsed_values(decoded(records, topic, copies), mode)
 
 
 def parsed_values(records: DataFrame, mode: str = "drop") -> DataFrame:

@@ -27,9 +27,15 @@ from thermline.operators.rolling import usable
 from thermline.operators.watermarks import prior_max, window_start_ms
 from thermline.streaming.runtime import VersionedState, committed_dir, latest_committed, read_batches, skip_empty, write_batch
 
+LARGEST_TS = 9 * 10**15
 MAX_SCHEMA = StructType([StructField("_max_ms", LongType())])
 
 
+def timed(batch: DataFrame) -> DataFrame:
+    """Usable readings whose ``ts`` (seconds) fits into milliseconds; a corrupt one must not stop a stream."""
+    return usable(batch).where(F.abs("ts") < LARGEST_TS)
+
+
 def _with_watermark(batch: DataFrame, carried_max: DataFrame, t_ms: Column, order: list[str], bound_ms: int) -> DataFrame:
     """Add ``_wm``: the watermark in force when each row arrives."""
     pm = prior_max(batch, t_ms, order, "_pm")
@@ -75,7 +81,7 @@ def event_window_min_by_writer(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        u = usable(batch).persist()
+        u = timed(batch).persist()
         try:
             cmax = maxes.before(spark, batch_id)
             t_ms = F.col("ts") * 1000
@@ -171,7 +177,7 @@ def session_writer(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        u = usable(batch).persist()
+        u = timed(batch).persist()
         try:
             cmax = maxes.before(spark, batch_id)
             t_ms = F.col("ts") * 1000
@@ -289,7 +295,7 @@ def refiring_window_writer(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        u = usable(batch).persist()
+        u = timed(batch).persist()
         try:
             cmax = maxes.before(spark, batch_id)
             t_ms = F.col("ts") * 1000
