@@ -66,24 +66,31 @@ def throw(items: np.ndarray, weights: np.ndarray, owner: np.ndarray, until: np.n
     strip = np.arange(len(at)) - np.repeat(np.cumsum(strips) - strips, strips)
     low = np.where(strip == 0, 0.0, 2.0 ** (strip - 1))
     width = np.maximum(low, 1.0)
-    stream, time = mix(items[at] ^ mix(strip.astype(np.uint64))), np.zeros(len(at))
+    stream, time, thrown = mix(items[at] ^ mix(strip.astype(np.uint64))), np.zeros(len(at)), 0
     coordinate, when, value = [], [], []
     while len(at):
-        stream = mix(stream + np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log(uniform(stream)) / width
-        alive = time < until[owner[at]]
-        at, low, width, stream, time = at[alive], low[alive], width[alive], stream[alive], time[alive]
-        dart = mix(stream ^ np.uint64(0xD6E8FEB86659FD93))
-        hit = low + uniform(dart) * width < weights[at]
-        own = mix(dart[hit])
-        coordinate.append(owner[at[hit]] * size + (own % np.uint64(size)).astype(np.int64))
-        when.append(time[hit])
+        # Few items are left in the end, with many darts each; these are thrown together.
+        steps = max(1, min(64, 50_000 // len(at)))
+        draw = mix(stream[:, None] + np.arange(thrown + 1, thrown + steps + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        wait = -np.log(uniform(draw)) / width[:, None]
+        wait[:, 0] += time
+        times = np.cumsum(wait, 1)
+        alive = times < until[owner[at], None]
+        dart = mix(draw ^ np.uint64(0xD6E8FEB86659FD93))
+        hit = alive & (low[:, None] + uniform(dart) * width[:, None] < weights[at, None])
+        own = dart[hit]
+        coordinate.append(owner[at[np.nonzero(hit)[0]]] * size + (own % np.uint64(size)).astype(np.int64))
+        when.append(times[hit])
         value.append(own)
+        left = alive[:, -1]
+        at, low, width, stream, time = at[left], low[left], width[left], stream[left], times[left, -1]
+        thrown += steps
     coordinate, when, value = np.concatenate(coordinate), np.concatenate(when), np.concatenate(value)
-    order = np.lexsort((when, coordinate))
-    place, first = np.unique(coordinate[order], return_index=True)
-    out, filled = np.zeros(len(until) * size, np.uint64), np.zeros(len(until) * size, bool)
-    out[place], filled[place] = value[order][first], True
+    earliest = np.full(len(until) * size, np.inf)
+    np.minimum.at(earliest, coordinate, when)
+    first = when == earliest[coordinate]
+    out, filled = np.zeros(len(until) * size, np.uint64), np.isfinite(earliest)
+    out[coordinate[first]] = value[first]
     return out.reshape(-1, size), filled.reshape(-1, size).all(1)
 
 
