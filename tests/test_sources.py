@@ -155,3 +155,20 @@ def test_many_tasks_number_the_lines_of_one_file(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == sorted(map(tuple, files.read_text_lines(spark, f"{scratch}/in").collect()))
+
+
+def test_an_older_batch_does_not_replace_a_newer_value(spark):
+    import duckdb
+
+    from thermline.sinks.jdbc import JdbcUpsert
+
+    sink = JdbcUpsert("jdbc:example://db", "latest", {}, order=("timestamp", "offset"), table_order=("arrived", "place"))
+    db = duckdb.connect()
+    db.execute("CREATE TABLE latest (id VARCHAR, temp DOUBLE, arrived BIGINT, place BIGINT)")
+    db.execute("INSERT INTO latest VALUES ('old', 1.0, NULL, NULL)")
+    for rows in [[("a", 5.0, 2, 7), ("a", 4.0, 2, 6), ("old", 2.0, 1, 1)], [("a", 9.0, 2, 5), ("b", 3.0, 1, 1)], [("a", 6.0, 2, 8), ("b", 0.0, 0, 9)]]:
+        batch = spark.createDataFrame(rows, "sensor_id string, temperature double, timestamp bigint, offset bigint")
+        latest_staging = sink.latest(batch).toPandas()
+        db.execute("CREATE OR REPLACE TABLE latest_staging AS SELECT * FROM latest_staging")
+        db.execute(sink.statement)
+    assert db.execute("SELECT * FROM latest ORDER BY id").fetchall() == [("a", 6.0, 2, 8), ("b", 3.0, 1, 1), ("old", 2.0, 1, 1)]
