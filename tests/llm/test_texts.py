@@ -257,3 +257,13 @@ def test_empty_tables(spark, vocabulary):
     none = frame(spark, ["x"]).limit(0)
     assert quality.keep_clean(none).count() == repeats.remove_repeats(none).count() == minhash.near_duplicates(none).count() == 0
     assert packing.pack(none, vocabulary).count() == 0
+
+
+def test_pipeline_stage_removes_repeated_passages(spark):
+    rng = random.Random(12)
+    passage, other = (" ".join(words(rng, n, 10**6)) for n in (55, 20))
+    texts = [" ".join(words(rng, 80, 10**6)) + " " + passage, passage + " " + " ".join(words(rng, 80, 10**6)), other, other + " x"]
+    cut = {r.doc_id: r.text for r in queries.cut_repeats(spark, frame(spark, texts), "").collect()}
+    assert len(passage) > 250 > len(other)
+    assert [passage[9:-9] in cut[i] for i in (0, 1)] == [False, False]
+    assert (len(cut[0].split()), cut[2], cut[3]) == (80, texts[2], texts[3])

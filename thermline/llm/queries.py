@@ -13,6 +13,9 @@ from thermline.llm.shared import saved
 ALLOWED_URLS = ["com/", "www.example.com/en/"]
 BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
 
+# Shorter than 50 words of most languages, so that a repeated passage of that length is found.
+REPEATED_BYTES = 250
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -36,7 +39,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pipeline stage: documents without long strings that repeat; a document with no byte left goes."""
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(docs, REPEATED_BYTES)
     # A cut may fall inside a character, whose other bytes go as well.
     text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(repeats.whole_characters(F.col("kept")))
     left = cut.where("n_removed < n_bytes").select("row", text.alias("text"))
