@@ -51,6 +51,13 @@ def test_archives_round_trip(spark):
     assert order == sorted(order) and order[-1][0] == "org,example,b)/2?q"
 
 
+def test_odd_pages_are_archived(spark):
+    schema = "page_id bigint, url string, html string, refers_to string, digest string, size string"
+    pages = spark.createDataFrame([(1, "http://a.example/", "x", "r", "d", "s"), (None, "http://a.example/", "x", "r", "d", "s")], schema)
+    assert [(r.page_id, r.record_type, r.refers_to) for r in warc.archive(pages).collect()] == [(1, "response", None)]
+    assert warc.archive(pages.limit(0)).count() == 0
+
+
 def test_runs_merge_in_order():
     rng = random.Random(2)
     for k in range(9):

@@ -267,3 +267,10 @@ def test_pipeline_stage_removes_repeated_passages(spark):
     assert len(passage) > 250 > len(other)
     assert [passage[9:-9] in cut[i] for i in (0, 1)] == [False, False]
     assert (len(cut[0].split()), cut[2], cut[3]) == (80, texts[2], texts[3])
+
+
+def test_documents_without_an_id_are_kept(spark):
+    text = " ".join(words(random.Random(4), 60))
+    docs = spark.createDataFrame([(None, text), (3, text), (2, text), (None, None)], "doc_id bigint, text string")
+    found = sorted((str(r.doc_id), r.class_id, r.kept) for r in minhash.near_duplicates(docs).collect())
+    assert found == [("2", 2, True), ("3", 2, False), ("None", None, True), ("None", None, True)]

@@ -127,7 +127,7 @@ def signed(docs: DataFrame, bands: int, rows: int, words: int, counted: bool) ->
                 full = [i for i, (s, _) in enumerate(found) if len(s)]
                 yield pa.record_batch([batch.column(0).take(pa.array(full, pa.int64())), list(keys[full].view(np.int64)), [sets[i] for i in full]], schema=SIGNED)
 
-    narrow = docs.select(F.col("doc_id").cast("long"), "text")
+    narrow = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     return narrow.mapInArrow(sign, "doc_id long, bands array<long>, shingles array<int>")
 
 
@@ -147,6 +147,7 @@ def near_duplicates(
     occur); classes are the connected groups. Returns ``doc_id``, ``class_id`` (the
     smallest id of the class) and ``kept`` (true for that document). A null text, or one
     without words, is in a class of its own; rows repeated under one id come out once each.
+    A row without an id is compared with none: it is kept, with a null ``class_id``.
 
     With the default bands, two documents at 0.8 miss each other with probability 8e-5.
     Documents with the same runs are one to the search, so a group of copies costs as much
@@ -202,4 +203,4 @@ def near_duplicates(
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(copies, "doc_id", "left")
     found = found.withColumn("first", F.coalesce("first", "doc_id")).join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
     found = found.select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)))

@@ -44,8 +44,10 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
 
     The payload is the html in UTF-8 (null: empty). Of pages with equal payloads of at
     least ``min_bytes`` bytes, the one with the largest id is a response and the others
-    revisit it. ``date`` is the capture time of all records.
+    revisit it. ``date`` is the capture time of all records. Rows without a ``page_id`` are
+    left out, since nothing could refer to them, and further columns are ignored.
     """
+    pages = pages.where("page_id is not null").select("page_id", "url", "html")
     body = F.coalesce("html", F.lit(""))
     narrow = pages.select("page_id", base32_sha1(body.cast("binary")).alias("digest"), F.octet_length(body).alias("size"))
     shared = narrow.where(F.col("size") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
@@ -192,7 +194,8 @@ def archive(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
     One row per page: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``,
     ``refers_to``, then where the record is and its place in the order of all captures.
-    A page without a URL has the key ``)/``. Rows repeated under one id are written once each.
+    A page without a URL has the key ``)/``. Rows repeated under one id are written once each,
+    rows without an id not at all.
     """
     folder = new_work_dir(pages.sparkSession, "archives")
     write_archives(pages, folder, min_bytes)
