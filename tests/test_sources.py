@@ -168,7 +168,8 @@ def test_an_older_batch_does_not_replace_a_newer_value(spark):
     db.execute("INSERT INTO latest VALUES ('old', 1.0, NULL, NULL)")
     for rows in [[("a", 5.0, 2, 7), ("a", 4.0, 2, 6), ("old", 2.0, 1, 1)], [("a", 9.0, 2, 5), ("b", 3.0, 1, 1)], [("a", 6.0, 2, 8), ("b", 0.0, 0, 9)]]:
         batch = spark.createDataFrame(rows, "sensor_id string, temperature double, timestamp bigint, offset bigint")
-        latest_staging = sink.latest(batch).toPandas()
-        db.execute("CREATE OR REPLACE TABLE latest_staging AS SELECT * FROM latest_staging")
+        staged = sink.latest(batch).toPandas()
+        db.register("staged", staged)
+        db.execute("CREATE OR REPLACE TABLE latest_staging AS SELECT * FROM staged")
         db.execute(sink.statement)
     assert db.execute("SELECT * FROM latest ORDER BY id").fetchall() == [("a", 6.0, 2, 8), ("b", 3.0, 1, 1), ("old", 2.0, 1, 1)]

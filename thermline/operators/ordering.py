@@ -39,17 +39,6 @@ MAX_BUCKETS = 1 << 16
 GRID = 256
 
 
-def add_range_bucket(
-    df: DataFrame,
-    order_col: str | Column,
-    bucket_col: str = "_bucket",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-) -> DataFrame:
-    """:func:`bucketize` without the bucket count."""
-    return bucketize(df, order_col, bucket_col, rows_per_bucket, max_buckets)[0]
-
-
 def bucketize(
     df: DataFrame,
     order_col: str | Column,

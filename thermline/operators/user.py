@@ -35,7 +35,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, add_range_bucket
+from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, bucketize
 
 
 def _nan_safe(out_schema: StructType) -> tuple[StructType, Callable[[list[dict]], pd.DataFrame], Callable]:
@@ -165,8 +165,9 @@ def reduce_by_key(
     """
     keys, order = list(keys), list(order)
     cols = df.columns
-    b = add_range_bucket(df, order[0], "_b", rows_per_bucket)
+    b, buckets = bucketize(df, order[0], "_b", rows_per_bucket)
     group = [*keys, "_b"]
+    wire, encode, decode = _nan_safe(df.schema)
 
     def fold_rows(rows: list[dict], start: dict | None) -> list[dict]:
         acc, out = start, []
@@ -175,6 +176,10 @@ def reduce_by_key(
             out.append(acc)
         return out
 
+    if buckets == 1:
+        whole = lambda key, pdf: fold_rows(pdf.to_dict("records"), None)
+        return decode(grouped_runs(df, keys, whole, encode, wire, order))
+
     # 1. one folded record per (key, bucket)
     summary_schema = StructType([*b.schema.fields])
     s_wire, s_encode, s_decode = _nan_safe(summary_schema)
@@ -201,8 +206,6 @@ def reduce_by_key(
     joined = b.join(carry, on=group, how="left")
 
     # 3. every bucket replays its rows from the carried record
-    wire, encode, decode = _nan_safe(df.schema)
-
     def replay(key: tuple, pdf: pd.DataFrame) -> list[dict]:
         raw = pdf["_carry"].iloc[0]
         start = pickle.loads(raw) if raw is not None else None
