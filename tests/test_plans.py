@@ -39,6 +39,8 @@ PAIRS = {
     "parse_lines_default_zero": (landing.parse_lines_default_zero, landing.PARSE_LINES_DEFAULT_ZERO_SQL),
     "sensor_substring_filter": (landing.sensor_substring_filter, landing.SENSOR_SUBSTRING_FILTER_SQL),
     "random_rebalance": (landing.random_rebalance, landing.LANDING_LINES_SQL),
+    "processing_tumbling_mean_stream": (streams.processing_tumbling_mean_stream, streams.PROCESSING_TUMBLING_MEAN_SQL),
+    "processing_window_count_stream": (streams.processing_window_count_stream, streams.PROCESSING_WINDOW_COUNT_SQL),
     "processing_tumbling_mean": (windows.processing_tumbling_mean, windows.PROCESSING_TUMBLING_MEAN_SQL),
     "processing_window_count": (windows.processing_window_count, windows.PROCESSING_WINDOW_COUNT_SQL),
     "sliding_window_mean": (windows.sliding_window_mean, windows.SLIDING_WINDOW_MEAN_SQL),

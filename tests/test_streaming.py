@@ -312,7 +312,9 @@ def test_job_called_again_reads_only_new_files(spark, scratch, job):
     land_in_chunks(spark, rows[100:], READINGS, folder, 3)
     resumed = job(spark, f"{scratch}/tables", work=work, files_per_batch=2)
     at_once = job(spark, f"{scratch}/tables")
-    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, at_once.collect())) != []
+    # The last digits of a mean depend on the order in which doubles were added.
+    text = lambda df: sorted(repr([round(v, 9) if isinstance(v, float) else v for v in r]) for r in df.collect())
+    assert text(resumed) == text(at_once) != []
     assert len(spark.read.text(f"{work}/_ckpt/commits").select("_metadata.file_path").distinct().collect()) == 3
 
 
