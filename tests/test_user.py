@@ -189,3 +189,14 @@ def test_sink_stream_writes_every_row_through_the_writer(spark, scratch):
     run_to_end(user.sink_stream(stream, opened, write, closed), f"{scratch}/ckpt")
     got = sorted(int(x) for f in glob.glob(f"{scratch}/w-*.txt") for x in open(f).read().split())
     assert got == list(range(40))
+
+
+def test_partial_accumulators_are_handed_on_before_they_pile_up(spark, monkeypatch):
+    monkeypatch.setattr(user, "MAX_ACCUMULATORS", 5)
+    rows = spark.range(40, numPartitions=1).selectExpr(
+        "'s' AS sensor_id", "double(id) AS temperature", "window(timestamp_seconds((id % 10) * 15), '15 seconds') AS window"
+    )
+    # Ten windows take turns four times, and a worker holds five at most.
+    assert user.partial_accumulators(rows, user.MeanAggregate(), "temperature").count() == 40
+    means = user.window_aggregate(rows, user.MeanAggregate(), "temperature").orderBy("window_start").collect()
+    assert [r["result"] for r in means] == [15.0 + i for i in range(10)]

@@ -408,10 +408,19 @@ def grouped_runs(
     return placed.mapInPandas(run, schema)
 
 
+# Accumulators that a worker holds at a time while it builds partial ones.
+MAX_ACCUMULATORS = 20_000
+
+
 def partial_accumulators(
     df: DataFrame, agg: Any, value_col: str, keys=("sensor_id",), window_col: str = "window"
 ) -> DataFrame:
-    """Pickled partial accumulators per input partition and (keys, window) (map-side combine)."""
+    """Pickled partial accumulators per (keys, window) (map-side combine).
+
+    A worker hands on what it holds at :data:`MAX_ACCUMULATORS` windows and starts anew, so
+    its memory does not grow with the windows of its partition; a window may then have
+    several partial accumulators from one partition.
+    """
     keys = list(keys)
     key_cols = [*keys, f"{window_col}_start", f"{window_col}_end"]
     flat = df.select(
@@ -423,14 +432,21 @@ def partial_accumulators(
     key_schema = flat.select(*key_cols).schema
     partial_schema = StructType([*key_schema.fields, StructField("_acc", BinaryType())])
 
+    most = MAX_ACCUMULATORS
+
+    def pickled(accs: dict) -> pd.DataFrame:
+        return pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=partial_schema.fieldNames())
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for pdf in batches:
             for r in pdf.itertuples(index=False):
                 k = tuple(r[:-1])
-                accs[k] = agg.add(accs.get(k, agg.create()), r[-1])
-        rows = [(*k, pickle.dumps(a)) for k, a in accs.items()]
-        yield pd.DataFrame(rows, columns=partial_schema.fieldNames())
+                if k not in accs and len(accs) >= most:
+                    yield pickled(accs)
+                    accs = {}
+                accs[k] = agg.add(accs[k] if k in accs else agg.create(), r[-1])
+        yield pickled(accs)
 
     return flat.mapInPandas(partial, partial_schema)
 
@@ -448,8 +464,8 @@ def window_aggregate(
     Partial accumulators are built per input partition and (key, window) in
     ``mapInPandas`` (map-side combine) and shuffled as pickled bytes; the
     partials of each (key, window) are then merged and finished in one pass
-    over sorted partitions. A hot key reaches the merge as at most one
-    partial per input partition and window. On a stream use
+    over sorted partitions. A hot key reaches the merge as a few
+    partials per input partition and window. On a stream use
     :func:`thermline.streaming.jobs.window_aggregate_writer`.
     """
     key_cols = [*keys, f"{window_col}_start", f"{window_col}_end"]
