@@ -200,3 +200,25 @@ def test_partial_accumulators_are_handed_on_before_they_pile_up(spark, monkeypat
     assert user.partial_accumulators(rows, user.MeanAggregate(), "temperature").count() == 40
     means = user.window_aggregate(rows, user.MeanAggregate(), "temperature").orderBy("window_start").collect()
     assert [r["result"] for r in means] == [15.0 + i for i in range(10)]
+
+
+def test_latest_temperature_writers_work_side_by_side(scratch):
+    import sqlite3
+
+    from thermline.plans.user import SqliteLatestTemperatureWriter
+
+    db = f"{scratch}/latest.db"
+    con = sqlite3.connect(db)
+    con.execute("CREATE TABLE sensor_temp (id TEXT PRIMARY KEY, temp REAL)")
+    con.execute("INSERT INTO sensor_temp VALUES ('a', 1.0), ('old', 2.0)")
+    con.commit()
+    writer = SqliteLatestTemperatureWriter(db)
+    first, second, failing = writer.open(0), writer.open(1), writer.open(2)
+    for handle, sensor, values in ((first, "a", [5.0, 6.0]), (second, "b", [7.0, None, float("nan")]), (failing, "old", [9.0])):
+        for t in values:
+            writer.write(handle, {"sensor_id": sensor, "temperature": t})
+    writer.close(second, None)
+    writer.close(failing, ValueError("stopped"))
+    writer.close(first, None)
+    assert sorted(con.execute("SELECT id, temp FROM sensor_temp")) == [("a", 6.0), ("b", 7.0), ("old", 2.0)]
+    con.close()

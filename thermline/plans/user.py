@@ -117,7 +117,11 @@ class SqliteLatestTemperatureWriter:
 
     ``open`` connects once per partition, ``write`` updates ``temp`` of the
     row with the reading's id and inserts ``(id, temp)`` when no row matched,
-    ``close`` commits (or rolls back after a failure) and disconnects.
+    ``close`` commits (or drops everything after a failure) and disconnects.
+
+    SQLite lets one connection write at a time. Readings therefore go to a table
+    that only their connection sees, by all partitions at once, and ``close`` merges
+    it into the shared table. Partitions must not share ids.
     """
 
     def __init__(self, db_path: str, table: str = "sensor_temp"):
@@ -126,20 +130,28 @@ class SqliteLatestTemperatureWriter:
 
     def open(self, partition_index: int):
         con = sqlite3.connect(self.db_path, timeout=600, isolation_level=None)
-        con.execute("BEGIN IMMEDIATE")
+        con.execute("CREATE TEMP TABLE written (id TEXT PRIMARY KEY, temp REAL)")
+        con.execute("BEGIN")
         return con
 
     def write(self, con, row: dict) -> None:
         t = row["temperature"]
         if t is None or t != t:
             return
-        cur = con.execute(f"UPDATE {self.table} SET temp = ? WHERE id = ?", (t, row["sensor_id"]))
+        cur = con.execute("UPDATE written SET temp = ? WHERE id = ?", (t, row["sensor_id"]))
         if cur.rowcount == 0:
-            con.execute(f"INSERT INTO {self.table} (id, temp) VALUES (?, ?)", (row["sensor_id"], t))
+            con.execute("INSERT INTO written (id, temp) VALUES (?, ?)", (row["sensor_id"], t))
 
     def close(self, con, error: BaseException | None) -> None:
         try:
             con.execute("ROLLBACK" if error else "COMMIT")
+            if not error:
+                con.execute("BEGIN IMMEDIATE")
+                con.execute(
+                    f"INSERT INTO {self.table} (id, temp) SELECT id, temp FROM written WHERE true "
+                    "ON CONFLICT (id) DO UPDATE SET temp = excluded.temp"
+                )
+                con.execute("COMMIT")
         finally:
             con.close()
 
@@ -181,9 +193,8 @@ def _read_sqlite(spark: SparkSession, db: str) -> DataFrame:
         if not any(len(b) for b in batches):
             return
         c = sqlite3.connect(db)
-        pdf = pd.read_sql_query("SELECT id, temp FROM sensor_temp", c)
+        yield from pd.read_sql_query("SELECT id, temp FROM sensor_temp", c, chunksize=100_000)
         c.close()
-        yield pdf
 
     return spark.range(0, 1, 1, 1).mapInPandas(read, "id string, temp double")
 
