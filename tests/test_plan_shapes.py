@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from thermline.operators import rolling, watermarks, windows
+from thermline.operators import ordering, rolling, watermarks, windows
 from thermline.plans import landing, readings, text
 from thermline.plans import windows as window_plans
 from thermline.sources.tables import sensor_readings
@@ -60,3 +60,17 @@ def test_many_buckets_shuffle_on_key_and_bucket(spark, data_dir):
         assert "SinglePartition" not in plan
     plan = plan_of(watermarks.prior_max(r, "ts", rows_per_bucket=3000))
     assert "hashpartitioning(_bucket" in plan
+
+
+@pytest.mark.parametrize(
+    "scan",
+    [
+        rolling.rolling_min_by,
+    ],
+)
+def test_tasks_of_ordered_scans_follow_the_rows(spark, monkeypatch, scan):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 50)
+    r = spark.range(1000).selectExpr("id AS seq", "concat('s', id % 7) AS sensor_id", "id AS ts", "double(id % 40) AS temperature")
+    plan = plan_of(scan(r, rows_per_bucket=100))
+    assert ", 20), REPARTITION_BY_NUM" in plan
+    assert "sensor_id" not in "".join(line for line in plan.splitlines() if "BroadcastExchange" in line)

@@ -10,8 +10,8 @@ An ordered scan then runs in three bounded steps:
    scan pruned to the key, order and value columns;
 2. prefix-scan the small summary table per key, giving each bucket the state
    carried in from all earlier buckets;
-3. shuffle the rows once on (key, bucket), join the carried state there and
-   finish with a window over the same partitioning.
+3. shuffle the rows once on (key, bucket) into tasks of bounded size, join the
+   carried state there and finish with a window over the same partitioning.
 
 No task ever holds more than one bucket of one key, whatever the key skew.
 Bucket bounds come from approximate quantiles, so only ``buckets - 1`` numbers
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 
 # Default bucket size: a few hundred MB of readings per sort.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Rows that a task of a large scan gets on average; bounds the memory of its sorts.
+ROWS_PER_TASK = 250_000
 # Hard cap on the bucket count; bounds the driver-side bound list and the
 # per-key summary tables.
 MAX_BUCKETS = 1 << 16
@@ -36,7 +38,7 @@ MAX_BUCKETS = 1 << 16
 
 # Quantiles gathered in the sizing pass; up to this many buckets need no
 # second pass over the data.
-GRID = 256
+GRID = 512
 
 
 def bucketize(
@@ -97,6 +99,16 @@ def bucketize(
     return out.withColumn(bucket_col, F.col(bucket_col).cast("int")).drop(key), len(splits) - 1
 
 
+def spread(df: DataFrame, rows: int, columns: list[str]) -> DataFrame:
+    """Shuffle ``df`` on ``columns`` into tasks of about :data:`ROWS_PER_TASK` of its ``rows`` rows.
+
+    The number of tasks follows the rows and not the session's shuffle setting, so that a
+    task's memory stays the same as tables grow. What fits one task is left to Spark.
+    """
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    return df.repartition(tasks, *columns) if tasks > 1 else df.repartition(*columns)
+
+
 def order_key(order: list[str]) -> Column:
     """The ordering argument for ``max_by``/``min_by``: the column itself for a
     single-column order (hash-aggregatable), a struct otherwise."""

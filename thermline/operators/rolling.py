@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, bucketize, carried, order_key
+from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, ROWS_PER_TASK, bucketize, carried, order_key, spread
 
 B = "_bucket"
 
@@ -59,7 +59,10 @@ def ordered_scan(
     non-null stand-in plus a null flag, so they join and group like values.
     With ``distinct_rows`` rows identical in every column count once; copies
     share key and bucket, so they are removed inside that same shuffle.
+    Without keys a bucket is one window, so buckets are smaller.
     """
+    if not keys:
+        rows_per_bucket = min(rows_per_bucket, 2 * ROWS_PER_TASK)
     b, k = bucketize(df, order[0], B, rows_per_bucket)
     if k == 1:
         out = b
@@ -76,10 +79,11 @@ def ordered_scan(
     part = [*stand_in, B]
     s = b.groupBy(*part).agg(*[expr.alias(name) for name, expr in summary.items()])
     c = carried(s, stand_in, B, carry)
-    main = b
+    main = spread(b, k * rows_per_bucket, part)
     if distinct_rows:
-        main = b.repartition(*[F.col(c_) for c_ in part]).dropDuplicates()
-    right = F.broadcast(c) if not keys else c
+        main = main.dropDuplicates()
+    # With keys the carry table grows with the rows: it is joined in place, not sent through the driver.
+    right = c.hint("shuffle_hash") if keys else F.broadcast(c)
     return main.join(right, on=part, how="left"), part, True
 
 
