@@ -67,6 +67,7 @@ def test_many_buckets_shuffle_on_key_and_bucket(spark, data_dir):
     [
         rolling.rolling_max_by,
         rolling.rolling_min_by,
+        rolling.rolling_latest_time_max,
     ],
 )
 def test_tasks_of_ordered_scans_follow_the_rows(spark, monkeypatch, scan):
