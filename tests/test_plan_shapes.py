@@ -65,6 +65,7 @@ def test_many_buckets_shuffle_on_key_and_bucket(spark, data_dir):
 @pytest.mark.parametrize(
     "scan",
     [
+        rolling.rolling_max,
         rolling.rolling_max_by,
         rolling.rolling_min_by,
         rolling.rolling_latest_time_max,
