@@ -128,7 +128,7 @@ def session_ids(
     w_b = Window.partitionBy(*stand_in).orderBy(B).rowsBetween(Window.unboundedPreceding, -1)
     s2 = marked.groupBy(*part).agg(F.max("_start").alias("_ls"))
     c2 = s2.select(*part, F.max("_ls").over(w_b).alias("_open"))
-    j2 = marked.join(c2, on=part, how="left")
+    j2 = marked.join(c2.hint("shuffle_hash"), on=part, how="left")
     return j2.withColumn("session_start", F.coalesce(local, F.col("_open"))).select(*readings.columns, "session_start")
 
 
