@@ -71,6 +71,7 @@ def test_many_buckets_shuffle_on_key_and_bucket(spark, data_dir):
         rolling.rolling_latest_time_max,
         rolling.temperature_jump_alert,
         windows.session_mean,
+        windows.count_window_mean,
     ],
 )
 def test_tasks_of_ordered_scans_follow_the_rows(spark, monkeypatch, scan):

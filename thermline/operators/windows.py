@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET
+from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, ROWS_PER_TASK, spread
 from thermline.operators.rolling import keyed_running_count, ordered_scan, usable
 
 B = "_bucket"
@@ -161,13 +161,14 @@ def count_window_mean(
     """On every ``slide``-th row of a key, the mean of its last ``size`` rows.
 
     Rows are numbered per key (``k``) with the bucketed running count, then
-    cut into chunks of ``rows_per_bucket`` numbers; the last ``size - 1`` rows
+    cut into chunks of numbers that fit one task; the last ``size - 1`` rows
     of each chunk are copied into the next one as context, so each chunk's
     sliding frame is complete without a task ever holding a whole key.
     """
     keys = list(keys)
-    numbered = keyed_running_count(usable(readings), keys, order, "_k", rows_per_bucket).withColumn("_ctx", F.lit(False))
-    return sliding_count_means(numbered, size, slide, keys, order, decimal_scale, rows_per_bucket)
+    used = usable(readings)
+    numbered = keyed_running_count(used, keys, order, "_k", rows_per_bucket).withColumn("_ctx", F.lit(False))
+    return sliding_count_means(numbered, size, slide, keys, order, decimal_scale, rows_per_bucket, used.count())
 
 
 def sliding_count_means(
@@ -178,14 +179,16 @@ def sliding_count_means(
     order: list[str],
     decimal_scale: int | None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows: int = 0,
 ) -> DataFrame:
     """Count-window means over rows numbered per key (``_k``, from 1).
 
     Rows flagged ``_ctx`` only serve as earlier readings of a window (for
     example those carried over from a previous micro-batch) and are not
-    emitted themselves.
+    emitted themselves. ``rows``, if known, is the number of rows: tasks then
+    stay the same size as it grows.
     """
-    chunk = max(rows_per_bucket, size)
+    chunk = max(min(rows_per_bucket, ROWS_PER_TASK), size)
     c = F.floor((F.col("_k") - 1) / F.lit(chunk))
     in_tail = ((F.col("_k") - 1) % F.lit(chunk)) >= F.lit(chunk - (size - 1))
     # One pass: every row stays in its chunk; the last size - 1 rows of a
@@ -196,6 +199,7 @@ def sliding_count_means(
         .withColumn("_chunk", c + F.col("_copy"))
         .withColumn("_ctx", F.col("_ctx") | (F.col("_copy") == 1))
     )
+    allrows = spread(allrows, rows, [*keys, "_chunk"])
     w = Window.partitionBy(*keys, "_chunk").orderBy("_k").rowsBetween(-(size - 1), 0)
     if decimal_scale is None:
         mean = F.avg("temperature").over(w)
