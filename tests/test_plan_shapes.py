@@ -72,6 +72,7 @@ def test_many_buckets_shuffle_on_key_and_bucket(spark, data_dir):
         rolling.temperature_jump_alert,
         windows.session_mean,
         windows.count_window_mean,
+        lambda r, rows_per_bucket: watermarks.refiring_window_means(r, rows_per_bucket=rows_per_bucket)[0],
     ],
 )
 def test_tasks_of_ordered_scans_follow_the_rows(spark, monkeypatch, scan):

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET
+from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, spread
 from thermline.operators.rolling import ordered_scan, usable
 from thermline.operators.windows import session_mean
 
@@ -162,42 +162,42 @@ def refiring_window_means(
     """
     keys = list(keys)
     cols = readings.columns
-    c = classify_late(usable(readings), size_ms, bound_ms, lateness_ms, order, rows_per_bucket)
+    used = usable(readings)
+    c = classify_late(used, size_ms, bound_ms, lateness_ms, order, rows_per_bucket)
     too_late = c.where(F.col("status") == F.lit(TOO_LATE)).select(*cols)
-    kept = c.where(F.col("status") != F.lit(TOO_LATE))
     win = [*keys, "window_start_ms"]
-    w_all = Window.partitionBy(*win)
-    w_run = Window.partitionBy(*win).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    kept = spread(c.where(F.col("status") != F.lit(TOO_LATE)), used.count(), win)
     late = F.col("status") == F.lit(LATE_OK)
     on = F.col("status") == F.lit(ON_TIME)
+    # The watermark never goes back, so a window's on-time readings all come before its
+    # late ones and one sort serves both: the running values at the last on-time reading
+    # are those of the on-time firing.
+    w = Window.partitionBy(*win).orderBy(*order, late)
+    w_run = w.rowsBetween(Window.unboundedPreceding, 0)
     t = F.col("temperature")
     if decimal_scale is None:
         summ, to_mean = t, (lambda s, n: s / n)
     else:
         summ, to_mean = t.cast(f"decimal(38,{decimal_scale})"), (lambda s, n: s.cast("double") / n)
-    w_on = Window.partitionBy(*win, "_on").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = (
-        kept.withColumn("_on", on)
-        .withColumn("_has_on", F.max(on.cast("int")).over(w_all))
-        .withColumn("_late_rank", F.sum(late.cast("int")).over(w_run))
-        .withColumn("_run_n", F.count(F.lit(1)).over(w_run))
-        .withColumn("_run_s", F.sum(summ).over(w_run))
-        .withColumn("_on_n", F.count(F.lit(1)).over(w_on))
-        .withColumn("_on_s", F.sum(summ).over(w_on))
-        .withColumn("_on_last", F.row_number().over(Window.partitionBy(*win, "_on").orderBy(*[F.col(o).desc() for o in order])))
+    marked = kept.select(
+        *win,
+        late.alias("_late"),
+        F.max(on.cast("int")).over(w_run).alias("_has_on"),
+        F.sum(late.cast("int")).over(w_run).alias("_late_rank"),
+        F.count(F.lit(1)).over(w_run).alias("_run_n"),
+        F.sum(summ).over(w_run).alias("_run_s"),
+        F.lead(late, 1, True).over(w).alias("_late_next"),
     )
-    # One pass over the kept readings: the last on-time reading of a window
-    # carries the on-time firing, each late reading carries its own firing.
-    fire = marked.where((on & (F.col("_on_last") == 1)) | late)
+    # The last on-time reading of a window carries the on-time firing, each late
+    # reading carries its own firing.
+    fire = marked.where(F.col("_late") | F.col("_late_next"))
     firings = fire.select(
         *keys,
         "window_start_ms",
         (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
-        F.when(on, F.lit(1)).otherwise(F.col("_has_on") + F.col("_late_rank")).cast("int").alias("firing"),
-        F.when(on, F.col("_on_n")).otherwise(F.col("_run_n")).alias("row_count"),
-        F.when(on, to_mean(F.col("_on_s"), F.col("_on_n"))).otherwise(to_mean(F.col("_run_s"), F.col("_run_n"))).alias(
-            "mean_temperature"
-        ),
+        (F.col("_has_on") + F.col("_late_rank")).cast("int").alias("firing"),
+        F.col("_run_n").alias("row_count"),
+        to_mean(F.col("_run_s"), F.col("_run_n")).alias("mean_temperature"),
     )
     return firings, too_late
 
