@@ -104,6 +104,24 @@ def test_cut_characters_are_dropped(spark):
     assert [r[0] for r in df.select(repeats.whole_characters(F.col("d"))).collect()] == ["aé€𝄞z", "€𝄞z", "aé€"]
 
 
+def test_sketches_tell_unlike_copies_apart_and_lose_no_link(spark):
+    rng = np.random.default_rng(11)
+    base = rng.integers(-(2**31), 2**31, 200)
+    sets = []
+    for changed in [0, 1, 5, 10, 11, 12] + [24] * 40:
+        copy = base.copy()
+        copy[rng.choice(200, changed, replace=False)] = rng.integers(-(2**31), 2**31, changed)
+        sets.append(np.unique(copy.astype(np.int32)))
+    marks = spark.createDataFrame([(i, (len(s), minhash.sketch(s).tolist())) for i, s in enumerate(sets)], "i int, m struct<size: int, sketch: array<bigint>>")
+    pairs = marks.toDF("i", "a").join(marks.toDF("j", "b"), F.col("i") < F.col("j"))
+    passed = {(r.i, r.j) for r in pairs.where(minhash.may_link(F.col("a"), F.col("b"), 0.8)).collect()}
+    alike = lambda a, b: len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+    links = {(i, j) for j in range(len(sets)) for i in range(j) if alike(sets[i], sets[j]) >= 0.8}
+    assert links and links <= passed
+    # Copies with 24 changes each are no links of each other.
+    assert sum(i > 5 for i, _ in passed) < 0.05 * 40 * 39 / 2
+
+
 @pytest.mark.parametrize("counted, rows", [(False, 5), (True, 5), (False, 1)])
 def test_near_duplicates_match_brute_force(spark, counted, rows):
     # With one row in a band, a bucket holds many documents that are no duplicates.
