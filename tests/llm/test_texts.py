@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,6 +217,19 @@ def test_packing_round_trip(spark, vocabulary):
         assert end == 64 or sequence == max(at)
 
 
+def test_units_are_encoded_once_and_as_in_whole_texts(vocabulary):
+    known = packing.UnitTokenizer(vocabulary)
+    data = np.frombuffer("The the, THE... don't the2the".encode(), np.uint8)
+    assert packing.units(data, np.array([0, len(data)]))[0].dictionary.to_pylist() == ["the", ",", "...", "don't", "2"]
+    rng = random.Random(6)
+    # Made-up strings that mix letters, marks, digits, white space and whole special tokens.
+    signs = [*"aAbé ÉÀ×÷ßΣσς.,!'<>|0 19\n\t\r\x00 \u0301中İ½² s t \u3000 ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = [None, ""] + ["".join(rng.choices(signs, k=rng.randrange(25))) for _ in range(3000)]
+    ids, sizes = known.encode(pa.array(texts, pa.string()), 2)
+    for text, got in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+        assert got.tolist() == known.tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+
+
 def test_languages_held_out(spark):
     rng = random.Random(5)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ein", "ung"]}
