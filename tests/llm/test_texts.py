@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from thermline.llm import language, minhash, mixing, packing, quality, queries, repeats, shared, urls
 
 DOCS = "doc_id bigint, text string, lang string, source string, row string, key string"
@@ -301,6 +302,18 @@ def test_pipeline_stage_removes_repeated_passages(spark):
     assert (len(cut[0].split()), cut[2], cut[3]) == (80, texts[2], texts[3])
 
 
+def test_pipeline_stages_leave_no_work_files(spark, scratch, monkeypatch):
+    texts = [" ".join(words(random.Random(i % 2), 80)) for i in range(4)]
+    frame(spark, texts).withColumn("n_chars", F.length("text")).write.parquet(f"{scratch}/documents.parquet")
+    monkeypatch.setattr(shared, "new_work_dir", lambda spark, name: f"{scratch}/work/{name}-{random.random()}")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [s for s in corpus_pipeline.STAGES if s[0] in ("near-duplicates", "repeated strings")])
+    kept = shared.saved(frame(spark, texts), "kept")
+    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()) == [0, 1]
+    # Only what the stages wrote themselves goes.
+    assert kept.count() == 4
+    assert [f.split("-")[0] for f in os.listdir(f"{scratch}/work")] == ["kept"]
+
+
 def test_documents_without_an_id_are_kept(spark):
     text = " ".join(words(random.Random(4), 60))
     docs = spark.createDataFrame([(None, text), (3, text), (2, text), (None, None)], "doc_id bigint, text string")
