@@ -81,3 +81,16 @@ def test_tasks_of_ordered_scans_follow_the_rows(spark, monkeypatch, scan):
     plan = plan_of(scan(r, rows_per_bucket=100))
     assert ", 20), REPARTITION_BY_NUM" in plan
     assert "sensor_id" not in "".join(line for line in plan.splitlines() if "BroadcastExchange" in line)
+
+
+def sorts_whole_input(df) -> bool:
+    """True if an aggregate of ``df`` sorts rows as its source cuts them, before any shuffle."""
+    lines = plan_of(df).splitlines()
+    below = [next(x for x in lines[i:] if "Exchange" in x or "Range" in x) for i, line in enumerate(lines) if "SortAggregate" in line]
+    return any("Range" in x for x in below)
+
+
+@pytest.mark.parametrize("scan", [rolling.rolling_max_by, rolling.rolling_min_by])
+def test_best_records_are_sorted_in_bounded_tasks(spark, scan):
+    r = spark.range(1000).selectExpr("id AS seq", "concat('s', id % 7) AS sensor_id", "id AS ts", "double(id % 40) AS temperature")
+    assert not sorts_whole_input(scan(r, rows_per_bucket=100))

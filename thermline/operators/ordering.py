@@ -26,6 +26,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 # Default bucket size: a few hundred MB of readings per sort.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -109,6 +110,11 @@ def spread(df: DataFrame, rows: int, columns: list[str]) -> DataFrame:
     return df.repartition(tasks, *columns) if tasks > 1 else df.repartition(*columns)
 
 
+def fixed_width(df: DataFrame) -> bool:
+    """True if Spark can update all columns of ``df`` in place, as its hash aggregates need; others sort their input."""
+    return all(isinstance(f.dataType, (NumericType, BooleanType, DatetimeType)) for f in df.schema.fields)
+
+
 def order_key(order: list[str]) -> Column:
     """The ordering argument for ``max_by``/``min_by``: the column itself for a
     single-column order (hash-aggregatable), a struct otherwise."""

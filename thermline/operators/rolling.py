@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, ROWS_PER_TASK, bucketize, carried, order_key, spread
+from thermline.operators.ordering import DEFAULT_ROWS_PER_BUCKET, ROWS_PER_TASK, bucketize, carried, fixed_width, order_key, spread
 
 B = "_bucket"
 
@@ -55,7 +55,9 @@ def ordered_scan(
 
     Otherwise the summary comes from a pruned scan aggregated map-side, and
     the rows are shuffled once, on (key, bucket): the equi-join with the carry
-    table and the finishing window share that partitioning. Null keys take a
+    table and the finishing window share that partitioning. A summary that holds
+    records or compares them sorts its input, so it is made after that shuffle,
+    where tasks are of bounded size, and not over whole input files. Null keys take a
     non-null stand-in plus a null flag, so they join and group like values.
     With ``distinct_rows`` rows identical in every column count once; copies
     share key and bucket, so they are removed inside that same shuffle.
@@ -77,9 +79,15 @@ def ordered_scan(
         b = b.withColumn(f"_kv{i}", F.coalesce(F.col(key), _zero(dtype))).withColumn(f"_kn{i}", F.col(key).isNull())
         stand_in += [f"_kv{i}", f"_kn{i}"]
     part = [*stand_in, B]
-    s = b.groupBy(*part).agg(*[expr.alias(name) for name, expr in summary.items()])
+    # A stand-in and its flag hold the key, which therefore need not travel as well.
+    main = spread(b.drop(*keys), k * rows_per_bucket, part)
+    for i, key in enumerate(keys):
+        main = main.withColumn(key, F.when(~F.col(f"_kn{i}"), F.col(f"_kv{i}")))
+    aggregates = [expr.alias(name) for name, expr in summary.items()]
+    s = b.groupBy(*part).agg(*aggregates)
+    if len(order) > 1 or not fixed_width(s.drop(*part)):
+        s = main.groupBy(*part).agg(*aggregates)
     c = carried(s, stand_in, B, carry)
-    main = spread(b, k * rows_per_bucket, part)
     if distinct_rows:
         main = main.dropDuplicates()
     # With keys the carry table grows with the rows: it is joined in place, not sent through the driver.
@@ -164,11 +172,11 @@ def _rolling_best(
     readings: DataFrame, keys, order, rows_per_bucket: int, best: Column, pick: Callable
 ) -> DataFrame:
     keys, order = list(keys), list(order)
-    r = usable(readings).withColumn("_rec", best)
-    j, part, _ = ordered_scan(r, keys, order, {"_best": pick("_rec")}, {"_cbest": pick("_best")}, rows_per_bucket)
+    r = usable(readings)
+    j, part, _ = ordered_scan(r, keys, order, {"_best": pick(best)}, {"_cbest": pick("_best")}, rows_per_bucket)
     combine = F.greatest if pick is F.max else F.least
-    local = pick("_rec").over(_running(part, order))
-    return j.withColumn("_best", combine(F.col("_cbest").cast(r.schema["_rec"].dataType), local))
+    local = pick(best).over(_running(part, order))
+    return j.withColumn("_best", combine(F.col("_cbest").cast(r.select(best).schema[0].dataType), local))
 
 
 def rolling_max_by(
