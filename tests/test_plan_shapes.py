@@ -94,3 +94,11 @@ def sorts_whole_input(df) -> bool:
 def test_best_records_are_sorted_in_bounded_tasks(spark, scan):
     r = spark.range(1000).selectExpr("id AS seq", "concat('s', id % 7) AS sensor_id", "id AS ts", "double(id % 40) AS temperature")
     assert not sorts_whole_input(scan(r, rows_per_bucket=100))
+
+
+@pytest.mark.parametrize("order", [["seq"], ["ts", "seq"]])
+def test_last_values_are_sorted_in_bounded_tasks(spark, order):
+    r = spark.range(1000).selectExpr("id AS seq", "id % 7 AS sensor_id", "id DIV 10 AS ts", "double(id) AS temperature")
+    last = rolling.last_value(r, ["sensor_id"], order, 1000)
+    assert not sorts_whole_input(last)
+    assert {r.sensor_id: r._last for r in last.collect()} == {i % 7: float(i) for i in range(993, 1000)}
